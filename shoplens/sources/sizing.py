@@ -1,0 +1,22 @@
+"""Broadcast only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a dimension may have to be broadcast to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def fits(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads no more than that many."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` with a broadcast hint when its size is checked to be within the limit.
+
+    Above the limit the hint is left off and the join shuffles on its keys.
+    """
+    return F.broadcast(df) if fits(df, max_rows) else df
