@@ -186,9 +186,10 @@ def abused_items(alerts: DataFrame) -> DataFrame:
                     "first_alert_ts"))
 
 
-def device_lookup(alerts: DataFrame, mid: str, date_from: str, date_to: str) -> DataFrame:
+def device_lookup(alerts: DataFrame, mid: str | Column, date_from: str, date_to: str) -> DataFrame:
     """Stored alerts of one device between two dates, newest first."""
-    return (alerts.where((F.col("mid") == F.lit(mid)) & F.col("alert_date").between(date_from, date_to))
+    device = F.lit(mid) if isinstance(mid, str) else mid
+    return (alerts.where((F.col("mid") == device) & F.col("alert_date").between(date_from, date_to))
             .orderBy(F.col("ts").desc(), F.col("doc_id")))
 
 

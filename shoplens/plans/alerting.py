@@ -56,11 +56,21 @@ def abused_coupon_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.abused_items(coupon_alerts(spark, data_dir))
 
 
-def device_alert_lookup(spark: SparkSession, data_dir: str, mid: str = "mid_7", date_from: str | None = None,
+def device_alert_lookup(spark: SparkSession, data_dir: str, mid: str | None = None, date_from: str | None = None,
                         date_to: str | None = None) -> DataFrame:
-    """Alerts of one device between two dates, newest first (default: the whole history)."""
+    """Alerts of one device between two dates, newest first.
+
+    Without a device, the device with the most alerts (ties: smallest id) is looked
+    up; without dates, the whole history.
+    """
     found = coupon_alerts(spark, data_dir)
-    return alerts.device_lookup(found, mid, date_from or "0000-01-01", date_to or "9999-12-31")
+    if mid is None:
+        busiest = (found.groupBy("mid").agg(F.count(F.lit(1)).alias("n"))
+                   .orderBy(F.col("n").desc(), F.col("mid")).limit(1).select("mid").scalar())
+        device = busiest
+    else:
+        device = F.lit(mid)
+    return alerts.device_lookup(found, device, date_from or "0000-01-01", date_to or "9999-12-31")
 
 
 def account_device_rings(spark: SparkSession, data_dir: str) -> DataFrame:
