@@ -51,7 +51,7 @@ def segments(actions: DataFrame, length_ms: int = WINDOW_MS, slide_ms: int = SLI
     clicked``: the windows with ``win_end`` in ``[seg_start, seg_end)`` (step
     ``slide_ms``) all hold the same actions. ``events`` is the list of action ids in
     ``(ts, msg_offset)`` order; ``uids`` and ``item_ids`` are sorted and distinct.
-    ``actions`` must hold distinct records.
+    Redelivered copies of a record (same ``msg_partition, msg_offset``) count once.
     """
     _check(length_ms, slide_ms, bucket_ms)
     L, S, B = length_ms, slide_ms, bucket_ms
@@ -70,7 +70,13 @@ def segments(actions: DataFrame, length_ms: int = WINDOW_MS, slide_ms: int = SLI
              .unionByName(tick(a, F.col("pos") + L))
              .unionByName(ev.select("mid", (F.col("bucket") * B).alias("pos"), "bucket"))
              .withColumn("kind", F.lit(1)))
-    rows = ev.unionByName(ticks, allowMissingColumns=True)
+    # One shuffle on (device, bucket) serves everything below. Redelivered copies are
+    # identical rows, so they meet in the same partition and collapse there, as do
+    # repeated change points; the dedup keys lead with the frame's ordering so its
+    # sort also serves the window.
+    rows = (ev.unionByName(ticks, allowMissingColumns=True)
+            .repartition("mid", "bucket")
+            .dropDuplicates(["mid", "bucket", "pos", "kind", "msg_partition", "msg_offset"]))
 
     frame = Window.partitionBy("mid", "bucket").orderBy("pos").rangeBetween(-(L - 1), 0)
     is_event = F.col("kind") == 0
@@ -83,7 +89,7 @@ def segments(actions: DataFrame, length_ms: int = WINDOW_MS, slide_ms: int = SLI
                               F.struct("ts", "msg_offset", "msg_partition", "evid"))).over(frame).alias("_ev"),
         F.count(F.when(is_event, 1)).over(frame).alias("n_actions"),
         F.coalesce(F.max(F.when(is_event, F.col("evid") == CLICK)).over(frame), F.lit(False)).alias("clicked"),
-    ).where(F.col("kind") == 1).dropDuplicates(["mid", "bucket", "pos"])
+    ).where(F.col("kind") == 1)
 
     nxt = F.lead("pos").over(Window.partitionBy("mid", "bucket").orderBy("pos"))
     bucket_end = (F.col("bucket") + 1) * B

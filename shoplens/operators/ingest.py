@@ -26,8 +26,14 @@ def _text_schema(fields: list[str]) -> T.StructType:
 
 
 def _parse(msgs: DataFrame, fields: list[str]) -> DataFrame:
+    """Parse each value once into a struct of text fields.
+
+    The struct comes out of a one-element ``explode`` (a generator), so filters on
+    fields derived from it stay above the parse instead of being rewritten into
+    repeated ``from_json`` calls on the raw text.
+    """
     j = F.from_json("value", _text_schema(fields), {"columnNameOfCorruptRecord": _CORRUPT})
-    return msgs.withColumn("_j", j)
+    return msgs.withColumn("_j", F.explode(F.array(j)))
 
 
 def _bad_json() -> Column:

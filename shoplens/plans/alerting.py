@@ -18,22 +18,22 @@ def ingest_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evidence of every 5-minute window (3-second slide) that holds an action of a device."""
-    return alerts.device_evidence(common.actions(spark, data_dir))
+    return alerts.device_evidence(common.actions(spark, data_dir, dedup=False))
 
 
 def alerting_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 5-minute window (3-second slide) that meets the coupon-abuse rule."""
-    return alerts.alerting_windows(common.actions(spark, data_dir))
+    return alerts.alerting_windows(common.actions(spark, data_dir, dedup=False))
 
 
 def coupon_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts over all actions, one per device-minute: the batch form of the alert job."""
-    return alerts.coupon_alerts(common.actions(spark, data_dir)).select(*ALERT_COLUMNS)
+    return alerts.coupon_alerts(common.actions(spark, data_dir, dedup=False)).select(*ALERT_COLUMNS)
 
 
 def coupon_alerts_minute_slide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts with windows sliding once a minute: cheaper, finds fewer."""
-    return alerts.coupon_alerts(common.actions(spark, data_dir), slide_ms=60_000).select(*ALERT_COLUMNS)
+    return alerts.coupon_alerts(common.actions(spark, data_dir, dedup=False), slide_ms=60_000).select(*ALERT_COLUMNS)
 
 
 def alert_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
