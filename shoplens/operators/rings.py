@@ -25,7 +25,7 @@ def components(edges: DataFrame, work_dir: str, max_rounds: int = 100) -> DataFr
     """``uid, label``: the smallest account id (as text) of each account's component.
 
     Labels only ever decrease, and a round that changes none ends the loop; the
-    number of rounds grows with the diameter of the graph, not with its size.
+    number of rounds grows with the logarithm of the graph's diameter, not its size.
     """
     spark = edges.sparkSession
     edges_path = f"{work_dir}/edges"
@@ -35,6 +35,11 @@ def components(edges: DataFrame, work_dir: str, max_rounds: int = 100) -> DataFr
     for i in range(max_rounds):
         device_label = (edges.join(labels, "uid").groupBy("mid").agg(F.min("label").alias("dlabel")))
         fresh = (edges.join(device_label, "mid").groupBy("uid").agg(F.min("dlabel").alias("label")))
+        # Pointer jumping: also take the label of one's label, which is in the same
+        # component and never larger; chains then shorten by half every round.
+        hop = fresh.select(F.col("uid").alias("_via"), F.col("label").alias("_hop"))
+        fresh = (fresh.join(hop, fresh["label"] == hop["_via"], "left")
+                 .select("uid", F.least("label", F.coalesce("_hop", "label")).alias("label")))
         path = f"{work_dir}/labels_{i}"
         (fresh.join(labels.withColumnRenamed("label", "old"), "uid")
          .select("uid", F.least("label", "old").alias("label"), (F.col("label") < F.col("old")).alias("changed"))

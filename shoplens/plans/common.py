@@ -33,12 +33,13 @@ def orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_date(spark: SparkSession, data_dir: str) -> Column:
-    """The most recent date with a valid launch or order, as a scalar subquery.
+    """The most recent date of a valid launch or order record, as a scalar subquery.
 
-    It stands in for "today" when a dashboard query is asked without a date.
+    It stands in for "today" when a dashboard query is asked without a date. Two
+    scans with map-side maxima; no rows are shuffled.
     """
-    dates = (dau(spark, data_dir).select(F.col("log_date").alias("d"))
-             .unionByName(orders(spark, data_dir).select(F.col("create_date").alias("d"))))
+    dates = (launches(spark, data_dir, dedup=False).select(F.col("log_date").alias("d"))
+             .unionByName(order_rows(spark, data_dir, dedup=False).select(F.col("create_date").alias("d"))))
     return dates.select(F.max("d")).scalar()
 
 

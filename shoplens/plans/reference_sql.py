@@ -168,7 +168,7 @@ ORDER_STREAM = ORDERS + f"SELECT {_ORDER_OUT} FROM orders"
 
 # Dashboard --------------------------------------------------------------------------------------------
 
-_LATEST = "(SELECT max(d) FROM (SELECT log_date AS d FROM dau UNION ALL SELECT create_date FROM orders))"
+_LATEST = "(SELECT max(d) FROM (SELECT log_date AS d FROM launches UNION ALL SELECT create_date FROM order_records))"
 
 REALTIME_TOTAL = LAUNCHES_AND_ORDERS + f"""
 SELECT 1 AS pos, 'dau' AS id, '新增日活' AS name,

@@ -9,6 +9,7 @@ one writer per table, as a streaming query guarantees.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,18 +66,23 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], ve
     behind unless its old partition empties completely. Returns the touched values.
     """
     columns = batch.columns
-    batch = latest_per_key(batch, keys, version, columns)
-    if not exists(spark, path):
-        _write(batch, path, partition_col, "overwrite")
-        return _partition_values(batch, partition_col)
-    stored = read_table(spark, path, batch.schema)
-    keyset = batch.select(*keys).distinct()
-    holding = stored.select(*keys, partition_col).join(keyset, keys, "left_semi").select(partition_col)
-    touched = _partition_values(batch.select(partition_col).unionByName(holding), partition_col)
-    old = stored.where(F.col(partition_col).isin(touched))
-    merged = latest_per_key(old.unionByName(batch), keys, version, columns)
-    _write(merged, path, partition_col, "overwrite")
-    return touched
+    # The batch is read several times below (partitions, merge); compute it once.
+    batch = latest_per_key(batch, keys, version, columns).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if not exists(spark, path):
+            touched = _partition_values(batch, partition_col)
+            _write(batch, path, partition_col, "overwrite")
+            return touched
+        stored = read_table(spark, path, batch.schema)
+        keyset = batch.select(*keys).distinct()
+        holding = stored.select(*keys, partition_col).join(keyset, keys, "left_semi").select(partition_col)
+        touched = _partition_values(batch.select(partition_col).unionByName(holding), partition_col)
+        old = stored.where(F.col(partition_col).isin(touched))
+        merged = latest_per_key(old.unionByName(batch), keys, version, columns)
+        _write(merged, path, partition_col, "overwrite")
+        return touched
+    finally:
+        batch.unpersist()
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
