@@ -25,11 +25,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a partitioned table with its declared schema (partition values stay text)."""
     return spark.read.schema(schema).parquet(path)
 
 
+def scan_date(spark: SparkSession, path: str, schema: T.StructType | str, date_col: str, date: str) -> DataFrame:
+    """Rows of a date-partitioned table for one date (S6); only that partition is listed and read."""
+    return read_table(spark, path, schema).where(F.col(date_col) == F.lit(date))
+
+
+def scan_date_jdbc(spark: SparkSession, url: str, table: str, date_col: str, date: str,
+                   properties: dict[str, str] | None = None) -> DataFrame:
+    """The same read from a database table over JDBC; the date predicate is pushed to the database."""
+    return spark.read.jdbc(url, table, properties=properties or {}).where(F.col(date_col) == F.lit(date))
+
+
 def _partition_values(df: DataFrame, col: str) -> list:
     # Distinct partition values of one batch: bounded by the days (or buckets) it spans.
     return [r[0] for r in df.select(col).distinct().collect()]

@@ -79,6 +79,14 @@ def start_dau(source: DataFrame, paths: DauPaths, available_now: bool = False,
     return _trigger(writer, available_now).start()
 
 
+def start_preview(source: DataFrame, rows: int = 10, available_now: bool = False) -> StreamingQuery:
+    """Show up to ``rows`` first launches of each micro-batch's device-days; nothing is stored (S9)."""
+    def each(batch: DataFrame, _id: int) -> None:
+        activity.preview(activity.first_launch(ingest.startup_logs(batch, dedup=False)), rows).show(rows, False)
+
+    return _trigger(source.writeStream.foreachBatch(each), available_now).start()
+
+
 # --- orders -----------------------------------------------------------------------------------------
 
 @dataclass
