@@ -21,6 +21,29 @@ def apply_writes(writes: DataFrame) -> DataFrame:
                           DOC_KEY + DOC_FIELDS + ["write_seq"])
 
 
+DOC_BUCKETS = 16
+
+
+def store_writes(writes: DataFrame, path: str) -> None:
+    """Apply a batch of write requests to the stored collection at ``path``.
+
+    The collection is partitioned by a hash bucket of the address, so a batch rewrites
+    only the buckets it touches; a request older than the stored document loses.
+    Applying the same requests again, or in several batches, gives the same rows.
+    """
+    from shoplens.sources import storage
+
+    docs = apply_writes(writes).withColumn(
+        "bucket", F.pmod(F.xxhash64("index_name", "doc_id"), F.lit(DOC_BUCKETS)).cast("int"))
+    storage.upsert(writes.sparkSession, docs, path, DOC_KEY, ["write_seq"], "bucket")
+
+
+def read_collection(spark, path: str) -> DataFrame:
+    """The stored collection: ``index_name, doc_id, id, name, write_seq``."""
+    schema = "index_name string, doc_id string, id string, name string, write_seq bigint, bucket int"
+    return spark.read.schema(schema).parquet(path).select(*DOC_KEY, *DOC_FIELDS, "write_seq")
+
+
 def term_filter(docs: DataFrame, index_name: str, field: str, value: str) -> DataFrame:
     """Documents of one collection whose ``field`` equals ``value`` exactly (P7)."""
     if field not in DOC_FIELDS:

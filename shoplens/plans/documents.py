@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from shoplens.operators import documents
 from shoplens.session import run_folder
@@ -14,21 +12,13 @@ from shoplens.sources import tables
 DEFAULT_INDEX = "shelf_books"
 DEFAULT_FIELD = "name"
 DEFAULT_VALUE = "Quiet Harbour"
-DOC_BUCKETS = 16
 
 
 def doc_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all write requests and store the collection, keyed by ``(index_name, doc_id)``.
-
-    The stored table is partitioned by collection and a hash bucket of the document
-    id, so a later batch of writes rewrites only the buckets it touches.
-    """
-    docs = documents.apply_writes(tables.load(spark, data_dir, "doc_writes"))
+    """Apply all write requests to a stored collection keyed by ``(index_name, doc_id)``."""
     path = run_folder(spark, "documents")
-    (docs.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(DOC_BUCKETS)).cast("int"))
-     .write.mode("overwrite").partitionBy("index_name", "bucket").parquet(path))
-    stored = spark.read.schema(docs.schema.add("bucket", IntegerType())).parquet(path)
-    return stored.select("index_name", "doc_id", "id", "name", "write_seq")
+    documents.store_writes(tables.load(spark, data_dir, "doc_writes"), path)
+    return documents.read_collection(spark, path)
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,3 +57,31 @@ def test_age_share(spark):
     m = _detail(spark, ["a", "b", "c", "d"], ages=[19, 20, 29, 30])
     got = {r.age_group: (r.rows, r.pct) for r in sales.age_share(m).collect()}
     assert got == {"under_20": (1, 25.0), "20_29": (2, 50.0), "30_plus": (1, 25.0)}
+
+
+def test_writes_in_batches_equal_one_batch(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    writes = spark.read.parquet(f"{data_root}/odd/doc_writes.parquet")
+    cut = writes.agg(F.percentile_approx("write_seq", 0.5)).first()[0]
+    documents.store_writes(writes.where(F.col("write_seq") > cut), f"{scratch}/a")
+    documents.store_writes(writes.where(F.col("write_seq") <= cut), f"{scratch}/a")
+    documents.store_writes(writes.where(F.col("write_seq") > cut), f"{scratch}/a")
+    once = documents.apply_writes(writes)
+    cols = ["index_name", "doc_id", "id", "name", "write_seq"]
+    assert rows(documents.read_collection(spark, f"{scratch}/a"), *cols) == rows(once, *cols)
+
+
+def test_change_batches_merge_into_stored_state(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from shoplens.operators import cdc
+
+    entries = cdc.distinct_entries(spark.read.parquet(f"{data_root}/sf0.01/binlog_entries.parquet"))
+    changes = cdc.order_changes(entries)
+    cut = entries.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    first = cdc.current_orders(changes.where(F.col("seq") <= cut))
+    first.write.parquet(f"{scratch}/state")
+    merged = cdc.current_orders(changes.where(F.col("seq") > cut), spark.read.parquet(f"{scratch}/state"))
+    cols = list(cdc.CURRENT_ORDER_COLUMNS)
+    assert rows(merged, *cols) == rows(cdc.current_orders(changes), *cols)
