@@ -35,7 +35,7 @@ def store_writes(writes: DataFrame, path: str) -> None:
 
     docs = apply_writes(writes).withColumn(
         "bucket", F.pmod(F.xxhash64("index_name", "doc_id"), F.lit(DOC_BUCKETS)).cast("int"))
-    storage.upsert(writes.sparkSession, docs, path, DOC_KEY, ["write_seq"], "bucket")
+    storage.upsert(writes.sparkSession, docs, path, DOC_KEY, ["write_seq"], "bucket", stable_partition=True)
 
 
 def read_collection(spark, path: str) -> DataFrame:

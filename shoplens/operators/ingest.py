@@ -87,6 +87,27 @@ def parse_orders(msgs: DataFrame, keys: list[str]) -> DataFrame:
     return _order_rows(msgs, keys)
 
 
+def classify(msgs: DataFrame, kind: str, tz: str = "UTC") -> DataFrame:
+    """Every record of a topic parsed once, with ``reason`` null when it is valid.
+
+    Jobs that need both the valid rows and the rejects of one micro-batch persist
+    this and derive both with :func:`valid_rows` and :func:`rejected_rows`.
+    """
+    if kind == "order":
+        return _order_rows(msgs)
+    return _event_rows(msgs, LAUNCH_FIELDS if kind == "launch" else ACTION_FIELDS, tz)
+
+
+def valid_rows(rows: DataFrame, kind: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    cols = {"launch": LAUNCH_COLUMNS, "action": ACTION_COLUMNS, "order": ORDER_ROW_COLUMNS}[kind]
+    return rows.where(F.col("reason").isNull()).select(*cols, *extra)
+
+
+def rejected_rows(rows: DataFrame, kind: str) -> DataFrame:
+    return (rows.where(F.col("reason").isNotNull())
+            .select(F.lit(kind).alias("topic"), *MSG_KEY, "value", "reason"))
+
+
 def _finish(rows: DataFrame, columns: list[str], dedup: bool) -> DataFrame:
     valid = rows.where(F.col("reason").isNull()).select(*columns)
     return valid.dropDuplicates(MSG_KEY) if dedup else valid

@@ -58,7 +58,9 @@ def realtime_hours(metric: str, dau: DataFrame, orders: DataFrame, date: Column
     """
     d = _date(date)
     prev = previous_day(d)
-    series = metric_series(metric, dau, orders).where(F.col("dt").isin(d, prev))
+    hours = [f"{h:02d}" for h in range(24)]
+    series = metric_series(metric, dau, orders).where(F.col("dt").isin(d, prev) & F.col("hour").isin(hours))
+    # At most 24 rows after grouping, so broadcasting them to the grid is safe.
     by_hour = series.groupBy("hour").agg(_hour_value(F.col("dt") == d).alias("today"),
                                         _hour_value(F.col("dt") == prev).alias("yesterday"))
     grid = dau.sparkSession.range(1).select(F.explode(hour_labels()).alias("hour"))

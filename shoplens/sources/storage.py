@@ -51,30 +51,30 @@ def _write(df: DataFrame, path: str, partition_col: str, mode: str) -> None:
      .partitionBy(partition_col).parquet(path))
 
 
-def append_new(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], partition_col: str) -> DataFrame:
-    """Append the rows of ``batch`` whose key is not stored yet; return those rows.
+def append_new(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], partition_col: str,
+               values: list | None = None) -> None:
+    """Append the rows of ``batch`` whose key is not stored yet.
 
     ``keys`` must include ``partition_col`` so that the lookup reads only the
-    partitions the batch touches.
+    partitions the batch touches (``values``, when the caller knows them).
     """
     if exists(spark, path):
+        if values is None:
+            values = _partition_values(batch, partition_col)
         stored = read_table(spark, path, batch.schema)
-        values = _partition_values(batch, partition_col)
         stored_keys = stored.where(F.col(partition_col).isin(values)).select(*keys)
-        fresh = batch.join(stored_keys, keys, "left_anti")
-    else:
-        fresh = batch
-    _write(fresh, path, partition_col, "append")
-    return fresh
+        batch = batch.join(stored_keys, keys, "left_anti")
+    _write(batch, path, partition_col, "append")
 
 
 def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], version: list[str],
-           partition_col: str) -> list:
+           partition_col: str, stable_partition: bool = False) -> list:
     """Merge ``batch`` into the table at ``path``: per key the greatest ``version`` wins.
 
-    Touched partitions are those of the batch and those currently holding its keys
-    (found by a key-only scan), so a key that moves partition leaves no stale copy
-    behind unless its old partition empties completely. Returns the touched values.
+    Touched partitions are those of the batch and, unless ``stable_partition`` says a
+    key never changes partition, those currently holding its keys (found by a
+    key-only scan), so a key that moves partition leaves no stale copy behind unless
+    its old partition empties completely. Returns the touched values.
     """
     columns = batch.columns
     # The batch is read several times below (partitions, merge); compute it once.
@@ -85,9 +85,12 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], ve
             _write(batch, path, partition_col, "overwrite")
             return touched
         stored = read_table(spark, path, batch.schema)
-        keyset = batch.select(*keys).distinct()
-        holding = stored.select(*keys, partition_col).join(keyset, keys, "left_semi").select(partition_col)
-        touched = _partition_values(batch.select(partition_col).unionByName(holding), partition_col)
+        if stable_partition:
+            touched = _partition_values(batch, partition_col)
+        else:
+            keyset = batch.select(*keys).distinct()
+            holding = stored.select(*keys, partition_col).join(keyset, keys, "left_semi").select(partition_col)
+            touched = _partition_values(batch.select(partition_col).unionByName(holding), partition_col)
         old = stored.where(F.col(partition_col).isin(touched))
         merged = latest_per_key(old.unionByName(batch), keys, version, columns)
         _write(merged, path, partition_col, "overwrite")
@@ -96,6 +99,39 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], ve
         batch.unpersist()
 
 
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (job progress) straight through the file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_markers(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Name -> text of the small files in ``folder`` (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return {}
+    out = {}
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith((".", "_")):
+            continue
+        stream = fs.open(status.getPath())
+        try:
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            out[name] = reader.readLine() or ""
+        finally:
+            stream.close()
+    return out
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace exactly the partitions present in ``df``."""
     _write(df, path, partition_col, "overwrite")

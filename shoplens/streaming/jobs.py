@@ -9,6 +9,7 @@ interval of the original jobs.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,27 +49,50 @@ class DauPaths:
     hourly: str | None = None
 
 
+def _batch_stats(rows: DataFrame, date_col: str, ts_col: str | None = None):
+    """One small job over a parsed micro-batch: rejects, valid dates and the latest time."""
+    valid = F.col("reason").isNull()
+    aggs = [F.count(F.when(~valid, 1)).alias("rejected"),
+            F.collect_set(F.when(valid, F.col(date_col))).alias("dates")]
+    if ts_col:
+        aggs.append(F.max(F.when(valid, F.col(ts_col))).alias("max_ts"))
+    return rows.agg(*aggs).first()
+
+
 def dau_batch(batch: DataFrame, paths: DauPaths, preview_rows: int = 0) -> None:
     """One micro-batch of the DAU job (T2): keep first launches of device-days not yet stored.
 
     Within the batch the earliest launch of each device-day wins; a device-day already
     in the table is never replaced. The table is the seen set, so there is one write.
+    Each record is parsed once; the parsed batch serves rejects, rows and statistics.
     """
     spark = batch.sparkSession
-    batch = batch.persist()
+    rows = ingest.classify(batch, "launch").persist()
     try:
-        _set_apart(ingest.rejects(batch, "launch"), paths.rejects)
-        firsts = activity.first_launch(ingest.startup_logs(batch, dedup=False)).select(*DAU_COLUMNS)
-        fresh = storage.append_new(spark, firsts, paths.table, ["log_date", "mid"], "log_date")
+        stats = _batch_stats(rows, "log_date")
+        if stats["rejected"]:
+            _set_apart(ingest.rejected_rows(rows, "launch"), paths.rejects)
+        dates = sorted(stats["dates"])
+        if not dates:
+            return
+        firsts = activity.first_launch(ingest.valid_rows(rows, "launch")).select(*DAU_COLUMNS)
         if preview_rows:
-            fresh.show(preview_rows, truncate=False)
+            _preview_new(spark, firsts, paths.table, dates, preview_rows)
+        storage.append_new(spark, firsts, paths.table, ["log_date", "mid"], "log_date", values=dates)
         if paths.hourly:
-            dates = [r[0] for r in firsts.select("log_date").distinct().collect()]
             stored = storage.read_table(spark, paths.table, firsts.schema).where(F.col("log_date").isin(dates))
             storage.overwrite_partitions(activity.dau_hourly(stored).select("log_hour", "devices", "log_date"),
                                          paths.hourly, "log_date")
     finally:
-        batch.unpersist()
+        rows.unpersist()
+
+
+def _preview_new(spark: SparkSession, firsts: DataFrame, table: str, dates: list, rows: int) -> None:
+    fresh = firsts
+    if storage.exists(spark, table):
+        seen = storage.read_table(spark, table, firsts.schema).where(F.col("log_date").isin(dates))
+        fresh = activity.unseen(firsts, seen)
+    activity.preview(fresh, rows).show(rows, truncate=False)
 
 
 def start_dau(source: DataFrame, paths: DauPaths, available_now: bool = False,
@@ -80,7 +104,7 @@ def start_dau(source: DataFrame, paths: DauPaths, available_now: bool = False,
 
 
 def start_preview(source: DataFrame, rows: int = 10, available_now: bool = False) -> StreamingQuery:
-    """Show up to ``rows`` first launches of each micro-batch's device-days; nothing is stored (S9)."""
+    """Show up to ``rows`` first launches of each micro-batch's device-days; nothing is stored."""
     def each(batch: DataFrame, _id: int) -> None:
         activity.preview(activity.first_launch(ingest.startup_logs(batch, dedup=False)), rows).show(rows, False)
 
@@ -110,15 +134,19 @@ def refresh_gmv_hours(spark: SparkSession, table: str, hourly: str, dates: list,
 def order_batch(batch: DataFrame, paths: OrderPaths) -> None:
     """One micro-batch of the order job (T3): upsert orders by id, newest offset wins."""
     spark = batch.sparkSession
-    batch = batch.persist()
+    rows = ingest.classify(batch, "order").persist()
     try:
-        _set_apart(ingest.rejects(batch, "order"), paths.rejects)
-        rows = ingest.orders(batch, dedup=False).select(*ORDER_STORED)
-        touched = storage.upsert(spark, rows, paths.table, ["id"], ["msg_offset", "msg_partition"], "create_date")
+        stats = _batch_stats(rows, "create_date")
+        if stats["rejected"]:
+            _set_apart(ingest.rejected_rows(rows, "order"), paths.rejects)
+        if not stats["dates"]:
+            return
+        valid = ingest.valid_rows(rows, "order").select(*ORDER_STORED)
+        touched = storage.upsert(spark, valid, paths.table, ["id"], ["msg_offset", "msg_partition"], "create_date")
         if paths.hourly and touched:
-            refresh_gmv_hours(spark, paths.table, paths.hourly, touched, rows.schema)
+            refresh_gmv_hours(spark, paths.table, paths.hourly, touched, valid.schema)
     finally:
-        batch.unpersist()
+        rows.unpersist()
 
 
 def start_orders(source: DataFrame, paths: OrderPaths, available_now: bool = False) -> StreamingQuery:
@@ -144,11 +172,12 @@ ALERT_EVENT_SCHEMA = ("mid string, ts bigint, msg_offset bigint, msg_partition i
 
 
 def _progress(spark: SparkSession, path: str, before_batch: int):
-    if not storage.exists(spark, path):
-        return None, None
-    row = (spark.read.parquet(f"{path}/b*").where(F.col("batch_id") < before_batch)
-           .agg(F.max("max_ts"), F.max("closed")).collect()[0])
-    return row[0], row[1]
+    """Greatest event time seen and the last closed window end, over batches before ``before_batch``."""
+    marks = [json.loads(text) for name, text in storage.read_markers(spark, path).items()
+             if name.isdigit() and int(name) < before_batch]
+    max_ts = max((m["max_ts"] for m in marks if m["max_ts"] is not None), default=None)
+    closed = max((m["closed"] for m in marks if m["closed"] is not None), default=None)
+    return max_ts, closed
 
 
 def _stored_events(spark: SparkSession, paths: AlertPaths, lo: int | None, hi: int | None) -> DataFrame:
@@ -165,7 +194,8 @@ def _emit(spark: SparkSession, paths: AlertPaths, ends_after: int | None, ends_u
     lo = None if ends_after is None else ends_after + slide_ms - length_ms
     events = _stored_events(spark, paths, lo, ends_upto)
     found = alerts.coupon_alerts(events, length_ms, slide_ms, ends_after=ends_after, ends_upto=ends_upto)
-    storage.upsert(spark, found.select(*ALERT_COLUMNS), paths.alerts, ["doc_id"], ["ts"], "alert_date")
+    storage.upsert(spark, found.select(*ALERT_COLUMNS), paths.alerts, ["doc_id"], ["ts"], "alert_date",
+                   stable_partition=True)
 
 
 def alert_batch(batch: DataFrame, batch_id: int, paths: AlertPaths, delay_ms: int,
@@ -176,28 +206,31 @@ def alert_batch(batch: DataFrame, batch_id: int, paths: AlertPaths, delay_ms: in
     seen minus ``delay_ms``; windows whose end has passed it since the previous batch
     are closed now, evaluated from the stored actions, and upserted one alert per
     device-minute (the later window of a minute wins). Actions later than the delay
-    miss windows that are already closed.
+    miss windows that are already closed. Progress is one small file per batch, so a
+    replayed batch recomputes the same windows.
     """
     spark = batch.sparkSession
-    batch = batch.persist()
+    rows = ingest.classify(batch, "action").persist()
     try:
-        _set_apart(ingest.rejects(batch, "action"), paths.rejects)
-        acts = ingest.event_logs(batch, dedup=False).select(*ALERT_EVENT_COLUMNS)
-        acts.write.mode("append").partitionBy("log_date").parquet(paths.events)
+        stats = _batch_stats(rows, "log_date", "ts")
+        if stats["rejected"]:
+            _set_apart(ingest.rejected_rows(rows, "action"), paths.rejects)
+        if stats["dates"]:
+            (ingest.valid_rows(rows, "action").select(*ALERT_EVENT_COLUMNS)
+             .write.mode("append").partitionBy("log_date").parquet(paths.events))
         prev_max, prev_closed = _progress(spark, paths.progress, batch_id)
-        batch_max = acts.agg(F.max("ts")).collect()[0][0]
-        max_ts = max([v for v in (prev_max, batch_max) if v is not None], default=None)
-        if max_ts is None:
-            return
-        closed = ((max_ts - delay_ms) // slide_ms) * slide_ms
-        if prev_closed is not None:
-            closed = max(closed, prev_closed)
-        if prev_closed is None or closed > prev_closed:
-            _emit(spark, paths, prev_closed, closed, length_ms, slide_ms)
-        (spark.createDataFrame([(batch_id, max_ts, closed)], "batch_id long, max_ts long, closed long")
-         .write.mode("overwrite").parquet(f"{paths.progress}/b{batch_id}"))
+        max_ts = max([v for v in (prev_max, stats["max_ts"]) if v is not None], default=None)
+        closed = prev_closed
+        if max_ts is not None:
+            closed = ((max_ts - delay_ms) // slide_ms) * slide_ms
+            if prev_closed is not None:
+                closed = max(closed, prev_closed)
+            if prev_closed is None or closed > prev_closed:
+                _emit(spark, paths, prev_closed, closed, length_ms, slide_ms)
+        storage.write_marker(spark, f"{paths.progress}/{batch_id:020d}",
+                             json.dumps({"max_ts": max_ts, "closed": closed}))
     finally:
-        batch.unpersist()
+        rows.unpersist()
 
 
 def close_alert_windows(spark: SparkSession, paths: AlertPaths, length_ms: int = alerts.WINDOW_MS,
@@ -249,7 +282,7 @@ def start_first_seen(source: DataFrame, table: str, checkpoint: str, available_n
 
     def each(df: DataFrame, _id: int) -> None:
         rows = df.withColumn("bucket", F.pmod(F.xxhash64("mid"), F.lit(DEVICE_BUCKETS)).cast("int"))
-        storage.upsert(df.sparkSession, rows, table, ["mid"], ["launches"], "bucket")
+        storage.upsert(df.sparkSession, rows, table, ["mid"], ["launches"], "bucket", stable_partition=True)
 
     writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(each))
