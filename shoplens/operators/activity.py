@@ -16,7 +16,7 @@ _PAYLOAD = [c for c in DAU_COLUMNS if c not in ("log_date", "mid", "ts")]
 
 
 def first_launch(logs: DataFrame, order: tuple[str, ...] = ("ts", "msg_offset", "msg_partition")) -> DataFrame:
-    """The whole earliest launch of each device on each day (W1).
+    """The whole earliest launch of each device on each day.
 
     One aggregate per ``(log_date, mid)``: the minimum of a struct led by the ordering
     columns. The minimum is partial-aggregated before the shuffle, so a device that
@@ -30,7 +30,7 @@ def first_launch(logs: DataFrame, order: tuple[str, ...] = ("ts", "msg_offset",
 
 
 def unseen(logs: DataFrame, seen: DataFrame, broadcast_seen: bool = False) -> DataFrame:
-    """Launches whose ``(log_date, mid)`` is absent from ``seen`` (J1; J2 when broadcast).
+    """Launches whose ``(log_date, mid)`` is absent from ``seen``.
 
     Each row is matched on its own date. Broadcasting is meant for one day's seen set
     whose size the caller has bounded; otherwise the anti join shuffles on the key.
@@ -42,12 +42,12 @@ def unseen(logs: DataFrame, seen: DataFrame, broadcast_seen: bool = False) -> Da
 
 
 def dau_total(dau: DataFrame) -> DataFrame:
-    """Devices per day (A1) from first-launch rows."""
+    """Devices per day from first-launch rows."""
     return dau.groupBy("log_date").agg(F.count(F.lit(1)).alias("dau"))
 
 
 def dau_hourly(dau: DataFrame) -> DataFrame:
-    """Devices per day and hour of their first launch (A2)."""
+    """Devices per day and hour of their first launch."""
     return dau.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("devices"))
 
 
@@ -57,7 +57,7 @@ def device_first_dates(logs: DataFrame) -> DataFrame:
 
 
 def new_devices(logs: DataFrame) -> DataFrame:
-    """Devices whose first launch ever falls on each date (C1); 0 on dates with launches only."""
+    """Devices whose first launch ever falls on each date; 0 on dates with launches only."""
     firsts = device_first_dates(logs).groupBy(F.col("first_date").alias("log_date")).agg(
         F.count(F.lit(1)).alias("new_mid"))
     dates = logs.select("log_date").distinct()
@@ -66,7 +66,7 @@ def new_devices(logs: DataFrame) -> DataFrame:
 
 
 def daily_activity(records: DataFrame) -> DataFrame:
-    """Launch count and first-seen accounts per day (C8). ``records`` must be deduplicated."""
+    """Launch count and first-seen accounts per day. ``records`` must be deduplicated."""
     launches = records.groupBy("log_date").agg(F.count(F.lit(1)).alias("launches"))
     firsts = (records.where(F.col("uid").isNotNull()).groupBy("uid")
               .agg(F.min("log_date").alias("log_date"))
@@ -82,7 +82,7 @@ def hour_labels() -> Column:
 
 
 def dau_cumulative(hourly: DataFrame) -> DataFrame:
-    """Running device total per date through hours 00..23 (C9)."""
+    """Running device total per date through hours 00..23."""
     grid = hourly.select("log_date").distinct().select("log_date", F.explode(hour_labels()).alias("log_hour"))
     filled = (grid.join(hourly, ["log_date", "log_hour"], "left")
               .select("log_date", "log_hour", F.coalesce("devices", F.lit(0)).cast("bigint").alias("devices")))
@@ -91,7 +91,7 @@ def dau_cumulative(hourly: DataFrame) -> DataFrame:
 
 
 def hourly_active(logs: DataFrame) -> DataFrame:
-    """Distinct devices launching in each hour (C10)."""
+    """Distinct devices launching in each hour."""
     return (logs.select("log_date", "log_hour", "mid").distinct()
             .groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("active")))
 
@@ -133,7 +133,7 @@ def late_launches(records: DataFrame) -> DataFrame:
 
 
 def preview(dau: DataFrame, rows: int = 10) -> DataFrame:
-    """At most ``rows`` device-days, in key order, for a person watching the job (S9)."""
+    """At most ``rows`` device-days, in key order, for a person watching the job."""
     return dau.orderBy(*DEVICE_DAY).limit(rows)
 
 

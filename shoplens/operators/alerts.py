@@ -118,13 +118,13 @@ def _windows(segs: DataFrame, slide_ms: int) -> DataFrame:
 
 
 def is_alerting(min_accounts: int = MIN_ACCOUNTS) -> Column:
-    """The abuse rule on evidence columns (P6)."""
+    """The abuse rule on evidence columns."""
     return (F.size("uids") >= min_accounts) & ~F.col("clicked")
 
 
 def device_evidence(actions: DataFrame, length_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
                     bucket_ms: int = BUCKET_MS) -> DataFrame:
-    """Evidence of every device window holding at least one action (A5)."""
+    """Evidence of every device window holding at least one action."""
     segs = segments(actions, length_ms, slide_ms, bucket_ms).where(F.col("n_actions") > 0)
     return _windows(segs, slide_ms).select(
         "mid", "win_end", "uids", "item_ids", "events", F.size("uids").alias("n_uids"), "clicked")
@@ -132,13 +132,13 @@ def device_evidence(actions: DataFrame, length_ms: int = WINDOW_MS, slide_ms: in
 
 def alerting_windows(actions: DataFrame, length_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
                      bucket_ms: int = BUCKET_MS, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
-    """Every device window that meets the abuse rule (T1, A5, P6)."""
+    """Every device window that meets the abuse rule."""
     segs = segments(actions, length_ms, slide_ms, bucket_ms).where(is_alerting(min_accounts))
     return _windows(segs, slide_ms).select("mid", "win_end", "uids", "item_ids", "events")
 
 
 def minute_alerts(alerting_segments: DataFrame, slide_ms: int = SLIDE_MS) -> DataFrame:
-    """One alert per device and minute: the alerting window ending last in it (F4, W2).
+    """One alert per device and minute: the alerting window ending last in it.
 
     Works on segments, so a minute covered by one segment costs one row rather than
     twenty windows. Minutes never straddle buckets, so grouping by device, bucket and

@@ -12,7 +12,7 @@ DOC_FIELDS = ["id", "name"]
 
 
 def apply_writes(writes: DataFrame) -> DataFrame:
-    """Documents after applying write requests (S7).
+    """Documents after applying write requests.
 
     Requests without ``doc_id`` are skipped. Per ``(index_name, doc_id)`` the request
     with the highest ``write_seq`` replaces the whole document, nulls included.
@@ -45,7 +45,7 @@ def read_collection(spark, path: str) -> DataFrame:
 
 
 def term_filter(docs: DataFrame, index_name: str, field: str, value: str) -> DataFrame:
-    """Documents of one collection whose ``field`` equals ``value`` exactly (P7)."""
+    """Documents of one collection whose ``field`` equals ``value`` exactly."""
     if field not in DOC_FIELDS:
         raise ValueError(f"unknown document field {field!r}; expected one of {DOC_FIELDS}")
     return (docs.where((F.col("index_name") == F.lit(index_name)) & (F.col(field) == F.lit(value)))
@@ -53,15 +53,15 @@ def term_filter(docs: DataFrame, index_name: str, field: str, value: str) -> Dat
 
 
 def hit_count(hits: DataFrame) -> DataFrame:
-    """Total number of matches, as one row (A6)."""
+    """Total number of matches, as one row."""
     return hits.agg(F.count(F.lit(1)).alias("total"))
 
 
 def top_hits(hits: DataFrame, size: int = 10) -> DataFrame:
-    """The first ``size`` hits in ``doc_id`` order (L1)."""
+    """The first ``size`` hits in ``doc_id`` order."""
     return hits.orderBy("doc_id").limit(size)
 
 
 def hit_fields(hits: DataFrame) -> DataFrame:
-    """Each hit as ``(doc_id, field, value)`` pairs, one per document field (P8)."""
+    """Each hit as ``(doc_id, field, value)`` pairs, one per document field."""
     return hits.unpivot("doc_id", DOC_FIELDS, "field", "value")

@@ -120,7 +120,7 @@ ORDER_ROW_COLUMNS = MSG_KEY + ORDER_FIELDS + ["create_date", "create_hour"]
 
 def startup_logs(msgs: DataFrame, tz: str = "UTC", dedup: bool = True,
                  extra: tuple[str, ...] = ()) -> DataFrame:
-    """Valid launches (P1): one row per distinct record, with ``log_date``/``log_hour`` in ``tz``.
+    """Valid launches: one row per distinct record, with ``log_date``/``log_hour`` in ``tz``.
 
     ``dedup=False`` skips collapsing redelivered copies, for consumers whose result
     does not change under exact copies (first launch, distinct counts); it saves a
@@ -131,12 +131,12 @@ def startup_logs(msgs: DataFrame, tz: str = "UTC", dedup: bool = True,
 
 def event_logs(msgs: DataFrame, tz: str = "UTC", dedup: bool = True,
                extra: tuple[str, ...] = ()) -> DataFrame:
-    """Valid actions (P2), keyed by device ``mid``; ``evid`` is kept as sent."""
+    """Valid actions, keyed by device ``mid``; ``evid`` is kept as sent."""
     return _finish(_event_rows(msgs, ACTION_FIELDS, tz), ACTION_COLUMNS + list(extra), dedup)
 
 
 def orders(msgs: DataFrame, dedup: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Valid order records (P3): text fields as sent, ``total_amount`` as DECIMAL(18,2)."""
+    """Valid order records: text fields as sent, ``total_amount`` as DECIMAL(18,2)."""
     return _finish(_order_rows(msgs), ORDER_ROW_COLUMNS + list(extra), dedup)
 
 

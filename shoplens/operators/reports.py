@@ -21,7 +21,7 @@ def _date(d: Column | str) -> Column:
 
 
 def realtime_total(dau: DataFrame, first_dates: DataFrame, orders: DataFrame, date: Column | str) -> DataFrame:
-    """Three tiles for one date (U1): devices, new devices and order amount.
+    """Three tiles for one date: devices, new devices and order amount.
 
     ``first_dates`` holds each device's first launch date (``mid, first_date``).
     """
@@ -51,7 +51,7 @@ def _hour_value(cond: Column) -> Column:
 
 
 def realtime_hours(metric: str, dau: DataFrame, orders: DataFrame, date: Column | str) -> DataFrame:
-    """24 rows ``hour, today, yesterday`` for a metric and date (U2, J3).
+    """24 rows ``hour, today, yesterday`` for a metric and date.
 
     One scan of the two dates, grouped by hour with conditional sums, then laid on the
     fixed 24-hour grid so that empty hours read 0.
@@ -102,7 +102,7 @@ def hourly_comparison_all_days(dau: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def hour_maps(dau_hourly: DataFrame, gmv_hourly: DataFrame) -> DataFrame:
-    """Per date, hour -> value maps of devices and of revenue (F5)."""
+    """Per date, hour -> value maps of devices and of revenue."""
     d = dau_hourly.groupBy(F.col("log_date").alias("dt")).agg(
         fold_hours(F.col("log_hour"), F.col("devices")).alias("dau_hours"))
     g = gmv_hourly.groupBy(F.col("create_date").alias("dt")).agg(
@@ -115,7 +115,7 @@ def hour_maps(dau_hourly: DataFrame, gmv_hourly: DataFrame) -> DataFrame:
 
 
 def day_over_day(dau_total: DataFrame, new_devices: DataFrame, gmv_total: DataFrame) -> DataFrame:
-    """Change of each metric against the previous calendar day (C11).
+    """Change of each metric against the previous calendar day.
 
     A self-join on the calendar day, so a gap in the dates gives no previous value.
     """

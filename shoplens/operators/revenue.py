@@ -33,12 +33,12 @@ def _money_sum(col: str = "total_amount"):
 
 
 def gmv_total(orders: DataFrame) -> DataFrame:
-    """Order amount per creation date, any status (A3)."""
+    """Order amount per creation date, any status."""
     return orders.groupBy("create_date").agg(_money_sum().alias("gmv"))
 
 
 def gmv_hourly(orders: DataFrame) -> DataFrame:
-    """Order amount per creation date and hour (A4)."""
+    """Order amount per creation date and hour."""
     return orders.groupBy("create_date", "create_hour").agg(_money_sum().alias("sum_amount"))
 
 

@@ -49,7 +49,7 @@ def _cutoff(spark: SparkSession, data_dir: str, cutoff: int | None):
 
 
 def unseen_devices(spark: SparkSession, data_dir: str, cutoff: int | None = None) -> DataFrame:
-    """Launches at or after the cut-off offset of devices not seen that day before it (J1)."""
+    """Launches at or after the cut-off offset of devices not seen that day before it."""
     logs = common.launches(spark, data_dir)
     c = _cutoff(spark, data_dir, cutoff)
     seen = logs.where(F.col("msg_offset") < c)
@@ -58,7 +58,7 @@ def unseen_devices(spark: SparkSession, data_dir: str, cutoff: int | None = None
 
 def unseen_devices_one_day(spark: SparkSession, data_dir: str, date: str | None = None,
                            cutoff: int | None = None) -> DataFrame:
-    """For one date, later launches of devices absent from that day's seen set (J2).
+    """For one date, later launches of devices absent from that day's seen set.
 
     One day's seen set is bounded by the devices active that day and is broadcast
     after a size check. Without a date, the last day that has launches before the

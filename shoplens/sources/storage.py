@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | str) -> Da
 
 
 def scan_date(spark: SparkSession, path: str, schema: T.StructType | str, date_col: str, date: str) -> DataFrame:
-    """Rows of a date-partitioned table for one date (S6); only that partition is listed and read."""
+    """Rows of a date-partitioned table for one date; only that partition is listed and read."""
     return read_table(spark, path, schema).where(F.col(date_col) == F.lit(date))
 
 

@@ -1,4 +1,4 @@
-"""Topic sources and sinks for Structured Streaming (S1, S2).
+"""Topic sources and sinks for Structured Streaming.
 
 A topic is read either from Kafka or from a folder of Parquet/JSON files that hold
 ``msg_offset, msg_partition, arrived_at, value`` records. Both give the same columns,
@@ -46,7 +46,7 @@ def topic_stream(spark: SparkSession, path_or_topic: str, fmt: str = "parquet",
 
 def change_stream(spark: SparkSession, path: str, fmt: str = "parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of decoded change entries (S3) from a folder of entry files."""
+    """Stream of decoded change entries from a folder of entry files."""
     reader = spark.readStream.schema(schemas.BINLOG_SCHEMA).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -60,7 +60,7 @@ def message_schema() -> T.StructType:
 
 def topic_writer(messages: DataFrame, target: str, checkpoint: str, fmt: str = "parquet",
                  options: dict[str, str] | None = None):
-    """A stream writer publishing messages (S2): to a Kafka topic or to a file folder.
+    """A stream writer publishing messages: to a Kafka topic or to a file folder.
 
     The Kafka sink is configured for ``acks=all`` and idempotent producing; the file
     sink commits each batch once through its own log.

@@ -60,7 +60,7 @@ def _batch_stats(rows: DataFrame, date_col: str, ts_col: str | None = None):
 
 
 def dau_batch(batch: DataFrame, paths: DauPaths, preview_rows: int = 0) -> None:
-    """One micro-batch of the DAU job (T2): keep first launches of device-days not yet stored.
+    """One micro-batch of the DAU job: keep first launches of device-days not yet stored.
 
     Within the batch the earliest launch of each device-day wins; a device-day already
     in the table is never replaced. The table is the seen set, so there is one write.
@@ -132,7 +132,7 @@ def refresh_gmv_hours(spark: SparkSession, table: str, hourly: str, dates: list,
 
 
 def order_batch(batch: DataFrame, paths: OrderPaths) -> None:
-    """One micro-batch of the order job (T3): upsert orders by id, newest offset wins."""
+    """One micro-batch of the order job: upsert orders by id, newest offset wins."""
     spark = batch.sparkSession
     rows = ingest.classify(batch, "order").persist()
     try:
@@ -200,7 +200,7 @@ def _emit(spark: SparkSession, paths: AlertPaths, ends_after: int | None, ends_u
 
 def alert_batch(batch: DataFrame, batch_id: int, paths: AlertPaths, delay_ms: int,
                 length_ms: int = alerts.WINDOW_MS, slide_ms: int = alerts.SLIDE_MS) -> None:
-    """One micro-batch of the alert job (T4).
+    """One micro-batch of the alert job.
 
     New actions are stored by date. The event-time watermark is the greatest ``ts``
     seen minus ``delay_ms``; windows whose end has passed it since the previous batch
@@ -253,7 +253,7 @@ def start_alerts(source: DataFrame, paths: AlertPaths, delay_ms: int = 60_000,
 
 def start_cdc(entries: DataFrame, out: str, checkpoint: str, database: str = "shop", table: str = "order_info",
               event: str = "INSERT", fmt: str = "parquet", available_now: bool = False) -> StreamingQuery:
-    """Route inserted order rows of the change log to the order topic (T5).
+    """Route inserted order rows of the change log to the order topic.
 
     Replayed entries are dropped by ``seq`` in the query's state; the sink commits
     each batch once, so a restart neither loses nor repeats a message.
