@@ -14,9 +14,11 @@ def fits(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, known_rows: int | None = None) -> DataFrame:
     """``df`` with a broadcast hint when its size is checked to be within the limit.
 
-    Above the limit the hint is left off and the join shuffles on its keys.
+    ``known_rows`` is an upper bound the caller has already counted (it skips the
+    check). Above the limit the hint is left off and the join shuffles on its keys.
     """
-    return F.broadcast(df) if fits(df, max_rows) else df
+    small = known_rows <= max_rows if known_rows is not None else fits(df, max_rows)
+    return F.broadcast(df) if small else df

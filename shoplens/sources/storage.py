@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.operators.revenue import latest_per_key
+from shoplens.sources.sizing import small_side
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -51,19 +52,31 @@ def _write(df: DataFrame, path: str, partition_col: str, mode: str) -> None:
      .partitionBy(partition_col).parquet(path))
 
 
+def stored_matches(stored: DataFrame, keyset: DataFrame, keys: list[str], known_rows: int | None = None) -> DataFrame:
+    """The stored rows whose key is in ``keyset`` (a batch's keys).
+
+    The batch's keys are broadcast after a size check, so finding them is a
+    map-only pass over the stored table: its rows are never shuffled.
+    """
+    return stored.join(small_side(keyset, known_rows=known_rows), keys, "left_semi")
+
+
 def append_new(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], partition_col: str,
-               values: list | None = None) -> None:
+               values: list | None = None, batch_rows: int | None = None) -> None:
     """Append the rows of ``batch`` whose key is not stored yet.
 
     ``keys`` must include ``partition_col`` so that the lookup reads only the
-    partitions the batch touches (``values``, when the caller knows them).
+    partitions the batch touches (``values``, when the caller knows them). Keys
+    already stored are found with the batch's keys broadcast, and the batch is then
+    anti-joined with that small result, so stored rows are never shuffled.
     """
     if exists(spark, path):
         if values is None:
             values = _partition_values(batch, partition_col)
-        stored = read_table(spark, path, batch.schema)
-        stored_keys = stored.where(F.col(partition_col).isin(values)).select(*keys)
-        batch = batch.join(stored_keys, keys, "left_anti")
+        stored = read_table(spark, path, batch.schema).where(F.col(partition_col).isin(values)).select(*keys)
+        keyset = batch.select(*keys)
+        known = stored_matches(stored, keyset, keys, batch_rows)
+        batch = batch.join(small_side(known, known_rows=batch_rows), keys, "left_anti")
     _write(batch, path, partition_col, "append")
 
 
@@ -88,8 +101,8 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], ve
         if stable_partition:
             touched = _partition_values(batch, partition_col)
         else:
-            keyset = batch.select(*keys).distinct()
-            holding = stored.select(*keys, partition_col).join(keyset, keys, "left_semi").select(partition_col)
+            holding = stored_matches(stored.select(*keys, partition_col), batch.select(*keys), keys)
+            holding = holding.select(partition_col)
             touched = _partition_values(batch.select(partition_col).unionByName(holding), partition_col)
         old = stored.where(F.col(partition_col).isin(touched))
         merged = latest_per_key(old.unionByName(batch), keys, version, columns)

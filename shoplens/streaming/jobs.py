@@ -52,7 +52,7 @@ class DauPaths:
 def _batch_stats(rows: DataFrame, date_col: str, ts_col: str | None = None):
     """One small job over a parsed micro-batch: rejects, valid dates and the latest time."""
     valid = F.col("reason").isNull()
-    aggs = [F.count(F.when(~valid, 1)).alias("rejected"),
+    aggs = [F.count(F.when(~valid, 1)).alias("rejected"), F.count(F.when(valid, 1)).alias("valid"),
             F.collect_set(F.when(valid, F.col(date_col))).alias("dates")]
     if ts_col:
         aggs.append(F.max(F.when(valid, F.col(ts_col))).alias("max_ts"))
@@ -78,7 +78,8 @@ def dau_batch(batch: DataFrame, paths: DauPaths, preview_rows: int = 0) -> None:
         firsts = activity.first_launch(ingest.valid_rows(rows, "launch")).select(*DAU_COLUMNS)
         if preview_rows:
             _preview_new(spark, firsts, paths.table, dates, preview_rows)
-        storage.append_new(spark, firsts, paths.table, ["log_date", "mid"], "log_date", values=dates)
+        storage.append_new(spark, firsts, paths.table, ["log_date", "mid"], "log_date", values=dates,
+                           batch_rows=stats["valid"])
         if paths.hourly:
             stored = storage.read_table(spark, paths.table, firsts.schema).where(F.col("log_date").isin(dates))
             storage.overwrite_partitions(activity.dau_hourly(stored).select("log_hour", "devices", "log_date"),
