@@ -33,5 +33,5 @@ def pairs_to_json(pairs: Column) -> Column:
 
 def hour_map(hour: Column, value: Column) -> Column:
     """Aggregate: fold (hour, value) rows into an hour-ordered map."""
-    entries = F.array_sort(F.collect_list(F.struct(hour.alias("key"), value.alias("value"))))
+    entries = F.sort_array(F.collect_list(F.struct(hour.alias("key"), value.alias("value"))))
     return F.map_from_entries(entries)

@@ -83,8 +83,8 @@ def segments(actions: DataFrame, length_ms: int = WINDOW_MS, slide_ms: int = SLI
     coupon = is_event & (F.col("evid") == COUPON)
     evidence = rows.select(
         "mid", "bucket", "pos", "kind",
-        F.array_sort(F.collect_set(F.when(coupon, F.col("uid"))).over(frame)).alias("uids"),
-        F.array_sort(F.collect_set(F.when(coupon, F.col("itemid"))).over(frame)).alias("item_ids"),
+        F.sort_array(F.collect_set(F.when(coupon, F.col("uid"))).over(frame)).alias("uids"),
+        F.sort_array(F.collect_set(F.when(coupon, F.col("itemid"))).over(frame)).alias("item_ids"),
         F.collect_list(F.when(is_event & F.col("evid").isNotNull(),
                               F.struct("ts", "msg_offset", "msg_partition", "evid"))).over(frame).alias("_ev"),
         F.count(F.when(is_event, 1)).over(frame).alias("n_actions"),
@@ -97,7 +97,7 @@ def segments(actions: DataFrame, length_ms: int = WINDOW_MS, slide_ms: int = SLI
         "mid", "bucket", F.col("pos").alias("seg_start"),
         F.least(F.coalesce(nxt, bucket_end), bucket_end).alias("seg_end"),
         "uids", "item_ids",
-        F.transform(F.array_sort("_ev"), lambda e: e["evid"]).alias("events"),
+        F.transform(F.sort_array("_ev"), lambda e: e["evid"]).alias("events"),
         "n_actions", "clicked",
     )
 

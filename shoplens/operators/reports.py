@@ -158,12 +158,12 @@ def dashboard_json(totals_by_date: DataFrame, comparison: DataFrame) -> DataFram
     objects ``{"yesterday": {hour: value}, "today": {hour: value}}`` over 24 hours.
     """
     tiles = (totals_by_date.groupBy("dt").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "id", "name", "value"))).alias("t"))
+        F.sort_array(F.collect_list(F.struct("pos", "id", "name", "value"))).alias("t"))
         .select("dt", F.to_json(F.transform("t", lambda x: F.struct(x["id"].alias("id"), x["name"].alias("name"),
                                                                       x["value"].alias("value")))).alias("totals")))
     hours = comparison.groupBy("metric", "dt").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("hour", "yesterday")))).alias("y"),
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("hour", "today")))).alias("t"))
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("hour", "yesterday")))).alias("y"),
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("hour", "today")))).alias("t"))
     hours = hours.select("metric", "dt", F.to_json(F.struct(F.col("y").alias("yesterday"),
                                                             F.col("t").alias("today"))).alias("j"))
     pivot = hours.groupBy("dt").agg(
