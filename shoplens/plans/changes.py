@@ -38,6 +38,11 @@ def cdc_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*cdc.CURRENT_ORDER_COLUMNS)
 
 
+def order_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live orders and their amount per creation date and current status, from the change log."""
+    return cdc.status_by_day(cdc.current_orders(cdc.order_changes(_entries(spark, data_dir))))
+
+
 def cdc_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order rows parsed from the change messages, ranked by ``(seq, row_index)``."""
     msgs = cdc_messages(spark, data_dir)

@@ -385,6 +385,11 @@ SELECT """ + _ORDER_OUT + """ FROM (
   QUALIFY row_number() OVER (PARTITION BY j->>'id' ORDER BY seq DESC, row_index DESC) = 1
 )"""
 
+ORDER_STATUS_DAILY = "WITH cur AS (" + CDC_CURRENT_ORDERS + """)
+SELECT split_part(create_time, ' ', 1) AS create_date, order_status, count(*) AS orders,
+       CAST(sum(total_amount) AS DOUBLE) AS gmv
+FROM cur GROUP BY ALL"""
+
 # Documents ------------------------------------------------------------------------------------------------
 
 DOCS = """WITH docs AS (
@@ -424,6 +429,10 @@ matches AS (
 )
 """
 SALE_DETAIL = SALES + "SELECT * FROM detail"
+SKU_SALES_DAILY = SALES + """
+SELECT dt, sku_id, max(sku_name) AS sku_name, count(*) AS lines, CAST(sum(sku_num) AS BIGINT) AS units,
+       CAST(sum(CAST(sku_price * sku_num AS DECIMAL(38,2))) AS DOUBLE) AS revenue
+FROM detail GROUP BY ALL"""
 SALE_SEARCH = SALES + "SELECT * FROM matches"
 SALE_PAGE = SALES + """
 SELECT *, (SELECT count(*) FROM matches) AS total FROM matches ORDER BY order_detail_id LIMIT 10 OFFSET 0"""
@@ -521,6 +530,8 @@ REFERENCE_SQL: dict[str, str] = {
     "cdc_current_orders": CDC_CURRENT_ORDERS,
     "cdc_order_load": CDC_ORDER_LOAD,
     "cdc_messages": CDC_MESSAGES,
+    "order_status_daily": ORDER_STATUS_DAILY,
+    "sku_sales_daily": SKU_SALES_DAILY,
     "doc_upsert": DOC_UPSERT,
     "doc_term_filter": DOC_TERM_FILTER,
     "doc_hit_count": DOC_HIT_COUNT,
