@@ -66,8 +66,9 @@ def segments(actions: DataFrame, length_ms: int = WINDOW_MS, slide_ms: int = SLI
     def tick(df: DataFrame, at: Column) -> DataFrame:
         return df.select("mid", at.alias("pos")).withColumn("bucket", F.floor(F.col("pos") / B))
 
-    ticks = (tick(a, F.col("pos"))
-             .unionByName(tick(a, F.col("pos") + L))
+    # Change points besides the actions' own positions: where an action leaves, and
+    # the start of each bucket (the halo copies only feed the frame).
+    ticks = (tick(a, F.col("pos") + L)
              .unionByName(ev.select("mid", (F.col("bucket") * B).alias("pos"), "bucket"))
              .withColumn("kind", F.lit(1)))
     # One shuffle on (device, bucket) serves everything below. Redelivered copies are
@@ -81,15 +82,17 @@ def segments(actions: DataFrame, length_ms: int = WINDOW_MS, slide_ms: int = SLI
     frame = Window.partitionBy("mid", "bucket").orderBy("pos").rangeBetween(-(L - 1), 0)
     is_event = F.col("kind") == 0
     coupon = is_event & (F.col("evid") == COUPON)
+    # Every row sees the frame of its position, so any row of a position inside the
+    # bucket stands for that change point.
     evidence = rows.select(
-        "mid", "bucket", "pos", "kind",
+        "mid", "bucket", "pos",
         F.sort_array(F.collect_set(F.when(coupon, F.col("uid"))).over(frame)).alias("uids"),
         F.sort_array(F.collect_set(F.when(coupon, F.col("itemid"))).over(frame)).alias("item_ids"),
         F.collect_list(F.when(is_event & F.col("evid").isNotNull(),
                               F.struct("ts", "msg_offset", "msg_partition", "evid"))).over(frame).alias("_ev"),
         F.count(F.when(is_event, 1)).over(frame).alias("n_actions"),
         F.coalesce(F.max(F.when(is_event, F.col("evid") == CLICK)).over(frame), F.lit(False)).alias("clicked"),
-    ).where(F.col("kind") == 1)
+    ).where(F.col("pos") >= F.col("bucket") * B).dropDuplicates(["mid", "bucket", "pos"])
 
     nxt = F.lead("pos").over(Window.partitionBy("mid", "bucket").orderBy("pos"))
     bucket_end = (F.col("bucket") + 1) * B
