@@ -108,9 +108,15 @@ def rejected_rows(rows: DataFrame, kind: str) -> DataFrame:
             .select(F.lit(kind).alias("topic"), *MSG_KEY, "value", "reason"))
 
 
-def _finish(rows: DataFrame, columns: list[str], dedup: bool) -> DataFrame:
-    valid = rows.where(F.col("reason").isNull()).select(*columns)
-    return valid.dropDuplicates(MSG_KEY) if dedup else valid
+def distinct_records(msgs: DataFrame) -> DataFrame:
+    """One row per record: redelivered copies repeat the whole row of their
+    ``(msg_partition, msg_offset)``, so a hash distinct over the raw columns
+    collapses them before anything is parsed."""
+    return msgs.select(*MSG_KEY, "arrived_at", "value").distinct()
+
+
+def _finish(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.where(F.col("reason").isNull()).select(*columns)
 
 
 LAUNCH_COLUMNS = MSG_KEY + LAUNCH_FIELDS + ["ts", "log_date", "log_hour"]
@@ -126,27 +132,26 @@ def startup_logs(msgs: DataFrame, tz: str = "UTC", dedup: bool = True,
     does not change under exact copies (first launch, distinct counts); it saves a
     shuffle of the whole topic.
     """
-    return _finish(_event_rows(msgs, LAUNCH_FIELDS, tz), LAUNCH_COLUMNS + list(extra), dedup)
+    msgs = distinct_records(msgs) if dedup else msgs
+    return _finish(_event_rows(msgs, LAUNCH_FIELDS, tz), LAUNCH_COLUMNS + list(extra))
 
 
 def event_logs(msgs: DataFrame, tz: str = "UTC", dedup: bool = True,
                extra: tuple[str, ...] = ()) -> DataFrame:
     """Valid actions, keyed by device ``mid``; ``evid`` is kept as sent."""
-    return _finish(_event_rows(msgs, ACTION_FIELDS, tz), ACTION_COLUMNS + list(extra), dedup)
+    msgs = distinct_records(msgs) if dedup else msgs
+    return _finish(_event_rows(msgs, ACTION_FIELDS, tz), ACTION_COLUMNS + list(extra))
 
 
 def orders(msgs: DataFrame, dedup: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
     """Valid order records: text fields as sent, ``total_amount`` as DECIMAL(18,2)."""
-    return _finish(_order_rows(msgs), ORDER_ROW_COLUMNS + list(extra), dedup)
+    msgs = distinct_records(msgs) if dedup else msgs
+    return _finish(_order_rows(msgs), ORDER_ROW_COLUMNS + list(extra))
 
 
 def rejects(msgs: DataFrame, kind: str) -> DataFrame:
     """Rejected records of one topic: ``topic, msg_partition, msg_offset, value, reason``."""
-    rows = _order_rows(msgs) if kind == "order" else _event_rows(
-        msgs, LAUNCH_FIELDS if kind == "launch" else ACTION_FIELDS, "UTC")
-    return (rows.where(F.col("reason").isNotNull())
-            .select(F.lit(kind).alias("topic"), *MSG_KEY, "value", "reason")
-            .dropDuplicates(MSG_KEY))
+    return rejected_rows(classify(distinct_records(msgs), kind), kind)
 
 
 def classified(msgs: DataFrame, kind: str) -> DataFrame:
