@@ -112,6 +112,22 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], ve
         batch.unpersist()
 
 
+def compact(spark: SparkSession, path: str, schema: T.StructType | str, partition_col: str,
+            values: list | None = None, rows_per_file: int = 5_000_000) -> None:
+    """Rewrite partitions of a table into few files, leaving its rows unchanged.
+
+    Appending micro-batches leaves many small files per date; compacting closed
+    dates keeps scans fast. ``values`` limits the work to some partitions (default:
+    all). Each partition is written by one task in files of at most ``rows_per_file``
+    rows; the swap happens at commit, like an upsert.
+    """
+    df = read_table(spark, path, schema)
+    if values is not None:
+        df = df.where(F.col(partition_col).isin(values))
+    (df.repartition(partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", rows_per_file).partitionBy(partition_col).parquet(path))
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (job progress) straight through the file system."""
     jvm = spark.sparkContext._jvm

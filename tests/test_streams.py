@@ -139,3 +139,24 @@ def test_first_seen_moves_back_for_late_earlier_launch(spark, scratch):
     jobs.start_first_seen(topic_stream(spark, topic), table, cp, available_now=True).awaitTermination()
     got = spark.read.schema("mid string, first_date string, launches bigint, bucket int").parquet(table)
     assert rows(got, "mid", "first_date", "launches") == [("d1", "2023-12-30", 3)]
+
+
+def test_compaction_keeps_rows_and_merges_files(spark, scratch, data_root):
+    import glob
+
+    schema = ("log_date string, mid string, log_hour string, uid string, appid string, area string, os string, "
+              "ch string, type string, vs string, ts bigint")
+    src = pq.read_table(f"{data_root}/sf0.001/launch_msgs.parquet").sort_by("msg_offset")
+    topic = f"{scratch}/launch"
+    os.makedirs(topic)
+    step = src.num_rows // 3 + 1
+    paths = jobs.DauPaths(table=f"{scratch}/dau", checkpoint=f"{scratch}/cp")
+    for i in range(3):
+        pq.write_table(src.slice(i * step, step).cast(ARROW_TOPIC), f"{topic}/{i:05d}.parquet")
+        jobs.start_dau(topic_stream(spark, topic), paths, available_now=True).awaitTermination()
+    before = rows(storage.read_table(spark, paths.table, schema), "log_date", "mid", "ts")
+    files_before = len(glob.glob(f"{paths.table}/*/*.parquet"))
+    storage.compact(spark, paths.table, schema, "log_date")
+    after = storage.read_table(spark, paths.table, schema)
+    assert rows(after, "log_date", "mid", "ts") == before
+    assert len(glob.glob(f"{paths.table}/*/*.parquet")) < files_before
