@@ -29,16 +29,13 @@ def first_launch(logs: DataFrame, order: tuple[str, ...] = ("ts", "msg_offset",
                     F.col("_best.ts").alias("ts")))
 
 
-def unseen(logs: DataFrame, seen: DataFrame, broadcast_seen: bool = False) -> DataFrame:
+def unseen(logs: DataFrame, seen: DataFrame) -> DataFrame:
     """Launches whose ``(log_date, mid)`` is absent from ``seen``.
 
-    Each row is matched on its own date. Broadcasting is meant for one day's seen set
-    whose size the caller has bounded; otherwise the anti join shuffles on the key.
+    Each row is matched on its own date. The caller decides how the seen set
+    travels: a size-checked broadcast (one day's set) or a shuffle on the key.
     """
-    keys = seen.select(*DEVICE_DAY).distinct() if not broadcast_seen else seen.select(*DEVICE_DAY)
-    if broadcast_seen:
-        keys = F.broadcast(keys)
-    return logs.join(keys, DEVICE_DAY, "left_anti")
+    return logs.join(seen.select(*DEVICE_DAY), DEVICE_DAY, "left_anti")
 
 
 def dau_total(dau: DataFrame) -> DataFrame:

@@ -44,3 +44,8 @@ def test_date_scan_prunes_partitions(spark, data_root, scratch):
     one = storage.scan_date(spark, f"{scratch}/dau", dau.schema, "log_date", "2026-04-07")
     assert "PartitionFilters: [isnotnull(log_date" in _plan(one)
     assert one.count() == dau.where("log_date = '2026-04-07'").count()
+
+
+def test_one_day_seen_set_is_broadcast(spark, data_root):
+    plan = _plan(activity.unseen_devices_one_day(spark, f"{data_root}/sf0.001"))
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
