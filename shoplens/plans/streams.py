@@ -9,13 +9,12 @@ or a growing folder with the default 3-second trigger runs it continuously.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql.types import StructType
 
 from shoplens.schemas import ALERT_COLUMNS, DAU_COLUMNS, ORDER_COLUMNS
 from shoplens.session import run_folder
 from shoplens.sources import storage, tables
-from shoplens.sources.topics import change_stream, message_schema, topic_stream
+from shoplens.sources.topics import change_stream, topic_stream
 from shoplens.streaming import jobs
 
 _DAU_SCHEMA = ("log_date string, mid string, log_hour string, uid string, appid string, area string, os string, "
@@ -43,14 +42,14 @@ def run_dau(spark: SparkSession, data_dir: str, hourly: bool = False) -> jobs.Da
 def dau_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The DAU table after streaming the whole launch topic."""
     paths = run_dau(spark, data_dir)
-    return storage.read_table(spark, paths.table, _schema(spark, _DAU_SCHEMA)).select(*DAU_COLUMNS)
+    return _stored(spark, paths.table, _DAU_SCHEMA).select(*DAU_COLUMNS)
 
 
 def dau_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly device counts kept in step with the DAU table."""
     paths = run_dau(spark, data_dir, hourly=True)
-    return storage.read_table(spark, paths.hourly, _schema(spark, "log_hour string, devices bigint, log_date string")
-                              ).select("log_date", "log_hour", "devices")
+    return _stored(spark, paths.hourly, "log_hour string, devices bigint, log_date string").select(
+        "log_date", "log_hour", "devices")
 
 
 _ORDER_SCHEMA = ", ".join(
@@ -70,15 +69,14 @@ def run_orders(spark: SparkSession, data_dir: str, hourly: bool = False) -> jobs
 def order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table after streaming the whole order topic."""
     paths = run_orders(spark, data_dir)
-    return storage.read_table(spark, paths.table, _schema(spark, _ORDER_SCHEMA)).select(*ORDER_COLUMNS)
+    return _stored(spark, paths.table, _ORDER_SCHEMA).select(*ORDER_COLUMNS)
 
 
 def gmv_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly revenue kept current by the order job."""
     paths = run_orders(spark, data_dir, hourly=True)
-    return storage.read_table(spark, paths.hourly,
-                              _schema(spark, "create_hour string, sum_amount double, create_date string")
-                              ).select("create_date", "create_hour", "sum_amount")
+    return _stored(spark, paths.hourly, "create_hour string, sum_amount double, create_date string").select(
+        "create_date", "create_hour", "sum_amount")
 
 
 def alert_stream(spark: SparkSession, data_dir: str, delay_ms: int = 60_000) -> DataFrame:
@@ -89,11 +87,8 @@ def alert_stream(spark: SparkSession, data_dir: str, delay_ms: int = 60_000) ->
     source = topic_stream(spark, tables.table_path(data_dir, "action_msgs"))
     _run(jobs.start_alerts(source, paths, delay_ms, available_now=True))
     jobs.close_alert_windows(spark, paths)
-    schema = _schema(spark, "doc_id string, mid string, uids array<string>, item_ids array<string>, "
-                            "events array<string>, ts bigint, alert_date string")
-    if not storage.exists(spark, paths.alerts):
-        return spark.createDataFrame([], schema)
-    return storage.read_table(spark, paths.alerts, schema).select(*ALERT_COLUMNS)
+    return _stored(spark, paths.alerts, "doc_id string, mid string, uids array<string>, item_ids array<string>, "
+                                        "events array<string>, ts bigint, alert_date string").select(*ALERT_COLUMNS)
 
 
 def cdc_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +96,7 @@ def cdc_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_folder(spark, "cdc_stream")
     entries = change_stream(spark, tables.table_path(data_dir, "binlog_entries"))
     _run(jobs.start_cdc(entries, f"{base}/order_topic", f"{base}/checkpoint", available_now=True))
-    return spark.read.schema(message_schema()).parquet(f"{base}/order_topic")
+    return _stored(spark, f"{base}/order_topic", "seq bigint, row_index int, value string")
 
 
 def new_devices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,10 +104,17 @@ def new_devices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_folder(spark, "first_seen")
     _run(jobs.start_first_seen(_launch_source(spark, data_dir), f"{base}/devices", f"{base}/checkpoint",
                                available_now=True))
-    return storage.read_table(spark, f"{base}/devices",
-                              _schema(spark, "mid string, first_date string, launches bigint, bucket int")
-                              ).select("mid", "first_date", "launches")
+    return _stored(spark, f"{base}/devices", "mid string, first_date string, launches bigint, bucket int").select(
+        "mid", "first_date", "launches")
 
 
 def _schema(spark: SparkSession, ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
+
+
+def _stored(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """A table a job wrote, or an empty one of the same schema when it wrote nothing."""
+    schema = _schema(spark, ddl)
+    if not storage.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return storage.read_table(spark, path, schema)
