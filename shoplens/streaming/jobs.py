@@ -187,7 +187,8 @@ def _stored_events(spark: SparkSession, paths: AlertPaths, lo: int | None, hi: i
         ev = ev.where((F.col("ts") >= lo) & (F.col("log_date") >= date_label(F.lit(lo))))
     if hi is not None:
         ev = ev.where((F.col("ts") < hi) & (F.col("log_date") <= date_label(F.lit(hi))))
-    return ev.dropDuplicates(["msg_partition", "msg_offset"])
+    # Replayed batches may have stored a record twice; the window pass collapses copies.
+    return ev
 
 
 def _emit(spark: SparkSession, paths: AlertPaths, ends_after: int | None, ends_upto: int | None,
