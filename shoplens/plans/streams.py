@@ -108,13 +108,9 @@ def new_devices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         "mid", "first_date", "launches")
 
 
-def _schema(spark: SparkSession, ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)
-
-
 def _stored(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """A table a job wrote, or an empty one of the same schema when it wrote nothing."""
-    schema = _schema(spark, ddl)
+    schema = StructType.fromDDL(ddl)
     if not storage.exists(spark, path):
         return spark.createDataFrame([], schema)
     return storage.read_table(spark, path, schema)
