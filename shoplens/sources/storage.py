@@ -81,13 +81,15 @@ def append_new(spark: SparkSession, batch: DataFrame, path: str, keys: list[str]
 
 
 def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], version: list[str],
-           partition_col: str, stable_partition: bool = False) -> list:
+           partition_col: str, stable_partition: bool = False, batch_rows: int | None = None) -> list:
     """Merge ``batch`` into the table at ``path``: per key the greatest ``version`` wins.
 
     Touched partitions are those of the batch and, unless ``stable_partition`` says a
     key never changes partition, those currently holding its keys (found by a
     key-only scan), so a key that moves partition leaves no stale copy behind unless
-    its old partition empties completely. Returns the touched values.
+    its old partition empties completely. ``batch_rows``, an upper bound on the
+    batch's rows when the caller has counted them, spares the size check of the
+    key lookup. Returns the touched values.
     """
     columns = batch.columns
     # The batch is read several times below (partitions, merge); compute it once.
@@ -101,7 +103,7 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], ve
         if stable_partition:
             touched = _partition_values(batch, partition_col)
         else:
-            holding = stored_matches(stored.select(*keys, partition_col), batch.select(*keys), keys)
+            holding = stored_matches(stored.select(*keys, partition_col), batch.select(*keys), keys, batch_rows)
             holding = holding.select(partition_col)
             touched = _partition_values(batch.select(partition_col).unionByName(holding), partition_col)
         old = stored.where(F.col(partition_col).isin(touched))

@@ -143,7 +143,8 @@ def order_batch(batch: DataFrame, paths: OrderPaths) -> None:
         if not stats["dates"]:
             return
         valid = ingest.valid_rows(rows, "order").select(*ORDER_STORED)
-        touched = storage.upsert(spark, valid, paths.table, ["id"], ["msg_offset", "msg_partition"], "create_date")
+        touched = storage.upsert(spark, valid, paths.table, ["id"], ["msg_offset", "msg_partition"], "create_date",
+                                 batch_rows=stats["valid"])
         if paths.hourly and touched:
             refresh_gmv_hours(spark, paths.table, paths.hourly, touched, valid.schema)
     finally:
