@@ -85,3 +85,12 @@ def test_change_batches_merge_into_stored_state(spark, data_root, scratch):
     merged = cdc.current_orders(changes.where(F.col("seq") > cut), spark.read.parquet(f"{scratch}/state"))
     cols = list(cdc.CURRENT_ORDER_COLUMNS)
     assert rows(merged, *cols) == rows(cdc.current_orders(changes), *cols)
+
+
+def test_fields_keep_null_values(spark):
+    writes = spark.createDataFrame([(1, "books", "d1", None, "Same"), (2, "books", "d2", "7", "Same")],
+                                   "write_seq long, index_name string, doc_id string, id string, name string")
+    hits = documents.term_filter(documents.apply_writes(writes), "books", "name", "Same")
+    assert rows(documents.hit_fields(hits), "doc_id", "field", "value") == [
+        ("d1", "id", None), ("d1", "name", "Same"), ("d2", "id", "7"), ("d2", "name", "Same")]
+    assert documents.term_filter(documents.apply_writes(writes), "books", "id", None).count() == 0
