@@ -36,8 +36,8 @@ def dau_hourly_in_zone(spark: SparkSession, data_dir: str, tz: str = "Asia/Shang
 
 
 def new_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Devices first seen on each date."""
-    return activity.new_devices(common.launches(spark, data_dir, dedup=False))
+    """Devices first seen on each date (from device-day rows: one per device and day)."""
+    return activity.new_devices(common.dau(spark, data_dir))
 
 
 def _cutoff(spark: SparkSession, data_dir: str, cutoff: int | None):

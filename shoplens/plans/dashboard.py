@@ -11,8 +11,9 @@ from shoplens.plans import common
 def realtime_total(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
     """Three tiles for a date (default: the latest date in the data)."""
     d = common.date_or_latest(spark, data_dir, date)
-    firsts = activity.device_first_dates(common.launches(spark, data_dir, dedup=False))
-    return reports.realtime_total(common.dau(spark, data_dir), firsts, common.orders(spark, data_dir), d)
+    dau = common.dau(spark, data_dir)
+    # First-seen dates come from the device-day rows, so the query shuffles launches once.
+    return reports.realtime_total(dau, activity.device_first_dates(dau), common.orders(spark, data_dir), d)
 
 
 def realtime_hours(spark: SparkSession, data_dir: str, metric: str = "dau", date: str | None = None) -> DataFrame:
@@ -38,8 +39,9 @@ def hour_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily(spark: SparkSession, data_dir: str):
-    dau = activity.dau_total(common.dau(spark, data_dir))
-    new = activity.new_devices(common.launches(spark, data_dir, dedup=False))
+    rows = common.dau(spark, data_dir)
+    dau = activity.dau_total(rows)
+    new = activity.new_devices(rows)
     gmv = revenue.gmv_total(common.orders(spark, data_dir))
     return dau, new, gmv
 
