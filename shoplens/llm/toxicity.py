@@ -23,10 +23,10 @@ FEATURE_BITS = 20
 #: Lengths in bytes of the word beginnings.
 BEGINNINGS = (4, 5, 6, 7)
 #: About so many labelled texts of each grade are learned from.
-SAMPLE = 4_000
+SAMPLE = 8_000
 #: Standard errors by which a feature's frequency must differ between two sides of a threshold.
 MIN_DIFFERENCE = 5.0
-STEPS, RIDGE = 400, 1e-3
+STEPS, RIDGE = 400, 1e-4
 
 
 def features(text: bytes | None) -> np.ndarray:
