@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 DAY_MS = 86_400_000
 HOUR_MS = 3_600_000
 MINUTE_MS = 60_000
+#: Times outside the years 1 to 9999, less a day for time zones, have no date label.
+FIRST_MS, LAST_MS = -62_135_510_400_000, 253_402_214_400_000
 
 
 def local_millis(ts_ms: Column, tz: str = "UTC") -> Column:
@@ -50,9 +52,14 @@ def order_date_hour(create_time: Column) -> tuple[Column, Column]:
     return date, hour
 
 
+def calendar_day(date_text: Column) -> Column:
+    """The date of a ``yyyy-MM-dd`` label; null for any other text."""
+    return F.when(date_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), date_text.try_cast("date"))
+
+
 def previous_day(date_text: Column) -> Column:
-    """The calendar day before a ``yyyy-MM-dd`` label."""
-    return F.date_sub(F.to_date(date_text), 1).cast("string")
+    """The calendar day before a ``yyyy-MM-dd`` label; null for any other text."""
+    return F.date_sub(calendar_day(date_text), 1).cast("string")
 
 
 def alert_doc_id(mid: Column, ts_ms: Column) -> Column:

@@ -9,23 +9,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shoplens.functions.timefmt import date_label
 from shoplens.schemas import DAU_COLUMNS
 
 DEVICE_DAY = ["log_date", "mid"]
 _PAYLOAD = [c for c in DAU_COLUMNS if c not in ("log_date", "mid", "ts")]
 
 
-def first_launch(logs: DataFrame, order: tuple[str, ...] = ("ts", "msg_offset", "msg_partition")) -> DataFrame:
-    """The whole earliest launch of each device on each day.
+def first_launch(logs: DataFrame, order: tuple[str, ...] = ("ts", "msg_offset", "msg_partition"),
+                 columns: list[str] = _PAYLOAD) -> DataFrame:
+    """The earliest launch of each device on each day, whole or with the ``columns`` asked for.
 
     One aggregate per ``(log_date, mid)``: the minimum of a struct led by the ordering
     columns. The minimum is partial-aggregated before the shuffle, so a device that
     sends a third of all launches still sends one row per map task.
     Exact redelivered copies do not change the result.
     """
-    best = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in _PAYLOAD])).alias("_best")
+    best = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in columns])).alias("_best")
     return (logs.groupBy(*DEVICE_DAY).agg(best)
-            .select(*DEVICE_DAY, *[F.col("_best")[c].alias(c) for c in _PAYLOAD],
+            .select(*DEVICE_DAY, *[F.col("_best")[c].alias(c) for c in columns],
                     F.col("_best.ts").alias("ts")))
 
 
@@ -35,7 +37,7 @@ def unseen(logs: DataFrame, seen: DataFrame) -> DataFrame:
     Each row is matched on its own date. The caller decides how the seen set
     travels: a size-checked broadcast (one day's set) or a shuffle on the key.
     """
-    return logs.join(seen.select(*DEVICE_DAY), DEVICE_DAY, "left_anti")
+    return logs.join(seen.select(*DEVICE_DAY).distinct(), DEVICE_DAY, "left_anti")
 
 
 def dau_total(dau: DataFrame) -> DataFrame:
@@ -137,3 +139,30 @@ def preview(dau: DataFrame, rows: int = 10) -> DataFrame:
 def on_date(df: DataFrame, date_col: str, date: Column | str) -> DataFrame:
     d = F.lit(date) if isinstance(date, str) else date
     return df.where(F.col(date_col) == d)
+
+
+def sessions(records: DataFrame, gap_ms: int) -> DataFrame:
+    """Launches of one device in sessions: each less than ``gap_ms`` after the one before.
+
+    ``records`` must be deduplicated. Midnight does not split a session; it belongs to the date it starts on.
+    """
+    # A session window still takes in a launch that comes exactly its gap later.
+    window = F.session_window(F.timestamp_millis("ts"), f"{gap_ms - 1} milliseconds")
+    return (records.groupBy("mid", window)
+            .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("launches"))
+            .select("mid", "session_start", "session_end", "launches", date_label(F.col("session_start")).alias("log_date")))
+
+
+def retention(dau: DataFrame) -> DataFrame:
+    """Devices active again a number of days after their first date, and their share of all first seen then.
+
+    A device's active days are gathered in one row; there are as many as the history has days, at most.
+    """
+    devices = dau.groupBy("mid").agg(F.min("log_date").alias("first_date"), F.collect_set("log_date").alias("dates"))
+    days = F.date_diff(F.to_date("date"), F.to_date("first_date")).alias("days")
+    active = (devices.select("first_date", F.explode("dates").alias("date")).groupBy("first_date", days)
+              .agg(F.count(F.lit(1)).alias("devices")))
+    # Every device is active on its first date, so the row of day 0 counts them all.
+    cohort = F.max(F.when(F.col("days") == 0, F.col("devices"))).over(Window.partitionBy("first_date"))
+    return (active.withColumn("cohort", cohort)
+            .select("first_date", "days", "devices", "cohort", (F.col("devices") / F.col("cohort")).alias("share")))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.functions.timefmt import epoch_date_hour, order_date_hour
+from shoplens.functions.timefmt import FIRST_MS, LAST_MS, epoch_date_hour, order_date_hour
 from shoplens.schemas import ACTION_FIELDS, LAUNCH_FIELDS, MONEY, ORDER_FIELDS
 
 MSG_KEY = ["msg_partition", "msg_offset"]
@@ -37,7 +37,17 @@ def _parse(msgs: DataFrame, fields: list[str]) -> DataFrame:
 
 
 def _bad_json() -> Column:
-    return F.col("value").isNull() | F.col("_j").isNull() | F.col("_j")[_CORRUPT].isNotNull()
+    return F.col("value").isNull() | F.col("_j").isNull() | F.col("_j")[_CORRUPT].isNotNull() | _text_after_object()
+
+
+def _text_after_object() -> Column:
+    """Whether more than white space follows the object, which the parser doesn't look at.
+
+    With one pair of braces, nothing can follow. Otherwise the value must be one element as an array.
+    """
+    flat = F.col("value").rlike(r"^\s*\{[^{}]*\}\s*$")
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), "value", F.lit("]"))), F.lit(0)) == 1
+    return ~flat & ~(alone & F.col("value").rlike(r"\}\s*$"))
 
 
 def _blank(c: Column) -> Column:
@@ -45,8 +55,9 @@ def _blank(c: Column) -> Column:
 
 
 def _whole_ms(text: Column) -> Column:
-    """Epoch ms from a JSON number or digit string; null when not a whole number."""
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
+    """Epoch ms from a JSON number or digit string; null when not a whole number that has a date."""
+    ms = text.try_cast("bigint")
+    return F.when(text.rlike(r"^-?[0-9]+$") & ms.between(FIRST_MS, LAST_MS), ms)
 
 
 def _event_rows(msgs: DataFrame, fields: list[str], tz: str) -> DataFrame:

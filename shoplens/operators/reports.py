@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.jsontext import hour_map as fold_hours
-from shoplens.functions.timefmt import previous_day
+from shoplens.functions.timefmt import calendar_day, previous_day
 from shoplens.operators.activity import hour_labels
 
 # Metric tiles of the totals page: id, display name, in this order.
@@ -61,12 +63,12 @@ def realtime_hours(metric: str, dau: DataFrame, orders: DataFrame, date: Column
     hours = [f"{h:02d}" for h in range(24)]
     series = metric_series(metric, dau, orders).where(F.col("dt").isin(d, prev) & F.col("hour").isin(hours))
     # At most 24 rows after grouping, so broadcasting them to the grid is safe.
-    by_hour = series.groupBy("hour").agg(_hour_value(F.col("dt") == d).alias("today"),
+    by_hour = series.groupBy("hour").agg(F.lit(True).alias("found"), _hour_value(F.col("dt") == d).alias("today"),
                                         _hour_value(F.col("dt") == prev).alias("yesterday"))
     grid = dau.sparkSession.range(1).select(F.explode(hour_labels()).alias("hour"))
     return (grid.join(F.broadcast(by_hour), "hour", "left")
-            .select("hour", F.coalesce("today", F.lit(0.0)).alias("today"),
-                    F.coalesce("yesterday", F.lit(0.0)).alias("yesterday")))
+            .select("hour", F.when(F.col("found"), F.col("today")).otherwise(0.0).alias("today"),
+                    F.when(F.col("found"), F.col("yesterday")).otherwise(0.0).alias("yesterday")))
 
 
 def hourly_series(dau: DataFrame, orders: DataFrame) -> DataFrame:
@@ -83,22 +85,25 @@ def hourly_comparison_all_days(dau: DataFrame, orders: DataFrame) -> DataFrame:
     """The today/yesterday comparison of both metrics for every date of the history.
 
     The grid of dates comes from the date range of the data, so its size grows with
-    the span of days, never with row counts.
+    the span of days, never with row counts. Rows whose date is no calendar day are left out.
+    An hour without rows reads 0; one whose amounts are all null reads null.
     """
-    series = hourly_series(dau, orders)
-    span = series.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi"))
-    grid = (span.select(F.explode(F.sequence(F.to_date("lo"), F.to_date("hi"))).alias("d"))
+    series = hourly_series(dau, orders).withColumn("day", calendar_day(F.col("dt"))).where("day is not null")
+    span = series.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    grid = (span.select(F.explode(F.sequence("lo", "hi")).alias("d"))
             .select(F.col("d").cast("string").alias("dt"))
             .select("dt", F.explode(F.array(F.lit(DAU_METRIC), F.lit(GMV_METRIC))).alias("metric"))
             .select("metric", "dt", F.explode(hour_labels()).alias("hour")))
-    today = series.select("metric", "dt", "hour", F.col("value").alias("today"))
-    yesterday = series.select("metric", F.date_add(F.to_date("dt"), 1).cast("string").alias("dt"), "hour",
-                              F.col("value").alias("yesterday"))
+    value = F.struct("value")
+    today = series.select("metric", "dt", "hour", value.alias("today"))
+    yesterday = series.select("metric", F.date_add("day", 1).cast("string").alias("dt"), "hour", value.alias("yesterday"))
+
+    def filled(side: str) -> Column:
+        return F.when(F.col(side).isNull(), 0.0).otherwise(F.col(side)["value"]).alias(side)
+
     return (grid.join(today, ["metric", "dt", "hour"], "left")
             .join(yesterday, ["metric", "dt", "hour"], "left")
-            .select("metric", "dt", "hour",
-                    F.coalesce("today", F.lit(0.0)).alias("today"),
-                    F.coalesce("yesterday", F.lit(0.0)).alias("yesterday")))
+            .select("metric", "dt", "hour", filled("today"), filled("yesterday")))
 
 
 def hour_maps(dau_hourly: DataFrame, gmv_hourly: DataFrame) -> DataFrame:
@@ -125,7 +130,7 @@ def day_over_day(dau_total: DataFrame, new_devices: DataFrame, gmv_total: DataFr
                                             F.col("new_mid").cast("double").alias("value")))
             .unionByName(gmv_total.select(F.lit("order_amount").alias("metric"), F.col("create_date").alias("dt"),
                                           F.col("gmv").alias("value"))))
-    prev = vals.select("metric", F.date_add(F.to_date("dt"), 1).cast("string").alias("dt"),
+    prev = vals.select("metric", F.date_add(calendar_day(F.col("dt")), 1).cast("string").alias("dt"),
                        F.col("value").alias("previous"))
     out = vals.join(prev, ["metric", "dt"], "left")
     pct = F.when(F.col("previous").isNull() | (F.col("previous") == 0) | F.col("value").isNull(), None) \
@@ -185,3 +190,17 @@ def totals_all_days(dau_total: DataFrame, new_devices: DataFrame, gmv_total: Dat
     tiles = F.array(*[F.struct(F.lit(i + 1).alias("pos"), F.lit(tid).alias("id"), F.lit(name).alias("name"),
                                c.alias("value")) for i, ((tid, name), c) in enumerate(zip(TILES, cols))])
     return t.select("dt", F.inline(tiles))
+
+
+def date_figures(dau: DataFrame, orders: DataFrame, date: str) -> DataFrame:
+    """``dt, metric, hour, value`` of one date: devices and revenue per hour, and for the whole day (null hour)."""
+    parts = []
+    for metric in (DAU_METRIC, GMV_METRIC):
+        rows = metric_series(metric, dau, orders).where(F.col("dt") == date)
+        per_hour = rows.groupBy("hour").agg(F.sum("value").cast("double").alias("value"))
+        day = rows.agg(F.sum("value").cast("double").alias("value"), F.count(F.lit(1)).alias("n"))
+        if metric == DAU_METRIC:
+            day = day.withColumn("value", F.coalesce("value", F.lit(0.0)))
+        parts += [per_hour.select(F.lit(metric).alias("metric"), "hour", "value"),
+                  day.select(F.lit(metric).alias("metric"), F.lit(None).cast("string").alias("hour"), "value")]
+    return reduce(DataFrame.unionByName, parts).select(F.lit(date).alias("dt"), "metric", "hour", "value")

@@ -22,9 +22,12 @@ def latest_per_key(rows: DataFrame, keys: list[str], version: list[str], columns
     return out.select(*[F.col(k) for k in keys], *[F.col("_best")[c].alias(c) for c in payload]).select(*columns)
 
 
-def order_table(order_rows: DataFrame) -> DataFrame:
-    """One row per order id from its newest valid record (highest ``msg_offset``)."""
-    return latest_per_key(order_rows, ["id"], ["msg_offset", "msg_partition"], ORDER_COLUMNS)
+def order_table(order_rows: DataFrame, columns: list[str] = ORDER_COLUMNS) -> DataFrame:
+    """One row per order id from its newest valid record (highest ``msg_offset``).
+
+    ``columns`` are the ones asked for, ``id`` among them; others are not shuffled.
+    """
+    return latest_per_key(order_rows, ["id"], ["msg_offset", "msg_partition"], columns)
 
 
 def _money_sum(col: str = "total_amount"):

@@ -1,11 +1,4 @@
-"""Account rings: accounts connected through devices on which they claimed coupons.
-
-Connected components of the account-device graph by iterated minimum-label
-propagation. Every round is a distributed join and two grouped minimums (combined
-map-side, so a device shared by thousands of accounts stays cheap), and its labels
-are written to the shared state folder so the plan of each round starts from stored
-data rather than a growing lineage.
-"""
+"""Account rings: accounts connected through devices on which they claimed coupons."""
 
 from __future__ import annotations
 
@@ -13,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.alerts import COUPON
+from shoplens.operators.components import connected_components
 
 
 def claim_edges(actions: DataFrame) -> DataFrame:
@@ -21,36 +15,18 @@ def claim_edges(actions: DataFrame) -> DataFrame:
             .select("uid", "mid").distinct())
 
 
-def components(edges: DataFrame, work_dir: str, max_rounds: int = 100) -> DataFrame:
+def components(edges: DataFrame, work_dir: str) -> DataFrame:
     """``uid, label``: the smallest account id (as text) of each account's component.
 
-    Labels only ever decrease, and a round that changes none ends the loop; the
-    number of rounds grows with the logarithm of the graph's diameter, not its size.
+    The edges are kept in ``work_dir/edges``, steps of the search beside them.
     """
-    spark = edges.sparkSession
     edges_path = f"{work_dir}/edges"
     edges.write.mode("overwrite").parquet(edges_path)
-    edges = spark.read.parquet(edges_path)
-    labels = edges.groupBy("uid").agg(F.min("uid").alias("label"))
-    for i in range(max_rounds):
-        device_label = (edges.join(labels, "uid").groupBy("mid").agg(F.min("label").alias("dlabel")))
-        fresh = (edges.join(device_label, "mid").groupBy("uid").agg(F.min("dlabel").alias("label")))
-        # Pointer jumping: also take the label of one's label, which is in the same
-        # component and never larger; chains then shorten by half every round.
-        hop = fresh.select(F.col("uid").alias("_via"), F.col("label").alias("_hop"))
-        fresh = (fresh.join(hop, fresh["label"] == hop["_via"], "left")
-                 .select("uid", F.least("label", F.coalesce("_hop", "label")).alias("label")))
-        path = f"{work_dir}/labels_{i}"
-        (fresh.join(labels.withColumnRenamed("label", "old"), "uid")
-         .select("uid", F.least("label", "old").alias("label"), (F.col("label") < F.col("old")).alias("changed"))
-         .write.mode("overwrite").parquet(path))
-        stored = spark.read.parquet(path)
-        labels = stored.select("uid", "label")
-        if stored.where("changed").limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"account rings did not settle in {max_rounds} rounds")
-    return labels
+    # Marked accounts sort before marked devices, so the smallest node is an account.
+    marked = edges.sparkSession.read.parquet(edges_path).select(
+        F.concat(F.lit("a"), "uid").alias("a"), F.concat(F.lit("d"), "mid").alias("b"))
+    found = connected_components(marked, f"{work_dir}/graph").where(F.col("node").startswith("a"))
+    return found.select(F.substr("node", F.lit(2)).alias("uid"), F.substr("component", F.lit(2)).alias("label"))
 
 
 def rings(edges: DataFrame, labels: DataFrame, min_size: int = 2) -> DataFrame:

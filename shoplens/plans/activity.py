@@ -22,22 +22,22 @@ def first_launch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dau_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct devices per day."""
-    return activity.dau_total(common.dau(spark, data_dir))
+    return activity.dau_total(common.dau_hours(spark, data_dir))
 
 
 def dau_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices per day by the hour of their first launch."""
-    return activity.dau_hourly(common.dau(spark, data_dir))
+    return activity.dau_hourly(common.dau_hours(spark, data_dir))
 
 
 def dau_hourly_in_zone(spark: SparkSession, data_dir: str, tz: str = "Asia/Shanghai") -> DataFrame:
     """Devices per local day and hour of their first local launch, days taken in ``tz``."""
-    return activity.dau_hourly(common.dau(spark, data_dir, tz))
+    return activity.dau_hourly(common.dau_hours(spark, data_dir, tz))
 
 
 def new_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices first seen on each date (from device-day rows: one per device and day)."""
-    return activity.new_devices(common.dau(spark, data_dir))
+    return activity.new_devices(common.dau_hours(spark, data_dir))
 
 
 def _cutoff(spark: SparkSession, data_dir: str, cutoff: int | None):
@@ -76,12 +76,12 @@ def unseen_devices_one_day(spark: SparkSession, data_dir: str, date: str | None
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Launches and first-seen accounts per day."""
-    return activity.daily_activity(common.launches(spark, data_dir))
+    return activity.daily_activity(common.launch_days(spark, data_dir))
 
 
 def dau_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running device total through each day, hour by hour."""
-    return activity.dau_cumulative(activity.dau_hourly(common.dau(spark, data_dir)))
+    return activity.dau_cumulative(activity.dau_hourly(common.dau_hours(spark, data_dir)))
 
 
 def hourly_active(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +112,14 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
     """A few first-launch rows, as a person watching the DAU job sees them."""
     return activity.preview(common.dau(spark, data_dir), rows).select(*DAU_COLUMNS)
+
+
+def device_sessions(spark: SparkSession, data_dir: str, gap_ms: int = 1_800_000) -> DataFrame:
+    """Visits: launches of each device grouped into sessions that a gap separates."""
+    records = common.launches(spark, data_dir, dedup=False).select(*ingest.MSG_KEY, "mid", "ts").distinct()
+    return activity.sessions(records, gap_ms)
+
+
+def device_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the devices first seen on each date, how many came back a number of days later."""
+    return activity.retention(common.dau_hours(spark, data_dir))

@@ -27,12 +27,13 @@ def cdc_feed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_messages(spark: SparkSession, data_dir: str, database: str = "shop", table: str = "order_info",
                  event: str = "INSERT") -> DataFrame:
     """One JSON message per inserted order row: the batch form of the change router."""
-    return cdc.after_messages(cdc.select_changes(_entries(spark, data_dir), database, table, event))
+    chosen = cdc.select_changes(tables.binlog(spark, data_dir), database, table, event)
+    return cdc.after_messages(cdc.distinct_entries(chosen))
 
 
 def cdc_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of the order table replayed from the change log, stored and read back."""
-    state = cdc.current_orders(cdc.order_changes(_entries(spark, data_dir)))
+    state = cdc.current_orders(cdc.order_changes(tables.binlog(spark, data_dir)))
     path = run_folder(spark, "current_orders")
     state.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*cdc.CURRENT_ORDER_COLUMNS)
@@ -40,7 +41,13 @@ def cdc_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live orders and their amount per creation date and current status, from the change log."""
-    return cdc.status_by_day(cdc.current_orders(cdc.order_changes(_entries(spark, data_dir))))
+    return cdc.status_by_day(cdc.current_orders(cdc.order_changes(tables.binlog(spark, data_dir))))
+
+
+def order_status_funnel(spark: SparkSession, data_dir: str,
+                        statuses: tuple[str, ...] = ("1001", "1002", "1003", "1004", "1005")) -> DataFrame:
+    """Per creation date and status, the live orders that stand there and those that got at least that far."""
+    return cdc.status_funnel(cdc.current_orders(cdc.order_changes(tables.binlog(spark, data_dir))), statuses)
 
 
 def cdc_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +62,7 @@ def cdc_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = rows.where(rows.reason.isNull()).select(*ORDER_COLUMNS, "seq", "row_index")
     path = run_folder(spark, "cdc_orders")
     storage.upsert(spark, valid, path, ["id"], ["seq", "row_index"], "create_date")
-    return storage.read_table(spark, path, valid.schema).select(*ORDER_COLUMNS)
+    return storage.read_table(spark, path, valid.schema).fillna("", ["create_date"]).select(*ORDER_COLUMNS)
 
 
 def cdc_order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

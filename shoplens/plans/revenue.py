@@ -16,14 +16,14 @@ def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gmv_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order amount per creation date."""
-    return revenue.gmv_total(common.orders(spark, data_dir))
+    return revenue.gmv_total(common.order_amounts(spark, data_dir))
 
 
 def gmv_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order amount per creation date and hour."""
-    return revenue.gmv_hourly(common.orders(spark, data_dir))
+    return revenue.gmv_hourly(common.order_amounts(spark, data_dir))
 
 
 def province_gmv_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue per creation date and province."""
-    return revenue.province_gmv_daily(common.orders(spark, data_dir), tables.load(spark, data_dir, "provinces"))
+    return revenue.province_gmv_daily(common.order_amounts(spark, data_dir), tables.load(spark, data_dir, "provinces"))

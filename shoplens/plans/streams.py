@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shoplens.operators import reports
 from shoplens.schemas import ALERT_COLUMNS, DAU_COLUMNS, ORDER_COLUMNS
 from shoplens.session import run_folder
 from shoplens.sources import storage, tables
@@ -69,7 +70,7 @@ def run_orders(spark: SparkSession, data_dir: str, hourly: bool = False) -> jobs
 def order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table after streaming the whole order topic."""
     paths = run_orders(spark, data_dir)
-    return _stored(spark, paths.table, _ORDER_SCHEMA).select(*ORDER_COLUMNS)
+    return _stored(spark, paths.table, _ORDER_SCHEMA).fillna("", ["create_date"]).select(*ORDER_COLUMNS)
 
 
 def gmv_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +115,19 @@ def _stored(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     if not storage.exists(spark, path):
         return spark.createDataFrame([], schema)
     return storage.read_table(spark, path, schema)
+
+
+def stored_figures(spark: SparkSession, devices: str, orders: str, date: str | None = None) -> DataFrame:
+    """Devices and revenue of one date, per hour and in total, from the tables that the jobs keep.
+
+    Only the partitions of that date are read. Without a date, the latest of the device table is taken.
+    """
+    if date is None:
+        date = _stored(spark, devices, _DAU_SCHEMA).agg({"log_date": "max"}).first()[0] or ""
+    return reports.date_figures(storage.scan_date(spark, devices, _DAU_SCHEMA, "log_date", date),
+                                storage.scan_date(spark, orders, _ORDER_SCHEMA, "create_date", date), date)
+
+
+def dashboard_from_tables(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
+    """Bring the device and order tables up to date from the topics, then answer for one date from them."""
+    return stored_figures(spark, run_dau(spark, data_dir).table, run_orders(spark, data_dir).table, date)

@@ -36,7 +36,8 @@ def state_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream state and written tables.
 
     Uses ``spark.checkpoint.dir`` when the cluster sets it, else the checkpoint
-    folder of the context, else a folder under the SQL warehouse.
+    folder of the context, else a folder under the SQL warehouse. On a cluster, that
+    folder must not lie on the driver's own disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -44,6 +45,8 @@ def state_root(spark: SparkSession) -> str:
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         root = warehouse.rstrip("/") + "/shoplens_state"
+        if root.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 

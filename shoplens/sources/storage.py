@@ -9,6 +9,8 @@ one writer per table, as a streaming query guarantees.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,15 +83,19 @@ def append_new(spark: SparkSession, batch: DataFrame, path: str, keys: list[str]
 
 
 def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], version: list[str],
-           partition_col: str, stable_partition: bool = False, batch_rows: int | None = None) -> list:
+           partition_col: str, stable_partition: bool = False, batch_rows: int | None = None,
+           before_write: Callable[[list], None] | None = None) -> list:
     """Merge ``batch`` into the table at ``path``: per key the greatest ``version`` wins.
 
     Touched partitions are those of the batch and, unless ``stable_partition`` says a
     key never changes partition, those currently holding its keys (found by a
-    key-only scan), so a key that moves partition leaves no stale copy behind unless
-    its old partition empties completely. ``batch_rows``, an upper bound on the
+    key-only scan), so a key that moves partition leaves no stale copy behind. A partition
+    that loses its last row is emptied. ``batch_rows``, an upper bound on the
     batch's rows when the caller has counted them, spares the size check of the
-    key lookup. Returns the touched values.
+    key lookup. ``before_write`` gets the touched values before anything is written.
+    Returns the touched values.
+
+    Parquet stores an empty partition value as null; both count as the empty text here.
     """
     columns = batch.columns
     # The batch is read several times below (partitions, merge); compute it once.
@@ -97,18 +103,28 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], ve
     try:
         if not exists(spark, path):
             touched = _partition_values(batch, partition_col)
+            if before_write:
+                before_write(touched)
             _write(batch, path, partition_col, "overwrite")
             return touched
         stored = read_table(spark, path, batch.schema)
+        if dict(batch.dtypes)[partition_col] == "string":
+            stored = stored.fillna("", [partition_col])
         if stable_partition:
             touched = _partition_values(batch, partition_col)
         else:
             holding = stored_matches(stored.select(*keys, partition_col), batch.select(*keys), keys, batch_rows)
             holding = holding.select(partition_col)
             touched = _partition_values(batch.select(partition_col).unionByName(holding), partition_col)
+        if before_write:
+            before_write(touched)
         old = stored.where(F.col(partition_col).isin(touched))
         merged = latest_per_key(old.unionByName(batch), keys, version, columns)
+        # Only a partition that the batch itself has no rows for can lose its last row.
+        left = set(touched) - set(_partition_values(batch, partition_col))
+        emptied = left - set(_partition_values(merged.where(F.col(partition_col).isin(left)), partition_col)) if left else set()
         _write(merged, path, partition_col, "overwrite")
+        empty_partitions(batch, path, partition_col, emptied)
         return touched
     finally:
         batch.unpersist()
@@ -163,6 +179,15 @@ def read_markers(spark: SparkSession, folder: str) -> dict[str, str]:
     return out
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Replace exactly the partitions present in ``df``."""
+def overwrite_partitions(df: DataFrame, path: str, partition_col: str, values: list | None = None) -> None:
+    """Replace the partitions present in ``df``, and empty those of ``values`` that are not."""
     _write(df, path, partition_col, "overwrite")
+    if values:
+        empty_partitions(df, path, partition_col, set(values) - {v or "" for v in _partition_values(df, partition_col)})
+
+
+def empty_partitions(like: DataFrame, path: str, partition_col: str, values: set) -> None:
+    """Overwrite partitions of a table with no rows."""
+    name = like.sparkSession._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    for value in values:
+        like.drop(partition_col).where("false").write.mode("overwrite").parquet(f"{path}/{name(partition_col, value)}")

@@ -55,7 +55,8 @@ def _batch_stats(rows: DataFrame, date_col: str, ts_col: str | None = None):
     aggs = [F.count(F.when(~valid, 1)).alias("rejected"), F.count(F.when(valid, 1)).alias("valid"),
             F.collect_set(F.when(valid, F.col(date_col))).alias("dates")]
     if ts_col:
-        aggs.append(F.max(F.when(valid, F.col(ts_col))).alias("max_ts"))
+        # A device whose clock runs ahead must not move the job's time past the present.
+        aggs.append(F.max(F.when(valid, F.least(F.col(ts_col), F.unix_millis("arrived_at")))).alias("max_ts"))
     return rows.agg(*aggs).first()
 
 
@@ -127,13 +128,17 @@ ORDER_STORED = ORDER_COLUMNS + ["msg_offset", "msg_partition"]
 
 def refresh_gmv_hours(spark: SparkSession, table: str, hourly: str, dates: list, schema) -> None:
     """Recompute hourly revenue of whole dates from the order table and replace them."""
-    stored = storage.read_table(spark, table, schema).where(F.col("create_date").isin(dates))
+    stored = storage.read_table(spark, table, schema).fillna("", ["create_date"]).where(F.col("create_date").isin(dates))
     storage.overwrite_partitions(revenue.gmv_hourly(stored).select("create_hour", "sum_amount", "create_date"),
-                                 hourly, "create_date")
+                                 hourly, "create_date", dates)
 
 
 def order_batch(batch: DataFrame, paths: OrderPaths) -> None:
-    """One micro-batch of the order job: upsert orders by id, newest offset wins."""
+    """One micro-batch of the order job: upsert orders by id, newest offset wins.
+
+    The dates whose hourly revenue is about to change are noted before the orders are written, and
+    cleared when it is up to date. If the job stops in between, the next batch refreshes them too.
+    """
     spark = batch.sparkSession
     rows = ingest.classify(batch, "order").persist()
     try:
@@ -143,10 +148,19 @@ def order_batch(batch: DataFrame, paths: OrderPaths) -> None:
         if not stats["dates"]:
             return
         valid = ingest.valid_rows(rows, "order").select(*ORDER_STORED)
-        touched = storage.upsert(spark, valid, paths.table, ["id"], ["msg_offset", "msg_partition"], "create_date",
-                                 batch_rows=stats["valid"])
-        if paths.hourly and touched:
-            refresh_gmv_hours(spark, paths.table, paths.hourly, touched, valid.schema)
+        folder = f"{paths.hourly}_pending"
+        pending = set(json.loads(storage.read_markers(spark, folder).get("dates", "[]"))) if paths.hourly else set()
+
+        def note(dates: list) -> None:
+            pending.update(dates)
+            if paths.hourly:
+                storage.write_marker(spark, f"{folder}/dates", json.dumps(sorted(pending)))
+
+        storage.upsert(spark, valid, paths.table, ["id"], ["msg_offset", "msg_partition"], "create_date",
+                       batch_rows=stats["valid"], before_write=note)
+        if paths.hourly:
+            refresh_gmv_hours(spark, paths.table, paths.hourly, sorted(pending), valid.schema)
+            storage.write_marker(spark, f"{folder}/dates", "[]")
     finally:
         rows.unpersist()
 
@@ -206,7 +220,7 @@ def alert_batch(batch: DataFrame, batch_id: int, paths: AlertPaths, delay_ms: in
     """One micro-batch of the alert job.
 
     New actions are stored by date. The event-time watermark is the greatest ``ts``
-    seen minus ``delay_ms``; windows whose end has passed it since the previous batch
+    seen (or arrival time, if that is earlier) minus ``delay_ms``; windows whose end has passed it since the previous batch
     are closed now, evaluated from the stored actions, and upserted one alert per
     device-minute (the later window of a minute wins). Actions later than the delay
     miss windows that are already closed. Progress is one small file per batch, so a
