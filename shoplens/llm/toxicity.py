@@ -54,19 +54,19 @@ class Severity:
 
     def _fit(self, examples: list[np.ndarray], grades: np.ndarray) -> None:
         levels = np.arange(1, grades.max() + 1)
-        text, feature = np.repeat(np.arange(len(examples)), [len(e) for e in examples]), np.concatenate(examples)
+        texts = np.zeros((len(levels) + 1, 1 << FEATURE_BITS), np.int32)  # of each grade, with each feature
+        for example, grade in zip(examples, grades):
+            texts[grade, example] += 1
         chosen = np.zeros(1 << FEATURE_BITS, bool)
         for level in levels:
-            high = grades >= level
-            n, m = max(high.sum(), 1), max((~high).sum(), 1)
-            a = np.bincount(feature[high[text]], minlength=len(chosen))
-            b = np.bincount(feature[~high[text]], minlength=len(chosen))
+            n, m = max(np.sum(grades >= level), 1), max(np.sum(grades < level), 1)
+            a, b = texts[level:].sum(axis=0), texts[:level].sum(axis=0)
             p = (a + b + 1) / (n + m + 2)
             chosen |= np.abs(a / n - b / m) > MIN_DIFFERENCE * np.sqrt(p * (1 - p) * (1 / n + 1 / m))
         used = np.flatnonzero(chosen)
         x = np.zeros((len(examples), len(used)), np.float32)
-        kept = chosen[feature]
-        x[text[kept], np.searchsorted(used, feature[kept])] = 1
+        for row, example in zip(x, examples):
+            row[np.searchsorted(used, example[chosen[example]])] = 1
         # The chance of the grades from each level on, at a score of zero.
         share = np.array([(np.sum(grades >= level) + 0.5) / (len(grades) + 1) for level in levels])
         params = np.append(np.zeros(len(used)), np.log((1 - share) / share))
@@ -114,9 +114,11 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Severity:
         return texts.map(features)
 
     rows = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen.select("doc_id", "grade")), "doc_id")
-            .select("doc_id", "grade", hashed(F.col("text").cast("binary")).alias("features")).toPandas())
-    rows = rows.sort_values(["doc_id", "grade"], kind="stable")
-    return Severity([np.asarray(f, np.int32) for f in rows["features"]], rows["grade"].to_numpy(int))
+            .select("doc_id", "grade", hashed(F.col("text").cast("binary")).alias("features"))
+            .toArrow().sort_by([("doc_id", "ascending"), ("grade", "ascending")]))
+    found = rows["features"].combine_chunks()
+    values, ends = found.values.to_numpy(), found.offsets.to_numpy()
+    return Severity([values[i:j] for i, j in zip(ends, ends[1:])], rows["grade"].to_numpy())
 
 
 def graded(text: Column, model: Severity, spark: SparkSession) -> Column:
