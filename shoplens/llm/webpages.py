@@ -201,11 +201,14 @@ def main_text(pages: DataFrame, **options) -> DataFrame:
 
     host = F.lower(F.nullif(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]+)", 1), F.lit("")))
     pages = stored(pages.select("page_id", "url", host.alias("host"), read("html").alias("passages")), "pages")
-    layout = layout_nodes(pages.where(~F.exists("passages", lambda p: p["main"])), **options)
-    kept = F.filter("passages", lambda p: p["main"] | ~F.array_contains(F.coalesce("layout", F.array().cast("array<bigint>")), p["node"]))
-    kept = F.when(F.size(kept) > 0, kept).otherwise(F.col("passages"))
-    return (pages.join(layout, F.col("host") == F.col("site"), "left")
-            .select("page_id", "url", F.array_join(F.transform(kept, lambda p: p["text"]), "\n\n").alias("text")))
+    # Only pages without an article need to meet the layout of their site.
+    marked = F.exists("passages", lambda p: p["main"])
+    plain = pages.where(~marked)
+    kept = F.filter("passages", lambda p: ~F.array_contains(F.coalesce("layout", F.array().cast("array<bigint>")), p["node"]))
+    plain = (plain.join(layout_nodes(plain, **options), F.col("host") == F.col("site"), "left")
+             .withColumn("passages", F.when(F.size(kept) > 0, kept).otherwise(F.col("passages"))))
+    return (pages.where(marked).unionByName(plain.select(*pages.columns))
+            .select("page_id", "url", F.array_join(F.transform("passages", lambda p: p["text"]), "\n\n").alias("text")))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
