@@ -214,7 +214,8 @@ dates AS (
   FROM (SELECT unnest(generate_series(CAST(min(dt) AS DATE), CAST(max(dt) AS DATE), INTERVAL 1 DAY)) AS x FROM series)
 ),
 grid AS (SELECT m.metric, d.dt, h.hour FROM (VALUES ('dau'), ('order_amount')) m(metric), dates d, {_HOURS_GRID} h)
-SELECT g.metric, g.dt, g.hour, coalesce(t.value, 0.0) AS today, coalesce(y.value, 0.0) AS yesterday
+SELECT g.metric, g.dt, g.hour, CASE WHEN t.hour IS NULL THEN 0.0 ELSE t.value END AS today,
+       CASE WHEN y.hour IS NULL THEN 0.0 ELSE y.value END AS yesterday
 FROM grid g
 LEFT JOIN series t ON t.metric = g.metric AND t.dt = g.dt AND t.hour = g.hour
 LEFT JOIN series y ON y.metric = g.metric AND y.hour = g.hour
