@@ -220,8 +220,17 @@ def test_benchmark_hits_equal_a_plain_search(spark, sent_at_once):
     assert decontamination.without_benchmark(docs, empty(benchmark)).count() == docs.count()
 
 
-def test_item_checksum_is_of_the_sorted_ids():
-    assert hashlib.sha256(b"10,9").hexdigest() == hashlib.sha256(",".join(sorted(["9", "10"])).encode()).hexdigest()
+def test_item_checksums_of_stored_documents(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{data}/documents.parquet").collect()}
+    items = [(r.item_id, r.text) for r in spark.read.parquet(f"{data}/benchmark.parquet").collect()]
+    found = decontamination.document_contamination(spark, data).collect()
+    hit = [r for r in found if r.n_hit]
+    assert len(found) == len(texts) and hit
+    for r in hit:
+        n, n_hit, ids = plain_hits(texts[r.doc_id], items, decontamination.WINDOW)
+        assert (r.n_words, r.n_hit, r.n_items) == (n, n_hit, len(ids))
+        assert r.items_sha256 == hashlib.sha256(",".join(ids).encode()).hexdigest()
 
 
 # --- language ---------------------------------------------------------------------------------
