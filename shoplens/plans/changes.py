@@ -57,16 +57,23 @@ def cdc_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order inserts loaded from the change log into a date-partitioned order table by id."""
+    """Order inserts loaded from the change log into a date-partitioned order table by id.
+
+    Messages that cannot become orders are written to a table of rejects beside it.
+    """
     rows = cdc_order_rows(spark, data_dir)
     valid = rows.where(rows.reason.isNull()).select(*ORDER_COLUMNS, "seq", "row_index")
     path = run_folder(spark, "cdc_orders")
-    storage.upsert(spark, valid, path, ["id"], ["seq", "row_index"], "create_date")
-    return storage.read_table(spark, path, valid.schema).fillna("", ["create_date"]).select(*ORDER_COLUMNS)
+    storage.upsert(spark, valid, f"{path}/orders", ["id"], ["seq", "row_index"], "create_date")
+    _rejects(rows).write.parquet(f"{path}/rejects")
+    return storage.read_table(spark, f"{path}/orders", valid.schema).fillna("", ["create_date"]).select(*ORDER_COLUMNS)
 
 
 def cdc_order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change messages that cannot become orders, with the reason."""
-    rows = cdc_order_rows(spark, data_dir)
+    return _rejects(cdc_order_rows(spark, data_dir))
+
+
+def _rejects(rows: DataFrame) -> DataFrame:
     return rows.where(rows.reason.isNotNull()).select("seq", "row_index", "value", "reason")
 

@@ -71,4 +71,4 @@ def topic_writer(messages: DataFrame, target: str, checkpoint: str, fmt: str = "
         return (out.writeStream.option("checkpointLocation", checkpoint).format("kafka")
                 .option("topic", target).option("kafka.acks", "all")
                 .option("kafka.enable.idempotence", "true").options(**(options or {})))
-    return writer.format(fmt).option("path", target)
+    return writer.format(fmt).option("path", target).options(**(options or {}))

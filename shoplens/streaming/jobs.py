@@ -269,16 +269,18 @@ def start_alerts(source: DataFrame, paths: AlertPaths, delay_ms: int = 60_000,
 # --- change capture ---------------------------------------------------------------------------------
 
 def start_cdc(entries: DataFrame, out: str, checkpoint: str, database: str = "shop", table: str = "order_info",
-              event: str = "INSERT", fmt: str = "parquet", available_now: bool = False) -> StreamingQuery:
+              event: str = "INSERT", fmt: str = "parquet", available_now: bool = False,
+              options: dict[str, str] | None = None) -> StreamingQuery:
     """Route inserted order rows of the change log to the order topic.
 
-    Replayed entries are dropped by ``seq`` in the query's state; the sink commits
-    each batch once, so a restart neither loses nor repeats a message.
+    Replayed entries are dropped by ``seq`` in the query's state, which holds only entries of
+    that table; the sink commits each batch once, so a restart neither loses nor repeats a message.
+    ``options`` go to the sink, such as ``kafka.bootstrap.servers`` with ``fmt="kafka"``.
     """
     from shoplens.sources.topics import topic_writer
 
-    msgs = cdc.after_messages(cdc.select_changes(entries.dropDuplicates(["seq"]), database, table, event))
-    return _trigger(topic_writer(msgs, out, checkpoint, fmt), available_now).start()
+    msgs = cdc.after_messages(cdc.distinct_entries(cdc.select_changes(entries, database, table, event)))
+    return _trigger(topic_writer(msgs, out, checkpoint, fmt, options), available_now).start()
 
 
 # --- first-seen devices -------------------------------------------------------------------------------

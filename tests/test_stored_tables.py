@@ -3,7 +3,8 @@
 import pytest
 
 from shoplens.operators import activity, cdc, rings
-from shoplens.plans import streams
+from shoplens.plans import changes, streams
+from shoplens.schemas import BINLOG_SCHEMA
 from shoplens.streaming import jobs
 from tests.helpers import T0, msg, rows, topic_df
 
@@ -84,3 +85,15 @@ def test_funnel_counts_later_statuses_as_reached(spark):
     assert rows(found, "create_date", "order_status", "orders", "reached", "all_orders") == [
         ("2024-01-01", "1", 1, 2, 3), ("2024-01-01", "2", 0, 1, 3), ("2024-01-01", "3", 1, 1, 3),
         (None, "1", 0, 0, 1), (None, "2", 0, 0, 1), (None, "3", 0, 0, 1)]
+
+
+def test_order_load_sets_unusable_messages_apart(spark, scratch, monkeypatch):
+    """Made-up change entries: an order, and one without a creation time."""
+    def entry(seq, **fields):
+        return (seq, "shop", "order_info", "ROWDATA", "INSERT", None, [(None, [(k, v) for k, v in fields.items()])])
+
+    monkeypatch.setattr(changes, "run_folder", lambda *a: f"{scratch}/load")
+    entries = [entry(1, id="1", create_time="2024-01-01 10:00:00"), entry(2, id="2"), entry(2, id="2")]
+    spark.createDataFrame(entries, BINLOG_SCHEMA).write.parquet(f"{scratch}/binlog_entries.parquet")
+    assert rows(changes.cdc_order_load(spark, scratch), "id", "create_date") == [("1", "2024-01-01")]
+    assert rows(spark.read.parquet(f"{scratch}/load/rejects"), "seq", "reason") == [(2, "bad_time")]
