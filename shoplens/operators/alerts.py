@@ -44,7 +44,7 @@ def _check(length_ms: int, slide_ms: int, bucket_ms: int) -> None:
 
 
 def segments(actions: DataFrame, length_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
-             bucket_ms: int = BUCKET_MS) -> DataFrame:
+             bucket_ms: int = BUCKET_MS, min_accounts: int = 0) -> DataFrame:
     """Per device, maximal runs of consecutive windows that hold the same actions.
 
     Returns ``mid, bucket, seg_start, seg_end, uids, item_ids, events, n_actions,
@@ -52,6 +52,8 @@ def segments(actions: DataFrame, length_ms: int = WINDOW_MS, slide_ms: int = SLI
     ``slide_ms``) all hold the same actions. ``events`` is the list of action ids in
     ``(ts, msg_offset)`` order; ``uids`` and ``item_ids`` are sorted and distinct.
     Redelivered copies of a record (same ``msg_partition, msg_offset``) count once.
+    With ``min_accounts``, device buckets with fewer coupon accounts in all are left out
+    early: none of their windows can hold that many.
     """
     _check(length_ms, slide_ms, bucket_ms)
     L, S, B = length_ms, slide_ms, bucket_ms
@@ -59,24 +61,29 @@ def segments(actions: DataFrame, length_ms: int = WINDOW_MS, slide_ms: int = SLI
     a = a.withColumn("pos", F.col("ts") - F.pmod(F.col("ts"), F.lit(S)) + F.lit(S))
 
     # Each action, in every bucket whose windows it belongs to (one or two buckets).
+    # One shuffle on (device, bucket) serves everything below.
     first_b = F.floor(F.col("pos") / B)
     last_b = F.floor((F.col("pos") + (L - S)) / B)
-    ev = a.withColumn("bucket", F.explode(F.sequence(first_b, last_b))).withColumn("kind", F.lit(0))
-
-    def tick(df: DataFrame, at: Column) -> DataFrame:
-        return df.select("mid", at.alias("pos")).withColumn("bucket", F.floor(F.col("pos") / B))
+    ev = a.withColumn("bucket", F.explode(F.sequence(first_b, last_b))).repartition("mid", "bucket")
+    if min_accounts:
+        accounts = F.collect_set(F.when(F.col("evid") == COUPON, F.col("uid")))
+        ev = (ev.withColumn("_accounts", F.size(accounts.over(Window.partitionBy("mid", "bucket"))))
+              .where(F.col("_accounts") >= min_accounts).drop("_accounts"))
 
     # Change points besides the actions' own positions: where an action leaves, and
     # the start of each bucket (the halo copies only feed the frame).
-    ticks = (tick(a, F.col("pos") + L)
-             .unionByName(ev.select("mid", (F.col("bucket") * B).alias("pos"), "bucket"))
-             .withColumn("kind", F.lit(1)))
-    # One shuffle on (device, bucket) serves everything below. Redelivered copies are
-    # identical rows, so they meet in the same partition and collapse there, as do
-    # repeated change points; the dedup keys lead with the frame's ordering so its
-    # sort also serves the window.
-    rows = (ev.unionByName(ticks, allowMissingColumns=True)
-            .repartition("mid", "bucket")
+    details = [c for c in _ACTION_COLS if c != "mid"]
+
+    def step(at: Column, kind: int) -> Column:
+        values = [F.col(c) if kind == 0 else F.lit(None).cast(ev.schema[c].dataType) for c in details]
+        return F.struct(at.cast("bigint").alias("pos"), F.lit(kind).alias("kind"),
+                        *[v.alias(c) for v, c in zip(values, details)])
+
+    steps = F.array(step(F.col("pos"), 0), step(F.col("pos") + L, 1), step(F.col("bucket") * B, 1))
+    # Redelivered copies are identical rows, so they meet in the same partition and
+    # collapse there, as do repeated change points.
+    rows = (ev.select("mid", "bucket", F.inline(steps))
+            .where(F.col("pos") < (F.col("bucket") + 1) * B)
             .dropDuplicates(["mid", "bucket", "pos", "kind", "msg_partition", "msg_offset"]))
 
     frame = Window.partitionBy("mid", "bucket").orderBy("pos").rangeBetween(-(L - 1), 0)
@@ -136,7 +143,7 @@ def device_evidence(actions: DataFrame, length_ms: int = WINDOW_MS, slide_ms: in
 def alerting_windows(actions: DataFrame, length_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
                      bucket_ms: int = BUCKET_MS, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
     """Every device window that meets the abuse rule."""
-    segs = segments(actions, length_ms, slide_ms, bucket_ms).where(is_alerting(min_accounts))
+    segs = segments(actions, length_ms, slide_ms, bucket_ms, min_accounts).where(is_alerting(min_accounts))
     return _windows(segs, slide_ms).select("mid", "win_end", "uids", "item_ids", "events")
 
 
@@ -168,10 +175,27 @@ def coupon_alerts(actions: DataFrame, length_ms: int = WINDOW_MS, slide_ms: int
                   bucket_ms: int = BUCKET_MS, min_accounts: int = MIN_ACCOUNTS,
                   ends_after: int | None = None, ends_upto: int | None = None) -> DataFrame:
     """Alerts, one per device-minute, over windows ending in ``(ends_after, ends_upto]``."""
-    segs = segments(actions, length_ms, slide_ms, bucket_ms).where(is_alerting(min_accounts))
+    segs = segments(actions, length_ms, slide_ms, bucket_ms, min_accounts).where(is_alerting(min_accounts))
     return minute_alerts(_clip(segs, slide_ms, ends_after, ends_upto), slide_ms)
 
 
+def touched_minutes(actions: DataFrame, length_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
+    """The device-minutes (``mid, minute``) whose windows hold any of the actions."""
+    first_end = F.col("ts") - F.pmod(F.col("ts"), F.lit(slide_ms)) + slide_ms
+    last_end = first_end + (length_ms - slide_ms)
+    minutes = F.sequence(F.floor(first_end / MINUTE_MS), F.floor(last_end / MINUTE_MS))
+    return actions.select("mid", F.explode(minutes).alias("minute")).distinct()
+
+
+def near_actions(stored: DataFrame, actions: DataFrame, length_ms: int = WINDOW_MS) -> DataFrame:
+    """Stored actions that share a device with one of ``actions`` and lie close enough to judge its minutes."""
+    reach, block_ms = length_ms + MINUTE_MS, 2 * length_ms
+    blocks = F.sequence(F.floor((F.col("ts") - reach) / block_ms), F.floor((F.col("ts") + reach) / block_ms))
+    wanted = actions.select("mid", F.explode(blocks).alias("block")).distinct()
+    return (stored.withColumn("block", F.floor(F.col("ts") / block_ms))
+            .join(wanted, ["mid", "block"], "left_semi").drop("block"))
+
+
 def daily_summary(alerts: DataFrame) -> DataFrame:
     """Alerts, devices and distinct accounts per alert date."""
     base = alerts.groupBy("alert_date").agg(F.count(F.lit(1)).alias("alerts"),

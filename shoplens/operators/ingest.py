@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.timefmt import FIRST_MS, LAST_MS, epoch_date_hour, order_date_hour
-from shoplens.schemas import ACTION_FIELDS, LAUNCH_FIELDS, MONEY, ORDER_FIELDS
+from shoplens.schemas import ACTION_FIELDS, BINLOG_SCHEMA, LAUNCH_FIELDS, MONEY, ORDER_FIELDS
 
 MSG_KEY = ["msg_partition", "msg_offset"]
 _CORRUPT = "_corrupt_record"
@@ -98,6 +98,18 @@ def parse_orders(msgs: DataFrame, keys: list[str]) -> DataFrame:
     return _order_rows(msgs, keys)
 
 
+def change_entries(msgs: DataFrame) -> DataFrame:
+    """Messages of a change topic, each a JSON change entry, with the entry's fields.
+
+    ``reason`` is null when the entry is readable, else ``bad_json`` or ``missing_key`` (no ``seq``).
+    """
+    schema = T.StructType(BINLOG_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
+    j = F.from_json("value", schema, {"columnNameOfCorruptRecord": _CORRUPT})
+    reason = F.when(_bad_json(), "bad_json").when(F.col("_j.seq").isNull(), "missing_key")
+    return msgs.withColumn("_j", F.explode(F.array(j))).select(
+        *MSG_KEY, "value", reason.alias("reason"), *[F.col("_j")[f].alias(f) for f in BINLOG_SCHEMA.fieldNames()])
+
+
 def classify(msgs: DataFrame, kind: str, tz: str = "UTC") -> DataFrame:
     """Every record of a topic parsed once, with ``reason`` null when it is valid.
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.operators import cdc, ingest
 from shoplens.schemas import ORDER_COLUMNS
 from shoplens.session import run_folder
-from shoplens.sources import storage, tables
+from shoplens.sources import storage, tables, versions
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,12 +32,41 @@ def cdc_messages(spark: SparkSession, data_dir: str, database: str = "shop", tab
     return cdc.after_messages(cdc.distinct_entries(chosen))
 
 
+def merge_orders(spark: SparkSession, entries: DataFrame, path: str) -> DataFrame:
+    """Merge change entries into the order table stored at ``path`` and return its live orders.
+
+    Entries may come in parts, repeated or late: deleted orders stay deleted.
+    """
+    versions.append(cdc.order_changes(entries), path)
+    return cdc.order_rows(versions.current(spark, path, cdc.ORDER_VERSION_SCHEMA, ["id"], ["seq", "row_index"]))
+
+
 def cdc_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current state of the order table replayed from the change log, stored and read back."""
-    state = cdc.current_orders(cdc.order_changes(tables.binlog(spark, data_dir)))
-    path = run_folder(spark, "current_orders")
-    state.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*cdc.CURRENT_ORDER_COLUMNS)
+    """Current state of the order table, merged from the change log into a stored table."""
+    return merge_orders(spark, tables.binlog(spark, data_dir), f"{run_folder(spark, 'current_orders')}/orders")
+
+
+def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each order with its time of validity."""
+    return cdc.order_history(cdc.order_changes(tables.binlog(spark, data_dir)))
+
+
+def merge_mirror(spark: SparkSession, entries: DataFrame, path: str, database: str = "shop") -> DataFrame:
+    """Merge change entries into the stored copies of a database's tables and return their current rows.
+
+    Changes without a table name or id are written to ``path``/rejects.
+    """
+    versions.append(cdc.mirror_versions(entries, database), f"{path}/rows", "table_name")
+    versions.append(cdc.mirror_rejects(entries, database), f"{path}/rejects")
+    # Parquet stores an empty partition value as null; every stored row has a table name.
+    return (versions.current(spark, f"{path}/rows", cdc.MIRROR_SCHEMA, cdc.MIRROR_KEYS, cdc.MIRROR_VERSION)
+            .select(F.coalesce("table_name", F.lit("")).alias("table_name"), "id", "row_json",
+                    F.col("seq").alias("last_seq")))
+
+
+def shop_mirror(spark: SparkSession, data_dir: str, database: str = "shop") -> DataFrame:
+    """The current rows of every table of the shop database, kept from its change log."""
+    return merge_mirror(spark, tables.binlog(spark, data_dir), run_folder(spark, "shop_mirror"), database)
 
 
 def order_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -375,6 +375,43 @@ SELECT id, order_status, user_id, province_id, try_cast(total_amount AS DECIMAL(
 FROM keyed WHERE id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC, row_index DESC) = 1 AND NOT deleted"""
 
+ORDER_HISTORY = _ENTRIES.rstrip() + _ROWS + f""",
+changes AS (
+  SELECT seq, row_index, executed_at, event_type,
+         CASE WHEN event_type = 'DELETE' THEN r.before ELSE r.after END AS image
+  FROM row_changes
+  WHERE entry_type = 'ROWDATA' AND database = 'shop' AND table_name = 'order_info'
+    AND event_type IN ('INSERT', 'UPDATE', 'DELETE')
+),
+timed AS (
+  SELECT *, {_image_value('image', 'id')} AS id,
+         lead(executed_at) OVER (PARTITION BY {_image_value('image', 'id')} ORDER BY seq, row_index) AS valid_to
+  FROM changes
+)
+SELECT id, seq, CAST(row_index AS INTEGER) AS row_index, {_image_value('image', 'order_status')} AS order_status,
+       try_cast({_image_value('image', 'total_amount')} AS DECIMAL(18,2)) AS total_amount,
+       {_image_value('image', 'operate_time')} AS operate_time, executed_at AS valid_from, valid_to
+FROM timed WHERE id IS NOT NULL AND event_type <> 'DELETE'"""
+
+# A row of the copy is the last image set for its id, unless a later change removed it or moved it to another id.
+SHOP_MIRROR = _ENTRIES.rstrip() + _ROWS + f""",
+changes AS (
+  SELECT seq, row_index, table_name, event_type, {_image_value('r.before', 'id')} AS old_id,
+         {_image_value('r.after', 'id')} AS new_id, {_json_of('r.after')} AS row_json
+  FROM row_changes
+  WHERE entry_type = 'ROWDATA' AND database = 'shop' AND table_name IS NOT NULL
+),
+sets AS (
+  SELECT table_name, new_id AS id, row_json, seq, row_index FROM changes
+  WHERE event_type IN ('INSERT', 'UPDATE') AND new_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY table_name, new_id ORDER BY seq DESC, row_index DESC) = 1
+)
+SELECT table_name, id, row_json, seq AS last_seq FROM sets s
+WHERE NOT EXISTS (
+  SELECT 1 FROM changes c
+  WHERE c.table_name = s.table_name AND c.old_id = s.id AND (c.seq, c.row_index) > (s.seq, s.row_index)
+    AND (c.event_type = 'DELETE' OR (c.event_type = 'UPDATE' AND c.new_id <> c.old_id)))"""
+
 CDC_ORDER_LOAD = CDC_MESSAGES.replace("\nSELECT seq, CAST(row_index", "\n, msgs AS (SELECT seq, CAST(row_index", 1) \
     .replace("AND event_type = 'INSERT'", "AND event_type = 'INSERT')", 1) + """
 SELECT """ + _ORDER_OUT + """ FROM (
@@ -459,6 +496,18 @@ LEFT JOIN shop_users u ON o.user_id = CAST(u.id AS VARCHAR)
 LEFT JOIN sku_catalog s ON l.sku_id = s.id
 WHERE o.id IS NULL OR u.id IS NULL OR s.id IS NULL"""
 
+PRODUCT_CONVERSION = SALES.rstrip() + ACTIONS.replace("WITH", ",", 1) + """,
+views AS (SELECT itemid, uid, ts FROM actions WHERE evid = 'clickItem' AND uid IS NOT NULL)
+SELECT CAST(s.id AS VARCHAR) AS sku_id,
+       (SELECT count(DISTINCT uid) FROM views WHERE itemid = CAST(s.id AS VARCHAR)) AS viewers,
+       (SELECT count(DISTINCT uid) FROM actions WHERE evid = 'addCart' AND itemid = CAST(s.id AS VARCHAR)) AS cart_users,
+       (SELECT count(DISTINCT user_id) FROM detail d WHERE d.sku_id = CAST(s.id AS VARCHAR)) AS buyers,
+       (SELECT count(DISTINCT d.user_id) FROM detail d JOIN orders o ON o.id = d.order_id
+        JOIN views v ON v.itemid = d.sku_id AND v.uid = d.user_id
+        WHERE d.sku_id = CAST(s.id AS VARCHAR)
+          AND v.ts < epoch_ms(try_strptime(o.create_time, '%Y-%m-%d %H:%M:%S'))) AS buyers_after_view
+FROM sku_catalog s"""
+
 # Feeds ----------------------------------------------------------------------------------------------------
 
 
@@ -529,6 +578,9 @@ REFERENCE_SQL: dict[str, str] = {
     "cdc_row_images": CDC_ROW_IMAGES,
     "cdc_feed_summary": CDC_FEED_SUMMARY,
     "cdc_current_orders": CDC_CURRENT_ORDERS,
+    "order_history": ORDER_HISTORY,
+    "shop_mirror": SHOP_MIRROR,
+    "product_conversion": PRODUCT_CONVERSION,
     "cdc_order_load": CDC_ORDER_LOAD,
     "cdc_messages": CDC_MESSAGES,
     "order_status_daily": ORDER_STATUS_DAILY,

@@ -15,8 +15,8 @@ from shoplens.operators import reports
 from shoplens.schemas import ALERT_COLUMNS, DAU_COLUMNS, ORDER_COLUMNS
 from shoplens.session import run_folder
 from shoplens.sources import storage, tables
-from shoplens.sources.topics import change_stream, topic_stream
-from shoplens.streaming import jobs
+from shoplens.sources.topics import change_stream, message_stream, topic_stream
+from shoplens.streaming import jobs, late_alerts, order_feed
 
 _DAU_SCHEMA = ("log_date string, mid string, log_hour string, uid string, appid string, area string, os string, "
                "ch string, type string, vs string, ts bigint")
@@ -92,6 +92,16 @@ def alert_stream(spark: SparkSession, data_dir: str, delay_ms: int = 60_000) ->
                                         "events array<string>, ts bigint, alert_date string").select(*ALERT_COLUMNS)
 
 
+def alert_stream_late_events(spark: SparkSession, data_dir: str, delay_ms: int = 60_000) -> DataFrame:
+    """The alerts after streaming the whole action topic, late actions included, and which may still change."""
+    base = run_folder(spark, "late_alerts")
+    paths = jobs.AlertPaths(alerts=f"{base}/alerts", events=f"{base}/events", progress=f"{base}/progress",
+                            checkpoint=f"{base}/checkpoint", rejects=f"{base}/rejects")
+    _run(late_alerts.start_late_alerts(topic_stream(spark, tables.table_path(data_dir, "action_msgs")), paths,
+                                       available_now=True))
+    return late_alerts.read_late_alerts(spark, paths, delay_ms)
+
+
 def cdc_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order messages routed from the change log, as written to the order topic folder."""
     base = run_folder(spark, "cdc_stream")
@@ -100,6 +110,17 @@ def cdc_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, f"{base}/order_topic", "seq bigint, row_index int, value string")
 
 
+def order_feed_revenue(spark: SparkSession, changes: DataFrame) -> DataFrame:
+    """Run the order feed over a stream of change messages until it is consumed; revenue per creation hour."""
+    base = run_folder(spark, "order_feed")
+    paths = order_feed.FeedPaths(topic=f"{base}/order_topic", orders=f"{base}/orders",
+                                 checkpoint=f"{base}/checkpoint", rejects=f"{base}/rejects")
+    for query in order_feed.start_publishing(changes, paths, available_now=True):
+        _run(query)
+    _run(order_feed.start_loading(message_stream(spark, paths.topic), paths, available_now=True))
+    return order_feed.hourly_revenue(spark, paths)
+
+
 def new_devices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's first-seen date and launch count, kept by a stateful stream."""
     base = run_folder(spark, "first_seen")

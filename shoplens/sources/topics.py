@@ -63,12 +63,24 @@ def topic_writer(messages: DataFrame, target: str, checkpoint: str, fmt: str = "
     """A stream writer publishing messages: to a Kafka topic or to a file folder.
 
     The Kafka sink is configured for ``acks=all`` and idempotent producing; the file
-    sink commits each batch once through its own log.
+    sink commits each batch once through its own log. In Kafka, the message key holds the position of
+    the change (``seq``, ``row_index``) as JSON.
     """
     writer = messages.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
     if fmt == "kafka":
-        out = messages.select(F.col("value"))
+        out = messages.select(F.to_json(F.struct("seq", "row_index")).alias("key"), "value")
         return (out.writeStream.option("checkpointLocation", checkpoint).format("kafka")
                 .option("topic", target).option("kafka.acks", "all")
                 .option("kafka.enable.idempotence", "true").options(**(options or {})))
     return writer.format(fmt).option("path", target).options(**(options or {}))
+
+
+def message_stream(spark: SparkSession, path_or_topic: str, fmt: str = "parquet",
+                   options: dict[str, str] | None = None) -> DataFrame:
+    """Stream of the messages that :func:`topic_writer` published: ``seq, row_index, value``."""
+    if fmt == "kafka":
+        raw = (spark.readStream.format("kafka").option("subscribe", path_or_topic)
+               .options(**{"startingOffsets": "earliest", **(options or {})}).load())
+        at = F.from_json(F.col("key").cast("string"), "seq bigint, row_index int")
+        return raw.select(at["seq"].alias("seq"), at["row_index"].alias("row_index"), F.col("value").cast("string").alias("value"))
+    return spark.readStream.schema(message_schema()).format(fmt).options(**(options or {})).load(path_or_topic)

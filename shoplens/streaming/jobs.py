@@ -270,16 +270,19 @@ def start_alerts(source: DataFrame, paths: AlertPaths, delay_ms: int = 60_000,
 
 def start_cdc(entries: DataFrame, out: str, checkpoint: str, database: str = "shop", table: str = "order_info",
               event: str = "INSERT", fmt: str = "parquet", available_now: bool = False,
-              options: dict[str, str] | None = None) -> StreamingQuery:
+              options: dict[str, str] | None = None, unique: bool = True) -> StreamingQuery:
     """Route inserted order rows of the change log to the order topic.
 
     Replayed entries are dropped by ``seq`` in the query's state, which holds only entries of
     that table; the sink commits each batch once, so a restart neither loses nor repeats a message.
+    With ``unique=False`` replayed entries give repeated messages and the query keeps no state, for
+    readers that take repeated messages as one.
     ``options`` go to the sink, such as ``kafka.bootstrap.servers`` with ``fmt="kafka"``.
     """
     from shoplens.sources.topics import topic_writer
 
-    msgs = cdc.after_messages(cdc.distinct_entries(cdc.select_changes(entries, database, table, event)))
+    chosen = cdc.select_changes(entries, database, table, event)
+    msgs = cdc.after_messages(cdc.distinct_entries(chosen) if unique else chosen)
     return _trigger(topic_writer(msgs, out, checkpoint, fmt, options), available_now).start()
 
 

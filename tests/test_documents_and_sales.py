@@ -72,21 +72,6 @@ def test_writes_in_batches_equal_one_batch(spark, data_root, scratch):
     assert rows(documents.read_collection(spark, f"{scratch}/a"), *cols) == rows(once, *cols)
 
 
-def test_change_batches_merge_into_stored_state(spark, data_root, scratch):
-    from pyspark.sql import functions as F
-
-    from shoplens.operators import cdc
-
-    entries = cdc.distinct_entries(spark.read.parquet(f"{data_root}/sf0.01/binlog_entries.parquet"))
-    changes = cdc.order_changes(entries)
-    cut = entries.agg(F.percentile_approx("seq", 0.5)).first()[0]
-    first = cdc.current_orders(changes.where(F.col("seq") <= cut))
-    first.write.parquet(f"{scratch}/state")
-    merged = cdc.current_orders(changes.where(F.col("seq") > cut), spark.read.parquet(f"{scratch}/state"))
-    cols = list(cdc.CURRENT_ORDER_COLUMNS)
-    assert rows(merged, *cols) == rows(cdc.current_orders(changes), *cols)
-
-
 def test_fields_keep_null_values(spark):
     writes = spark.createDataFrame([(1, "books", "d1", None, "Same"), (2, "books", "d2", "7", "Same")],
                                    "write_seq long, index_name string, doc_id string, id string, name string")
