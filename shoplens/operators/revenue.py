@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.schemas import ORDER_COLUMNS
-from shoplens.sources.sizing import small_side
 
 
 def latest_per_key(rows: DataFrame, keys: list[str], version: list[str], columns: list[str]) -> DataFrame:
@@ -49,7 +48,6 @@ def province_gmv_daily(orders: DataFrame, provinces: DataFrame) -> DataFrame:
     """Orders and revenue per creation date and province, with the province name."""
     per = orders.groupBy("create_date", "province_id").agg(
         F.count(F.lit(1)).alias("orders"), _money_sum().alias("gmv"))
-    names = small_side(provinces.select(F.col("id").cast("string").alias("province_id"),
-                                        F.col("name").alias("province_name")))
+    names = provinces.select(F.col("id").cast("string").alias("province_id"), F.col("name").alias("province_name"))
     return (per.join(names, "province_id", "left")
             .select("create_date", "province_id", "province_name", "orders", "gmv"))

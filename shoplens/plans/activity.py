@@ -60,18 +60,16 @@ def unseen_devices_one_day(spark: SparkSession, data_dir: str, date: str | None
                            cutoff: int | None = None) -> DataFrame:
     """For one date, later launches of devices absent from that day's seen set.
 
-    One day's seen set is bounded by the devices active that day and is broadcast
-    after a size check. Without a date, the last day that has launches before the
+    One day's seen set is bounded by the devices active that day; Spark broadcasts it
+    while it is small enough. Without a date, the last day that has launches before the
     cut-off is used.
     """
-    from shoplens.sources.sizing import small_side
-
     logs = common.launches(spark, data_dir)
     c = _cutoff(spark, data_dir, cutoff)
     d = F.lit(date) if date else logs.where(F.col("msg_offset") < c).select(F.max("log_date")).scalar()
     day = logs.where(F.col("log_date") == d)
     seen = day.where(F.col("msg_offset") < c).select("log_date", "mid").distinct()
-    return activity.unseen(day.where(F.col("msg_offset") >= c), small_side(seen)).select(*ingest.LAUNCH_COLUMNS)
+    return activity.unseen(day.where(F.col("msg_offset") >= c), seen).select(*ingest.LAUNCH_COLUMNS)
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.operators.revenue import latest_per_key
-from shoplens.sources.sizing import small_side
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -54,45 +53,33 @@ def _write(df: DataFrame, path: str, partition_col: str, mode: str) -> None:
      .partitionBy(partition_col).parquet(path))
 
 
-def stored_matches(stored: DataFrame, keyset: DataFrame, keys: list[str], known_rows: int | None = None) -> DataFrame:
-    """The stored rows whose key is in ``keyset`` (a batch's keys).
-
-    The batch's keys are broadcast after a size check, so finding them is a
-    map-only pass over the stored table: its rows are never shuffled.
-    """
-    return stored.join(small_side(keyset, known_rows=known_rows), keys, "left_semi")
-
-
 def append_new(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], partition_col: str,
-               values: list | None = None, batch_rows: int | None = None) -> None:
+               values: list | None = None) -> None:
     """Append the rows of ``batch`` whose key is not stored yet.
 
     ``keys`` must include ``partition_col`` so that the lookup reads only the
     partitions the batch touches (``values``, when the caller knows them). Keys
-    already stored are found with the batch's keys broadcast, and the batch is then
-    anti-joined with that small result, so stored rows are never shuffled.
+    already stored are found first, and the batch is then anti-joined with that small result.
+    A batch of usual size is broadcast for this, so stored rows aren't shuffled.
     """
     if exists(spark, path):
         if values is None:
             values = _partition_values(batch, partition_col)
         stored = read_table(spark, path, batch.schema).where(F.col(partition_col).isin(values)).select(*keys)
-        keyset = batch.select(*keys)
-        known = stored_matches(stored, keyset, keys, batch_rows)
-        batch = batch.join(small_side(known, known_rows=batch_rows), keys, "left_anti")
+        known = stored.join(batch.select(*keys), keys, "left_semi")
+        batch = batch.join(known, keys, "left_anti")
     _write(batch, path, partition_col, "append")
 
 
 def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], version: list[str],
-           partition_col: str, stable_partition: bool = False, batch_rows: int | None = None,
+           partition_col: str, stable_partition: bool = False,
            before_write: Callable[[list], None] | None = None) -> list:
     """Merge ``batch`` into the table at ``path``: per key the greatest ``version`` wins.
 
     Touched partitions are those of the batch and, unless ``stable_partition`` says a
     key never changes partition, those currently holding its keys (found by a
     key-only scan), so a key that moves partition leaves no stale copy behind. A partition
-    that loses its last row is emptied. ``batch_rows``, an upper bound on the
-    batch's rows when the caller has counted them, spares the size check of the
-    key lookup. ``before_write`` gets the touched values before anything is written.
+    that loses its last row is emptied. ``before_write`` gets the touched values before anything is written.
     Returns the touched values.
 
     Parquet stores an empty partition value as null; both count as the empty text here.
@@ -113,7 +100,7 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], ve
         if stable_partition:
             touched = _partition_values(batch, partition_col)
         else:
-            holding = stored_matches(stored.select(*keys, partition_col), batch.select(*keys), keys, batch_rows)
+            holding = stored.select(*keys, partition_col).join(batch.select(*keys), keys, "left_semi")
             holding = holding.select(partition_col)
             touched = _partition_values(batch.select(partition_col).unionByName(holding), partition_col)
         if before_write:

@@ -79,8 +79,7 @@ def dau_batch(batch: DataFrame, paths: DauPaths, preview_rows: int = 0) -> None:
         firsts = activity.first_launch(ingest.valid_rows(rows, "launch")).select(*DAU_COLUMNS)
         if preview_rows:
             _preview_new(spark, firsts, paths.table, dates, preview_rows)
-        storage.append_new(spark, firsts, paths.table, ["log_date", "mid"], "log_date", values=dates,
-                           batch_rows=stats["valid"])
+        storage.append_new(spark, firsts, paths.table, ["log_date", "mid"], "log_date", values=dates)
         if paths.hourly:
             stored = storage.read_table(spark, paths.table, firsts.schema).where(F.col("log_date").isin(dates))
             storage.overwrite_partitions(activity.dau_hourly(stored).select("log_hour", "devices", "log_date"),
@@ -157,7 +156,7 @@ def order_batch(batch: DataFrame, paths: OrderPaths) -> None:
                 storage.write_marker(spark, f"{folder}/dates", json.dumps(sorted(pending)))
 
         storage.upsert(spark, valid, paths.table, ["id"], ["msg_offset", "msg_partition"], "create_date",
-                       batch_rows=stats["valid"], before_write=note)
+                       before_write=note)
         if paths.hourly:
             refresh_gmv_hours(spark, paths.table, paths.hourly, sorted(pending), valid.schema)
             storage.write_marker(spark, f"{folder}/dates", "[]")
