@@ -5,7 +5,8 @@ with the same tags and classes along the way from the root are one node. A node
 inner markup vary from page to page carries information; one that repeats on every page is part of
 the layout. The entropy of both over the pages is the node's importance, and passages of
 low importance are removed. Markup that names its own role, such as ``nav``, ``article`` or a class
-``cookie-notice``, is taken at its word; importance decides about everything else.
+``cookie-notice``, is taken at its word about what is not content; importance then decides about every
+passage that is left, inside an article too.
 """
 
 from __future__ import annotations
@@ -168,13 +169,16 @@ def layout_nodes(pages: DataFrame, min_importance: float = MIN_IMPORTANCE, min_p
 
     ``pages`` has ``host`` and ``passages``. A feature of a node, such as one text, that occurs on c of
     the node's m pages has the entropy log c / log m: 0 if it is unique, 1 if it is on every page.
-    A node's importance is 1 less the mean entropy of its texts and its markup.
+    A node's importance is 1 less the mean entropy of its texts and its markup. Copies of a page count
+    once, as they tell nothing about the layout.
     """
-    feature = F.explode(F.array_distinct(F.flatten(F.transform("passages", lambda p: F.array(
+    nodes = F.array_distinct(F.transform("passages", lambda p: F.struct(p["node"], p["content"], p["markup"])))
+    distinct = pages.where("host is not null").select("host", nodes.alias("nodes")).distinct()
+    feature = F.explode(F.array_distinct(F.flatten(F.transform("nodes", lambda p: F.array(
         F.struct(p["node"].alias("node"), F.lit("page").alias("kind"), F.lit(0).cast("bigint").alias("value")),
         F.struct(p["node"].alias("node"), F.lit("content").alias("kind"), p["content"].alias("value")),
         F.struct(p["node"].alias("node"), F.lit("markup").alias("kind"), p["markup"].alias("value")))))))
-    counts = (pages.where("host is not null").select("host", feature.alias("f"))
+    counts = (distinct.select("host", feature.alias("f"))
               .groupBy("host", "f.node", "f.kind", "f.value").agg(F.count(F.lit(1)).alias("c")))
     seen = F.max(F.when(F.col("kind") == "page", F.col("c")))
 
@@ -201,14 +205,12 @@ def main_text(pages: DataFrame, **options) -> DataFrame:
 
     host = F.lower(F.nullif(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]+)", 1), F.lit("")))
     pages = stored(pages.select("page_id", "url", host.alias("host"), read("html").alias("passages")), "pages")
-    # Only pages without an article need to meet the layout of their site.
-    marked = F.exists("passages", lambda p: p["main"])
-    plain = pages.where(~marked)
+    # Written first, so that Spark knows its size and can send a small one to the pages.
+    layout = stored(layout_nodes(pages, **options), "pages")
     kept = F.filter("passages", lambda p: ~F.array_contains(F.coalesce("layout", F.array().cast("array<bigint>")), p["node"]))
-    plain = (plain.join(layout_nodes(plain, **options), F.col("host") == F.col("site"), "left")
-             .withColumn("passages", F.when(F.size(kept) > 0, kept).otherwise(F.col("passages"))))
-    return (pages.where(marked).unionByName(plain.select(*pages.columns))
-            .select("page_id", "url", F.array_join(F.transform("passages", lambda p: p["text"]), "\n\n").alias("text")))
+    kept = F.when(F.size(kept) > 0, kept).otherwise(F.col("passages"))
+    return (pages.join(layout, F.col("host") == F.col("site"), "left")
+            .select("page_id", "url", F.array_join(F.transform(kept, lambda p: p["text"]), "\n\n").alias("text")))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

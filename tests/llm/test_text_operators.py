@@ -151,6 +151,19 @@ def test_layout_that_repeats_on_a_site_is_removed(spark):
     assert found[8].startswith("Daily Planet") and found[9] == "" and "Story 1" in found[20]
 
 
+def test_a_notice_in_every_article_of_a_site_is_removed(spark):
+    """Made-up articles with a notice that no tag or class gives away; copies of one page prove no layout."""
+    def page(i):
+        return f"<nav>Menu</nav><article><p>Story {i} begins.</p><div class=x9>Members read on for free</div></article>"
+
+    rows = [(i, f"https://news.example/{i}", page(i)) for i in range(8)]
+    rows += [(20 + i, f"https://copies.example/{i}", page(1 if i < 6 else i)) for i in range(8)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = {r.page_id: r.text for r in webpages.main_text(pages).collect()}
+    assert all(found[i] == f"Story {i} begins." for i in range(8))
+    assert all("Members" in found[20 + i] for i in range(8))
+
+
 # --- neighbours -------------------------------------------------------------------------------
 
 
