@@ -194,11 +194,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
 def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """Rows of ``docs`` without near-duplicates: the one with the smallest id of each component stays.
 
-    Of rows that share this id, one stays.
+    Rows with the same id but different texts are told apart by their texts, so none is lost unless
+    it is a near-duplicate. Of rows with the same id and text, one stays.
     """
-    kept = near_duplicates(docs, **options).where("doc_id <=> component_id").select(F.struct("doc_id").alias("key"))
-    return (docs.select(F.struct("*").alias("row"), F.struct("doc_id").alias("key"))
-            .join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*"))
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    kept = near_duplicates(docs.select(key.alias("doc_id"), "text"), **options).where("doc_id = component_id")
+    return (docs.select(F.struct("*").alias("row"), key.alias("key"))
+            .join(kept.select(F.col("doc_id").alias("key")), "key", "left_semi").dropDuplicates(["key"]).select("row.*"))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -167,6 +167,15 @@ def test_fingerprints_and_components_equal_a_plain_version(odd):
     assert simhash.near_duplicates(empty(docs)).count() == 0
 
 
+def test_different_texts_with_one_id_both_stay(spark):
+    rng = random.Random(8)
+    one, other = prose(rng, 80), prose(rng, 80)
+    docs = table(spark, [(1, one, "en", "a"), (1, other, "en", "a"), (1, one, "en", "a"), (2, one, "en", "b"), (None, other, "en", "b"),
+                         (None, None, None, None), (None, "", None, None)])
+    kept = sorted((r.text or "") for r in simhash.without_near_duplicates(docs).collect())
+    assert kept == sorted(["", one, other])
+
+
 @pytest.mark.parametrize("radius,crowded", [(1, 20_000), (2, 20_000), (2, 3), (3, 2)])
 def test_no_link_is_lost_in_dense_or_crowded_buckets(spark, tmp_path, radius, crowded):
     rng = random.Random(radius)
