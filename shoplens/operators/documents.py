@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.revenue import latest_per_key
+from shoplens.sources import versions
 
 DOC_KEY = ["index_name", "doc_id"]
 DOC_FIELDS = ["id", "name"]
@@ -21,27 +22,20 @@ def apply_writes(writes: DataFrame) -> DataFrame:
                           DOC_KEY + DOC_FIELDS + ["write_seq"])
 
 
-DOC_BUCKETS = 16
-
-
 def store_writes(writes: DataFrame, path: str) -> None:
     """Apply a batch of write requests to the stored collection at ``path``.
 
-    The collection is partitioned by a hash bucket of the address, so a batch rewrites
-    only the buckets it touches; a request older than the stored document loses.
-    Applying the same requests again, or in several batches, gives the same rows.
+    The batch is appended, so its cost doesn't grow with the collection; a request older than the
+    stored document loses when the collection is read. Applying the same requests again, or
+    in several batches, gives the same documents.
     """
-    from shoplens.sources import storage
-
-    docs = apply_writes(writes).withColumn(
-        "bucket", F.pmod(F.xxhash64("index_name", "doc_id"), F.lit(DOC_BUCKETS)).cast("int"))
-    storage.upsert(writes.sparkSession, docs, path, DOC_KEY, ["write_seq"], "bucket", stable_partition=True)
+    versions.append(apply_writes(writes).withColumn("removed", F.lit(False)), path)
 
 
-def read_collection(spark, path: str) -> DataFrame:
+def read_collection(spark: SparkSession, path: str) -> DataFrame:
     """The stored collection: ``index_name, doc_id, id, name, write_seq``."""
-    schema = "index_name string, doc_id string, id string, name string, write_seq bigint, bucket int"
-    return spark.read.schema(schema).parquet(path).select(*DOC_KEY, *DOC_FIELDS, "write_seq")
+    schema = "index_name string, doc_id string, id string, name string, write_seq bigint, removed boolean"
+    return versions.current(spark, path, schema, DOC_KEY, ["write_seq"]).select(*DOC_KEY, *DOC_FIELDS, "write_seq")
 
 
 def term_filter(docs: DataFrame, index_name: str, field: str, value: str) -> DataFrame:

@@ -126,8 +126,7 @@ def new_devices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_folder(spark, "first_seen")
     _run(jobs.start_first_seen(_launch_source(spark, data_dir), f"{base}/devices", f"{base}/checkpoint",
                                available_now=True))
-    return _stored(spark, f"{base}/devices", "mid string, first_date string, launches bigint, bucket int").select(
-        "mid", "first_date", "launches")
+    return jobs.read_first_seen(spark, f"{base}/devices")
 
 
 def _stored(spark: SparkSession, path: str, ddl: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplens.functions.timefmt import date_label
 from shoplens.operators import activity, alerts, cdc, ingest, revenue
 from shoplens.schemas import ALERT_COLUMNS, DAU_COLUMNS, ORDER_COLUMNS
-from shoplens.sources import storage
+from shoplens.sources import storage, versions
 
 BATCH_INTERVAL = "3 seconds"
 REJECT_COLUMNS = ["topic", "msg_partition", "msg_offset", "value", "reason"]
@@ -287,24 +287,26 @@ def start_cdc(entries: DataFrame, out: str, checkpoint: str, database: str = "sh
 
 # --- first-seen devices -------------------------------------------------------------------------------
 
-DEVICE_BUCKETS = 16
-
-
 def start_first_seen(source: DataFrame, table: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Keep each device's first launch date and launch count (a stored table keyed by ``mid``).
 
     Redelivered records are dropped by key in the query's state; the running
-    ``min``/``count`` per device lives in the state store, and each batch upserts the
-    changed devices into the table (their new totals replace the old ones).
+    ``min``/``count`` per device lives in the state store, and each batch appends the new totals
+    of the devices it changed. ``read_first_seen`` reads the newest of each device.
     """
     launches = ingest.startup_logs(source, dedup=False).dropDuplicates(ingest.MSG_KEY)
     totals = launches.groupBy("mid").agg(F.min("log_date").alias("first_date"),
                                          F.count(F.lit(1)).alias("launches"))
 
     def each(df: DataFrame, _id: int) -> None:
-        rows = df.withColumn("bucket", F.pmod(F.xxhash64("mid"), F.lit(DEVICE_BUCKETS)).cast("int"))
-        storage.upsert(df.sparkSession, rows, table, ["mid"], ["launches"], "bucket", stable_partition=True)
+        versions.append(df.withColumn("removed", F.lit(False)), table)
 
     writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(each))
     return _trigger(writer, available_now).start()
+
+
+def read_first_seen(spark: SparkSession, table: str) -> DataFrame:
+    """``mid, first_date, launches`` of every device; launches only grow, so the most are the newest."""
+    schema = "mid string, first_date string, launches bigint, removed boolean"
+    return versions.current(spark, table, schema, ["mid"], ["launches"]).drop("removed")

@@ -137,7 +137,7 @@ def test_first_seen_moves_back_for_late_earlier_launch(spark, scratch):
     jobs.start_first_seen(topic_stream(spark, topic), table, cp, available_now=True).awaitTermination()
     _put(topic, 1, [(2, 0, T0, launch("d1", "u1", T0 - 2 * DAY)), (1, 0, T0, launch("d1", "u1", T0 + 5))])
     jobs.start_first_seen(topic_stream(spark, topic), table, cp, available_now=True).awaitTermination()
-    got = spark.read.schema("mid string, first_date string, launches bigint, bucket int").parquet(table)
+    got = jobs.read_first_seen(spark, table)
     assert rows(got, "mid", "first_date", "launches") == [("d1", "2023-12-30", 3)]
 
 
