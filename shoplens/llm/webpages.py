@@ -4,7 +4,7 @@ Pages of one host share a layout. Their element trees are merged, node by node:
 with the same tags and classes along the way from the root are one node. A node whose contents and
 inner markup vary from page to page carries information; one that repeats on every page is part of
 the layout. The entropy of both over the pages is the node's importance, and passages of
-low importance are removed. Markup that names its own role, such as ``nav``, ``article`` or a class
+low importance are removed. Markup that names its own role, such as ``nav``, ``article`` or the class
 ``cookie-notice``, is taken at its word about what is not content; importance then decides about every
 passage that is left, inside an article too.
 """
@@ -34,15 +34,20 @@ HIDDEN = {"script", "style", "noscript", "template", "head", "svg", "iframe", "o
 #: Elements that are never part of the main text.
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "fieldset"}
 MAIN = {"article", "main"}
-#: Roles of an element, and words in its class or id, that say the same.
+#: Roles of an element that say the same.
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alertdialog", "alert", "menu"}
-ASIDE_WORDS = {
-    "ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion", "banner",
-    "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "pagination", "pager", "header", "masthead", "footer",
-    "sidebar", "widget", "related", "recommended", "trending", "share", "sharing", "social", "newsletter", "subscribe", "signup",
-    "login", "search", "cookie", "cookies", "consent", "gdpr", "notice", "popup", "modal", "overlay", "alert", "disclaimer",
-    "comment", "comments", "respond", "replies", "disqus",
+#: Whole class names that say the same. Names that are also topics or wrap content, such as search, notice or
+#: header, are not here: what repeats on the site decides about those.
+ASIDE_CLASSES = {
+    "ad", "ads", "advert", "adverts", "advertisement", "sponsored", "promo", "ad-slot", "ad-container", "ad-banner",
+    "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "pagination", "pager", "masthead", "footer", "site-header", "site-footer",
+    "sidebar", "related", "related-posts", "related-articles", "share", "sharing", "share-buttons", "social-share", "social-links",
+    "newsletter", "newsletter-signup", "cookie-notice", "cookie-banner", "cookie-consent", "popup", "modal",
+    "comments", "comments-area", "comment-list", "commentlist", "comment-respond", "disqus",
 }
+#: Ids that say the same. Other ids are often made from the title of a section.
+ASIDE_IDS = {"comments", "respond", "disqus_thread"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that stand within a line of text.
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
@@ -62,25 +67,21 @@ TOKEN = re.compile(
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
     r"|<(/?)([a-z][^\s/>]*)([^>]*)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)", re.I | re.S)
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
-WORDS = re.compile(r"[a-z]+")
+ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
 PASSAGES = "array<struct<node: bigint, content: bigint, markup: bigint, main: boolean, text: string>>"
 
 
 def _attributes(tag: str, attributes: str) -> tuple[bool, str]:
     """Whether an element's attributes set it aside, and its class as part of the node's name."""
-    aside, style = False, ""
+    found: dict[str, str] = {}
     for name, *values in ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), "".join(values).lower()
-        if name == "role":
-            aside |= value in ASIDE_ROLES
-        elif name == "hidden" or name == "aria-hidden":
-            aside |= name == "hidden" and "hidden" not in value.replace("hidden", "", 1) or value == "true"
-        else:
-            aside |= tag not in ("html", "body", "main") and not ASIDE_WORDS.isdisjoint(WORDS.findall(value))
-            style += "." + value if name == "class" else ""
-    return aside, style
+        found.setdefault(name.lower(), "".join(values).lower())
+    style = found.get("class")
+    aside = found.get("role") in ASIDE_ROLES or "hidden" in found or found.get("aria-hidden") == "true"
+    if tag not in ("html", "body", *MAIN, *HEADINGS):
+        aside = aside or found.get("id") in ASIDE_IDS or bool(style) and not ASIDE_CLASSES.isdisjoint(style.split())
+    return aside, "" if style is None else "." + style
 
 
 def passages(html: str | None) -> list[tuple[int, int, int, bool, str]]:

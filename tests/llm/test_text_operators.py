@@ -136,6 +136,14 @@ def test_broken_markup(html, text):
     assert text_of(html) == text
 
 
+@pytest.mark.parametrize("start", [
+    "<article class='post category-social'>", "<article class=tag-search>", "<article class=sponsored>", "<main id=comments>",
+    "<div class='page has-sidebar'>", "<section id=related-work>", "<section id=search-results>", "<div class=section id=pagination>",
+    "<div style='overflow: hidden' data-role=search>", "<div title='hidden share'>", "<article><p class=notice>"])
+def test_words_in_attributes_set_no_content_aside(start):
+    assert text_of(f"<body>{start}<h2 id=comments>Title</h2><p>Text") == "Title\n\nText"
+
+
 def test_layout_that_repeats_on_a_site_is_removed(spark):
     """Made-up pages without any element or class that names its role."""
     def page(i):
