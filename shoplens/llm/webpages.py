@@ -5,8 +5,9 @@ with the same tags and classes along the way from the root are one node. A node
 inner markup vary from page to page carries information; one that repeats on every page is part of
 the layout. The entropy of both over the pages is the node's importance, and passages of
 low importance are removed. Markup that names its own role, such as ``nav``, ``article`` or the class
-``cookie-notice``, is taken at its word about what is not content; importance then decides about every
-passage that is left, inside an article too.
+``cookie-notice``, is taken at its word about what is not content; importance then decides about the
+passages that are left. Inside an article, where many texts share a node, each passage is judged by its
+own text: it goes only if most of the site's articles have it, near-copies of an article counted as one.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from shoplens.sources.tables import load
 MIN_IMPORTANCE = 0.25
 #: A node tells nothing about the layout before it was seen on so many pages.
 MIN_PAGES = 4
+#: Articles with at least this share of their characters in common are near-copies.
+COPIED = 2 / 3
 #: A passage with a larger share of its characters in links is a menu, unless it is in an article.
 MAX_LINKED = 0.6
 
@@ -69,7 +72,7 @@ TOKEN = re.compile(
     r"|<[!?/][^>]*(?:>|\Z)", re.I | re.S)
 ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
-PASSAGES = "array<struct<node: bigint, content: bigint, markup: bigint, main: boolean, text: string>>"
+PASSAGES = "array<struct<node: bigint, content: bigint, markup: bigint, main: boolean, text: string, heading: boolean>>"
 
 
 def _attributes(tag: str, attributes: str) -> tuple[bool, str]:
@@ -84,13 +87,14 @@ def _attributes(tag: str, attributes: str) -> tuple[bool, str]:
     return aside, "" if style is None else "." + style
 
 
-def passages(html: str | None) -> list[tuple[int, int, int, bool, str]]:
-    """The visible passages of a page in order: node, content and markup as checksums, whether in an article, text.
+def passages(html: str | None) -> list[tuple[int, int, int, bool, str, bool]]:
+    """The visible passages of a page in order: node, content and markup as checksums, whether in an article, text,
+    whether a heading.
 
     Passages that their markup sets aside are left out. If the page has an article or main element, only
     passages inside it are kept. White space becomes one space, and character references are decoded.
     """
-    out: list[tuple[int, int, int, bool, str]] = []
+    out: list[tuple[int, int, int, bool, str, bool]] = []
     # An open element: tag, checksum of the way to it, set aside by its tag, by its attributes, within an article.
     stack = [("", 0, False, False, False)]
     parts: list[str] = []
@@ -101,9 +105,10 @@ def passages(html: str | None) -> list[tuple[int, int, int, bool, str]]:
         nonlocal linked, markup
         if parts:
             text = " ".join(unescape("".join(parts)).split())
-            _, node, _, _, main = stack[-1]
+            tag, node, _, _, main = stack[-1]
             if text and (main or linked <= MAX_LINKED * len(text)):
-                out.append((node, crc32(text.encode("utf-8", "surrogatepass")), markup, main, text))
+                heading = tag in HEADINGS  # a heading and a paragraph with the same text are different contents
+                out.append((node, crc32(text.encode("utf-8", "surrogatepass"), heading), markup, main, text, heading))
             parts.clear()
         linked = markup = 0
 
@@ -165,8 +170,13 @@ def passages(html: str | None) -> list[tuple[int, int, int, bool, str]]:
     return [p for p in out if p[3]] if any(p[3] for p in out) else out
 
 
+def in_article() -> Column:
+    """Whether a page's passages are those of an article; a page has either only such passages or none."""
+    return F.exists("passages", lambda p: p["main"])
+
+
 def layout_nodes(pages: DataFrame, min_importance: float = MIN_IMPORTANCE, min_pages: int = MIN_PAGES) -> DataFrame:
-    """``site, layout``: the nodes of each host that are of little importance.
+    """``site, layout``: the nodes of each host that are of little importance, by its pages without an article.
 
     ``pages`` has ``host`` and ``passages``. A feature of a node, such as one text, that occurs on c of
     the node's m pages has the entropy log c / log m: 0 if it is unique, 1 if it is on every page.
@@ -174,7 +184,7 @@ def layout_nodes(pages: DataFrame, min_importance: float = MIN_IMPORTANCE, min_p
     once, as they tell nothing about the layout.
     """
     nodes = F.array_distinct(F.transform("passages", lambda p: F.struct(p["node"], p["content"], p["markup"])))
-    distinct = pages.where("host is not null").select("host", nodes.alias("nodes")).distinct()
+    distinct = pages.where(F.col("host").isNotNull() & ~in_article()).select("host", nodes.alias("nodes")).distinct()
     feature = F.explode(F.array_distinct(F.flatten(F.transform("nodes", lambda p: F.array(
         F.struct(p["node"].alias("node"), F.lit("page").alias("kind"), F.lit(0).cast("bigint").alias("value")),
         F.struct(p["node"].alias("node"), F.lit("content").alias("kind"), p["content"].alias("value")),
@@ -192,6 +202,33 @@ def layout_nodes(pages: DataFrame, min_importance: float = MIN_IMPORTANCE, min_p
     return layout.groupBy(F.col("host").alias("site")).agg(F.collect_set("node").alias("layout"))
 
 
+def repeated_passages(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """``site, repeated``: checksums of the passages that most of a host's distinct articles have.
+
+    An article counts by one over the number of its near-copies. That is the number of articles that have
+    a passage, taken at the point where the passages that fewer articles have make up ``1 - COPIED`` of its
+    characters. Headings don't count for it, as copies are often given another title. Hosts with fewer
+    than ``min_pages`` distinct articles have no repeated passages.
+    """
+    contents = F.array_sort(F.array_distinct(F.transform("passages", lambda p: F.struct(
+        p["content"].alias("content"), F.when(p["heading"], 0).otherwise(F.length(p["text"])).cast("bigint").alias("length")))))
+    articles = pages.where(F.col("host").isNotNull() & in_article()).select("host", contents.alias("contents")).distinct()
+    parts = articles.select("host", F.xxhash64("contents").alias("article"), F.explode("contents").alias("part")).select("host", "article", "part.*")
+    counts = (parts.groupBy("host", "content").agg(F.count(F.lit(1)).alias("c")).where("c > 1")
+              .select(F.col("host").alias("site"), F.col("content").alias("shared"), "c"))
+    c = F.coalesce("c", F.lit(1))
+    weighed = (parts.join(counts, (F.col("host") == F.col("site")) & (F.col("content") == F.col("shared")), "left")
+               .groupBy("host", "article")
+               .agg((1 / F.coalesce(F.percentile(c, F.lit(1 - COPIED), F.col("length")), F.min(c))).alias("weight"),
+                    F.collect_set(F.when(c > min_pages / 2, F.col("content"))).alias("often")))
+    # A null stands for the article itself.
+    sums = (weighed.select("host", "weight", F.explode(F.concat("often", F.array(F.lit(None).cast("bigint")))).alias("content"))
+            .groupBy("host", "content").agg(F.round(F.sum("weight"), 6).alias("n")))
+    totals = sums.where("content is null").where(F.col("n") >= min_pages).select(F.col("host").alias("site"), F.col("n").alias("total"))
+    return (sums.where("content is not null").join(totals, F.col("host") == F.col("site")).where(F.col("n") > F.col("total") / 2)
+            .groupBy("site").agg(F.collect_set("content").alias("repeated")))
+
+
 def main_text(pages: DataFrame, **options) -> DataFrame:
     """``page_id, url, text`` for every row of ``pages`` (``page_id``, ``url``, ``html``).
 
@@ -201,16 +238,19 @@ def main_text(pages: DataFrame, **options) -> DataFrame:
     """
     @F.pandas_udf(PASSAGES)
     def read(html: pd.Series) -> pd.Series:
-        names = ("node", "content", "markup", "main", "text")
+        names = ("node", "content", "markup", "main", "text", "heading")
         return pd.Series([[dict(zip(names, p)) for p in passages(h)] for h in html], dtype=object)
 
     host = F.lower(F.nullif(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]+)", 1), F.lit("")))
     pages = stored(pages.select("page_id", "url", host.alias("host"), read("html").alias("passages")), "pages")
-    # Written first, so that Spark knows its size and can send a small one to the pages.
+    # Written first, so that Spark knows their size and can send small ones to the pages.
     layout = stored(layout_nodes(pages, **options), "pages")
-    kept = F.filter("passages", lambda p: ~F.array_contains(F.coalesce("layout", F.array().cast("array<bigint>")), p["node"]))
+    repeated = stored(repeated_passages(pages, options.get("min_pages", MIN_PAGES)).withColumnRenamed("site", "publisher"), "pages")
+    none = F.array().cast("array<bigint>")
+    kept = F.filter("passages", lambda p: ~F.when(p["main"], F.array_contains(F.coalesce("repeated", none), p["content"]))
+                    .otherwise(F.array_contains(F.coalesce("layout", none), p["node"])))
     kept = F.when(F.size(kept) > 0, kept).otherwise(F.col("passages"))
-    return (pages.join(layout, F.col("host") == F.col("site"), "left")
+    return (pages.join(layout, F.col("host") == F.col("site"), "left").join(repeated, F.col("host") == F.col("publisher"), "left")
             .select("page_id", "url", F.array_join(F.transform(kept, lambda p: p["text"]), "\n\n").alias("text")))
 
 

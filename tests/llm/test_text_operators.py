@@ -172,6 +172,20 @@ def test_a_notice_in_every_article_of_a_site_is_removed(spark):
     assert all("Members" in found[20 + i] for i in range(8))
 
 
+def test_near_copies_of_an_article_keep_their_text(spark):
+    """Made-up articles: versions of one under several titles, and groups of versions with a notice in all of them."""
+    def page(story, version, notice=""):
+        body = "".join(f"<p>Part {n} of story {story} tells what happened then.</p>" for n in range(4))
+        return f"<article><h1>Title {version}</h1>{body}<p>Seen {version} times.</p>{notice}</article>"
+
+    rows = [(i, "https://one.example/", page(0, i)) for i in range(4)]
+    rows += [(100 + i, "https://many.example/", page(i % 6 if i < 30 else 0, i, "<p>Read on for free</p>")) for i in range(90)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = {r.page_id: r.text for r in webpages.main_text(pages).collect()}
+    for i, _, html in rows:
+        assert found[i] == text_of(html.replace("<p>Read on for free</p>", ""))
+
+
 # --- neighbours -------------------------------------------------------------------------------
 
 
