@@ -42,17 +42,20 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 class Severity:
-    """Shared weights and ordered thresholds; grades are 0 to the number of thresholds."""
+    """Shared weights and ordered thresholds; grades are 0 to the number of thresholds.
 
-    def __init__(self, examples: list[np.ndarray], grades: np.ndarray):
+    ``counts`` says how many texts each example stands for, one by default.
+    """
+
+    def __init__(self, examples: list[np.ndarray], grades: np.ndarray, counts: np.ndarray | None = None):
         grades = np.asarray(grades, int)
         self.weights = np.zeros(1 << FEATURE_BITS, np.float32)
         self.thresholds = np.zeros(0)
         if not len(grades) or not grades.max():
             return
-        self._fit(examples, grades)
+        self._fit(examples, grades, np.ones(len(grades)) if counts is None else np.asarray(counts, float))
 
-    def _fit(self, examples: list[np.ndarray], grades: np.ndarray) -> None:
+    def _fit(self, examples: list[np.ndarray], grades: np.ndarray, counts: np.ndarray) -> None:
         levels = np.arange(1, grades.max() + 1)
         texts = np.zeros((len(levels) + 1, 1 << FEATURE_BITS), np.int32)  # of each grade, with each feature
         for example, grade in zip(examples, grades):
@@ -68,26 +71,30 @@ class Severity:
         for row, example in zip(x, examples):
             row[np.searchsorted(used, example[chosen[example]])] = 1
         # The chance of the grades from each level on, at a score of zero.
-        share = np.array([(np.sum(grades >= level) + 0.5) / (len(grades) + 1) for level in levels])
+        share = np.array([(counts[grades >= level].sum() + 0.5) / (counts.sum() + 1) for level in levels])
         params = np.append(np.zeros(len(used)), np.log((1 - share) / share))
         mean, spread = np.zeros_like(params), np.zeros_like(params)
+        parts = counts / counts.sum()
         for step in range(1, STEPS + 1):  # Adam on the penalised likelihood
-            slope = self._slope(params, x, grades, len(used))
+            slope = self._slope(params, x, grades, parts, len(used))
             mean, spread = 0.9 * mean + 0.1 * slope, 0.999 * spread + 0.001 * slope**2
             params -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-8)
             params[len(used):].sort()
         self.weights[used], self.thresholds = params[:len(used)], params[len(used):]
 
     @staticmethod
-    def _slope(params: np.ndarray, x: np.ndarray, grades: np.ndarray, n: int) -> np.ndarray:
-        """Gradient of the mean negative log likelihood of the grades, with a ridge penalty on the weights."""
+    def _slope(params: np.ndarray, x: np.ndarray, grades: np.ndarray, parts: np.ndarray, n: int) -> np.ndarray:
+        """Gradient of the mean negative log likelihood of the grades, with a ridge penalty on the weights.
+
+        ``parts`` are the shares of the examples in that mean.
+        """
         score = x @ params[:n].astype(np.float32)
         edges = np.concatenate([[-np.inf], params[n:], [np.inf]])
         below, above = sigmoid(edges[grades] - score), sigmoid(edges[grades + 1] - score)
         chance = np.maximum(above - below, 1e-9)
-        by_score = (1 - above - below) / len(grades)
-        by_edge = (np.bincount(grades, below * (1 - below) / chance, len(edges))
-                   - np.bincount(grades + 1, above * (1 - above) / chance, len(edges))) / len(grades)
+        by_score = (1 - above - below) * parts
+        by_edge = (np.bincount(grades, parts * below * (1 - below) / chance, len(edges))
+                   - np.bincount(grades + 1, parts * above * (1 - above) / chance, len(edges)))
         return np.append(by_score.astype(np.float32) @ x + RIDGE * params[:n], by_edge[1:-1])
 
     def chances(self, text: bytes | None) -> np.ndarray:
@@ -99,7 +106,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Severity:
     """Learn from the texts of ``docs`` (``doc_id, text``) that ``labels`` (``doc_id, grade``) grades.
 
     Grades go from 0 (harmless) upwards. Of a grade with more than ``sample`` labels, about that many
-    are used, chosen by a hash of their ids. Null texts and labels without a grade are passed over.
+    are used, chosen by a hash of their ids; each stands for as many labels as its grade has for one that is
+    used, so the chances refer to the mix of grades among all labels. Null texts and labels without a grade are passed over.
     Without any text above grade 0, every text is harmless.
     """
     labels = labels.where("grade >= 0")
@@ -108,6 +116,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Severity:
         return Severity([], np.zeros(0, int))
     share = F.create_map(*[F.lit(x) for r in sizes for x in (r["grade"], float(min(1, sample / r["count"])))])
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col("grade")] * (1 << 20))
+    used = {r["grade"]: r["count"] for r in chosen.groupBy("grade").count().collect()}
+    stands_for = {r["grade"]: r["count"] / used[r["grade"]] for r in sizes if r["grade"] in used}
 
     @F.pandas_udf("array<int>")
     def hashed(texts: pd.Series) -> pd.Series:
@@ -118,7 +128,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Severity:
             .toArrow().sort_by([("doc_id", "ascending"), ("grade", "ascending")]))
     found = rows["features"].combine_chunks()
     values, ends = found.values.to_numpy(), found.offsets.to_numpy()
-    return Severity([values[i:j] for i, j in zip(ends, ends[1:])], rows["grade"].to_numpy())
+    grades = rows["grade"].to_numpy()
+    return Severity([values[i:j] for i, j in zip(ends, ends[1:])], grades, np.array([stands_for[g] for g in grades.tolist()]))
 
 
 def graded(text: Column, model: Severity, spark: SparkSession) -> Column:

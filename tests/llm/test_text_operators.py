@@ -73,6 +73,18 @@ def test_toxic_documents_are_found_and_clean_ones_left_alone(spark, data_root):
     assert (flagged & (judged["grade"] == 0)).sum() < 0.01 * (judged["grade"] == 0).sum()
 
 
+def test_a_sample_of_the_labels_gives_the_chances_of_all(spark):
+    """Made-up texts, a tenth of them toxic; a made-up insult is in most of those and in some others."""
+    rng = random.Random(5)
+    rows = [(i, int(i % 11 == 0), "zork" if rng.random() < (0.6 if i % 11 == 0 else 0.1) else "calm") for i in range(6600)]
+    table = spark.createDataFrame(rows, "doc_id bigint, grade int, text string")
+    docs, labels = table.select("doc_id", "text"), table.select("doc_id", "grade")
+    sampled, whole = toxicity.learn(docs, labels, sample=600), toxicity.learn(docs, labels)
+    for text in (b"zork", b"calm"):
+        p, q = sampled.chances(text)[0], whole.chances(text)[0]
+        assert abs(np.log(p / (1 - p)) - np.log(q / (1 - q))) < 0.6
+
+
 def test_toxicity_without_labels_or_text(spark):
     docs = spark.createDataFrame([(0, None), (1, ""), (2, "a b")], "doc_id bigint, text string")
     for labels in ([], [(2, 0)], [(2, None)], [(0, 1), (1, 0)]):
