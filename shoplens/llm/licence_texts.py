@@ -53,7 +53,87 @@ TEXTS = {
 }
 
 
+BSD_START = """
+    Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+    conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
+    following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and
+    the following disclaimer in the documentation and/or other materials provided with the distribution."""
+BSD_NAMES = """
+    3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived
+    from this software without specific prior written permission."""
+BSD_END = """
+    THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT
+    NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL
+    THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES
+    (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+    INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE
+    OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+GNU_NOTICE = """
+    This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free
+    Software Foundation; either version {version} of the License, or (at your option) any later version. This {work} is distributed in
+    the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A
+    PARTICULAR PURPOSE. See the GNU {name} for more details."""
+GNU = [("GPL-2.0", "General Public License", "2"), ("LGPL-2.1", "Lesser General Public License", "2.1"),
+       ("LGPL-3.0", "Lesser General Public License", "3"), ("AGPL-3.0", "Affero General Public License", "3")]
+
+CC_NOTICE = """
+    This work is licensed under the Creative Commons {name} 4.0 International License. To view a copy of this license, visit
+    http://creativecommons.org/licenses/{path}/4.0/ or send a letter to Creative Commons, PO Box 1866, Mountain View, CA 94042, USA."""
+CC_START = """
+    Creative Commons {name} 4.0 International Public License By exercising the Licensed Rights (defined below), You accept and agree to
+    be bound by the terms and conditions of this Creative Commons {name} 4.0 International Public License ("Public License")."""
+CC = {"by": "Attribution", "by-sa": "Attribution-ShareAlike", "by-nc": "Attribution-NonCommercial", "by-nd": "Attribution-NoDerivatives",
+      "by-nc-sa": "Attribution-NonCommercial-ShareAlike", "by-nc-nd": "Attribution-NonCommercial-NoDerivatives"}
+
+COPYING = "Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed."
+#: Notices of works, and the beginnings of licences that are too long to compare whole.
+NOTICES_AND_STARTS = [
+    ("BSD-2-Clause", BSD_START + BSD_END),
+    ("BSD-3-Clause", BSD_START + BSD_NAMES + BSD_END),
+    *[(licence, GNU_NOTICE.format(work=work, name=name, version=version)) for licence, name, version in GNU for work in ("program", "library")],
+    *[(f"CC-{path.upper()}-4.0", text.format(name=name, path=path)) for path, name in CC.items() for text in (CC_NOTICE, CC_START)],
+    ("CC0-1.0", """
+        To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."""),
+    ("CC0-1.0", """
+        The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related Rights (defined below)
+        upon the creator and subsequent owner(s) (each and all, an "owner") of an original work of authorship and/or a database (each, a
+        "Work")."""),
+    ("MPL-2.0", """
+        This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with
+        this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
+    ("MPL-2.0", """
+        Mozilla Public License Version 2.0 1. Definitions 1.1. "Contributor" means each individual or legal entity that creates,
+        contributes to the creation of, or owns Covered Software. 1.2. "Contributor Version" means the combination of the Contributions of
+        others (if any) used by a Contributor and that particular Contributor's Contribution."""),
+    ("Apache-2.0", """
+        Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND
+        DISTRIBUTION 1. Definitions. "License" shall mean the terms and conditions for use, reproduction, and distribution as defined by
+        Sections 1 through 9 of this document."""),
+    ("GPL-2.0", f"""
+        GNU GENERAL PUBLIC LICENSE Version 2, June 1991 Copyright (C) 1989, 1991 Free Software Foundation, Inc., 51 Franklin Street, Fifth
+        Floor, Boston, MA 02110-1301 USA {COPYING} Preamble The licenses for most software are designed to take away your freedom to share
+        and change it. By contrast, the GNU General Public License is intended to guarantee your freedom to share and change free
+        software--to make sure the software is free for all its users."""),
+    ("LGPL-2.1", f"""
+        GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999 Copyright (C) 1991, 1999 Free Software Foundation, Inc. 51 Franklin
+        Street, Fifth Floor, Boston, MA 02110-1301 USA {COPYING} [This is the first released version of the Lesser GPL. It also counts as
+        the successor of the GNU Library Public License, version 2, hence the version number 2.1.]"""),
+    ("GPL-3.0", f"""
+        GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/> {COPYING}
+        Preamble The GNU General Public License is a free, copyleft license for software and other kinds of works."""),
+    ("LGPL-3.0", f"""
+        GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>
+        {COPYING} This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU
+        General Public License, supplemented by the additional permissions listed below."""),
+    ("AGPL-3.0", f"""
+        GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007 Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>
+        {COPYING} Preamble The GNU Affero General Public License is a free, copyleft license for software and other kinds of works,
+        specifically designed to ensure cooperation with the community in the case of network server software."""),
+]
+
+
 def templates() -> list[tuple[str, str]]:
     """``(licence, text)`` of every notice and longer text."""
     notices = [(licence, f"{opening} {name}") for licence, names in NAMES.items() for name in names for opening in OPENINGS]
-    return notices + list(TEXTS.items())
+    return notices + NOTICES_AND_STARTS + list(TEXTS.items())

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shoplens.llm import licences, neighbours, tokens, toxicity, webpages
+from shoplens.llm.licence_texts import NAMES
 
 # --- tokens -----------------------------------------------------------------------------------
 
@@ -109,6 +110,17 @@ def test_licence_passages_are_found_anywhere_in_a_text():
     assert [m[0] for m in found.find(" ".join(words).encode())] == ["MIT"]
 
 
+def test_each_licence_is_told_from_its_relatives():
+    texts = licences.templates()
+    found = licences.Templates(texts)
+    assert {name for name, text in texts if len(text.split()) > 15} >= set(NAMES)
+    for name, text in texts:
+        filler = "some words before and after that say nothing of it " * 5
+        assert {m[0] for m in found.find(f"{filler}. {text} {filler}".encode())} == {name}, text
+    bsd = dict(texts)["BSD-3-Clause"].replace("the copyright holder nor", "Example University nor")
+    assert [m[0] for m in found.find(bsd.encode())] == ["BSD-3-Clause"]
+
+
 def test_pruning_drops_no_match():
     texts = [("x", "a b c d e f"), ("y", "b c d"), ("z", "d e f g h a b")]
     found = licences.Templates(texts, min_dice=0.6)
