@@ -121,13 +121,13 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
-def in_known_language(docs: DataFrame, labelled: DataFrame, min_score: float = 0.5) -> DataFrame:
+def in_known_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose text is in a language learned from ``labelled``, unchanged.
 
-    Rows go if their text has no letter, or if no language is likelier than all others together.
+    Rows go if their text has no letter. A text that several languages share stays, however low its score.
     """
     found = docs.select(F.struct("*").alias("row"), predicted(F.col("text"), learn(labelled), docs.sparkSession).alias("found"))
-    return found.where((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= min_score)).select("row.*")
+    return found.where(F.col("found.lang") != UNKNOWN).select("row.*")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

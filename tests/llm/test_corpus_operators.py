@@ -263,6 +263,11 @@ def test_texts_without_letters_have_no_language(spark, odd):
     assert kept.schema == odd.schema and {1, 2, 3, 7}.isdisjoint(r.doc_id for r in kept.collect())
 
 
+def test_texts_that_several_languages_share_are_kept(spark):
+    docs = spark.createDataFrame([(i, "Radio, taxi, hotel", lang) for i, lang in enumerate(("de", "en", "fr"))], "doc_id bigint, text string, lang string")
+    assert language.in_known_language(docs, docs).count() == 3
+
+
 def test_long_texts_are_scored_in_full():
     counts = np.zeros((2, language.BUCKETS))
     counts[0] += np.bincount(language.grams("aaaa bbbb"), minlength=language.BUCKETS)
