@@ -49,10 +49,15 @@ def closeness(vectors: np.ndarray, pivots: np.ndarray, nearest: int) -> np.ndarr
 def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
                   pivots: np.ndarray, k: int, compared: float, nearest: int) -> list[tuple]:
     """``query_id``, ``vec_id`` and ``score`` arrays: the ``k`` best found of this block for each query."""
-    files = np.ascontiguousarray(closeness(vectors, pivots, nearest).T)
+    # One more component makes vectors and pivots equally long and is zero for queries. So the nearest are those
+    # with the largest inner product, long vectors at a wider angle too.
+    squares, pivot_squares = (vectors**2).sum(axis=1), (pivots**2).sum(axis=1)
+    longest = max(squares.max(), pivot_squares.max())
+    pivots = np.column_stack([pivots, np.sqrt(longest - pivot_squares)])
+    files = np.ascontiguousarray(closeness(np.column_stack([vectors, np.sqrt(longest - squares)]), pivots, nearest).T)
     take = min(len(ids), max(5 * k, LEAST_COMPARED, int(compared * len(ids))))
     out = []
-    for query, query_id, near in zip(queries, query_ids, closeness(queries, pivots, nearest)):
+    for query, query_id, near in zip(queries, query_ids, closeness(np.column_stack([queries, np.zeros(len(queries))]), pivots, nearest)):
         # The footrule distance is a constant less twice this sum over the pivots of both.
         shared = np.zeros(len(ids), np.uint16)
         for pivot in np.flatnonzero(near):

@@ -237,6 +237,18 @@ def test_neighbours_are_found_with_ties_and_odd_vectors(spark):
     assert hits >= 0.9 * 20 * 150
 
 
+def test_long_vectors_at_a_wider_angle_are_found():
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(200, 32))[rng.integers(0, 200, 12_000)] + 0.7 * rng.normal(size=(12_000, 32))
+    x *= (np.exp(rng.normal(size=12_000)) / np.linalg.norm(x, axis=1))[:, None]
+    ids, hits = np.arange(12_000), 0
+    for query, (_, found, _) in enumerate(neighbours.best_in_block(x[:100], ids[:100], x, ids, x[-256:], 20, 0.1, 64)):
+        scores = x @ x[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20]) & set(found))
+    assert hits >= 0.95 * 20 * 100
+
+
 def test_neighbours_of_few_or_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [0.5, 0.5])], "vec_id bigint, embedding array<double>")
     found = neighbours.nearest_neighbours(few, F.col("vec_id") == 0).orderBy("rank").collect()
