@@ -7,9 +7,9 @@ common dictionary. Whether symbols merge depends only on their nearest neighbour
 carries the range of words that decided on it, so a passage that holds this range has that symbol in every document.
 
 Symbols serve twice. One of ``span`` words or more stands for a whole passage: where an earlier document
-has it too, the passage is a repeat. Elsewhere, each window of ``span`` words is known by the highest symbol
-that it decides by itself. Only windows whose symbol occurs in several documents are compared word for
-word, by their 128-bit names.
+has it too, the passage is a repeat. Elsewhere, each window of ``span`` words is known by one phrase of
+three symbols that it decides by itself: the one with the lowest name. Only windows whose phrase occurs in
+several documents are compared word for word, by their 128-bit names.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,8 +29,8 @@ from shoplens.sources.tables import load
 SPAN = 50
 #: Bytes of text that are renamed at once; a longer text is one block by itself.
 BLOCK_BYTES = 1 << 20
-#: Rounds whose symbols tell windows apart; later symbols are too long to lie in one.
-TOLD_BY = 9
+#: Rounds whose symbols tell windows apart: the fourth, and words for windows that it leaves in one piece.
+TOLD_BY = (4, 0)
 def _mixed(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit numbers over all bits."""
     for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
@@ -104,7 +105,7 @@ def signs(words: np.ndarray, edge: np.ndarray, span: int) -> list[np.ndarray]:
     """``name`` (two rows), ``start``, ``length`` and ``whole`` of what tells long repeats in some texts.
 
     With ``whole``, the name stands for the ``length`` words from ``start``. Otherwise its first row is the
-    highest symbol of the ``length`` windows that start there and after it.
+    phrase of the ``length`` windows that start there and after it.
     """
     at = np.arange(len(edge), dtype=np.int32)
     rounds = [Symbols(words, at, at + 1, at, at + 1, edge)]
@@ -113,22 +114,30 @@ def signs(words: np.ndarray, edge: np.ndarray, span: int) -> list[np.ndarray]:
     while len(rounds[-1].edge) > least:
         now, new = rounds[-1].renamed(len(rounds))
         rounds.append(now)
-        long = np.flatnonzero(new & (now.end - now.start >= span))
-        found.append((now.name.take(long, axis=1), now.start[long], now.end[long] - now.start[long]))
+        size = now.end - now.start
+        long = np.flatnonzero(new & (size >= span))
+        found.append((now.name.take(long, axis=1), now.start[long], size[long]))
     whole = sum(len(start) for _, start, _ in found)
 
     gaps = np.append(0, np.cumsum(edge))
     windows = np.flatnonzero(gaps[span:] == gaps[:-span]).astype(np.int32) if len(edge) >= span else at[:0]
-    # From the last round back: the first symbol decided by words of the window. The first round has one for each.
-    highest, left = np.zeros(len(windows), np.uint64), np.arange(len(windows))
-    for now in reversed(rounds[:TOLD_BY]):
-        if (now.high - now.low)[~now.edge].min(initial=span + 1) <= span:
-            first = np.searchsorted(now.low, windows[left])
-            inside = now.high.take(first, mode="clip") <= windows[left] + span
-            highest[left[inside]] = now.name[0][first[inside]]
-            left = left[~inside]
-    first = np.flatnonzero(np.append(True, (np.diff(windows) > 1) | (highest[1:] != highest[:-1]))[:len(windows)])
-    found.append((np.stack([highest[first], np.zeros(len(first), np.uint64)]), windows[first],
+    lowest, left = np.zeros(len(windows), np.uint64), np.arange(len(windows))
+    for now in [rounds[r] for r in TOLD_BY if r < len(rounds)]:
+        first, last = now.name[0][:-2], now.name[0][2:]
+        phrases = [_joined(_joined(first, now.name[0][1:-1], PAIR), last, PAIR)]
+        while 2 ** len(phrases) < span:  # the lowest of two, four, ... phrases from each place on
+            half = min(2 ** len(phrases) // 2, len(first))
+            phrases.append(np.minimum(phrases[-1], np.append(phrases[-1][half:], phrases[-1][len(first) - half:])))
+        begin = np.searchsorted(now.low[:-2], windows[left])
+        count = np.searchsorted(now.high[2:], windows[left] + span, "right") - begin
+        inside = count > 0
+        begin, count = begin[inside], count[inside]
+        power = np.frexp(count)[1] - 1
+        phrases = np.stack(phrases)
+        lowest[left[inside]] = np.minimum(phrases[power, begin], phrases[power, begin + count - (1 << power)])
+        left = left[~inside]
+    first = np.flatnonzero(np.append(True, (np.diff(windows) > 1) | (lowest[1:] != lowest[:-1]))[:len(windows)])
+    found.append((np.stack([lowest[first], np.zeros(len(first), np.uint64)]), windows[first],
                   np.diff(np.append(first, len(windows)))))
     return [np.concatenate([f[i] for f in found], axis=-1) for i in range(3)] + [np.arange(whole + len(first)) < whole]
 
@@ -181,20 +190,34 @@ def _signs(span: int) -> Callable:
 def _marked(ranges: pa.Scalar, size: int, cut: int = 0) -> np.ndarray:
     """Which of ``size`` places lie in any of the ranges ``start, length``, each shorter by ``cut``."""
     start, length = (ranges.values.field(i).to_numpy() for i in (0, 1))
-    edges = np.bincount(start, minlength=size + 1) - np.bincount(start + length - cut, minlength=size + 1)
+    ends = np.minimum(start + length - cut, size)
+    edges = np.bincount(np.minimum(start, size), minlength=size + 1) - np.bincount(ends, minlength=size + 1)
     return np.cumsum(edges[:size]) > 0
 
 
+def _unknown(span: int) -> Callable:
+    """The ranges of ``open`` with any window that isn't part of a passage already known as a repeat."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, ranges = [np.empty(0, bool)], batch["open"].flatten()
+            for known, windows in zip(batch["known"], batch["open"]):
+                start, length = (windows.values.field(i).to_numpy() for i in (0, 1))
+                told = np.append(0, np.cumsum(_marked(known, max(start + length, default=0), span - 1)))
+                found.append(told[start + length] - told[start] < length)
+            row, left = pc.list_parent_indices(batch["open"]), pa.array(np.concatenate(found))
+            yield pa.RecordBatch.from_arrays(
+                [c.filter(left) for c in (batch["doc_id"].take(row), batch["key"].take(row), *ranges.flatten())],
+                ["doc_id", "key", "start", "length", "a", "later"])
+    return find
+
+
 def _windows(span: int) -> Callable:
-    """Names of the windows that may repeat and don't lie in a passage already known as a repeat."""
+    """Names of the windows in the ranges ``open``."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, words, edge, starts in _blocks(batches):
             sizes = np.diff(np.append(starts, len(edge))) - 1
-            found = []
-            for i, size in enumerate(sizes):
-                asked = np.flatnonzero(_marked(rows["open"][i], size) & ~_marked(rows["known"][i], size, span - 1))
-                found.append((np.full(len(asked), i), asked))
-            row, at = (np.concatenate(x) for x in zip(*found))
+            found = [np.flatnonzero(_marked(windows, size)) for windows, size in zip(rows["open"], sizes)]
+            row, at = np.repeat(np.arange(len(found)), list(map(len, found))), np.concatenate(found)
             names = window_names(words, span)[:, starts[row] + at]
             yield _output(rows, row, np.ascontiguousarray(names), start=at.astype(np.int32))
     return find
@@ -225,21 +248,23 @@ def without_repeats(docs: DataFrame, span: int = SPAN) -> DataFrame:
     the same id take nothing from each other.
     """
     keys = ["doc_id", "key"]
-    rows = docs.select("doc_id", F.xxhash64("text").alias("key"), "text")
+    rows = docs.select("doc_id", F.hash("text").alias("key"), "text")
     named = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType()), docs.schema["doc_id"],
-                          T.StructField("key", T.LongType()), T.StructField("start", T.IntegerType())])
+                          T.StructField("key", T.IntegerType()), T.StructField("start", T.IntegerType())])
     found = stored(rows.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(
         _signs(span), T.StructType([*named.fields]).add("length", "integer").add("whole", "boolean")), "repeats")
-    shared = _shared(found)
-    earlier = F.col("first") < F.col("doc_id")
-    place = F.struct("start", "length")
-    clues = stored(found.join(shared, ["a", "b"]).groupBy(*keys).agg(
-        F.collect_list(F.when(F.col("whole") & earlier, place)).alias("known"),
-        F.collect_list(F.when(~F.col("whole"), place)).alias("open")), "repeats")
-
-    windows = stored(rows.join(clues.where(F.size("open") > 0), keys).mapInArrow(_windows(span), named), "repeats")
-    again = (windows.join(_shared(windows), ["a", "b"]).where(earlier)
-             .select(*keys, "start", F.lit(span).alias("length")))
+    place, later = F.struct("start", "length"), F.col("first") < F.col("doc_id")
+    clues = stored(found.join(_shared(found), ["a", "b"]).groupBy(*keys).agg(
+        F.collect_list(F.when(F.col("whole") & later, place)).alias("known"),
+        F.collect_list(F.when(~F.col("whole"), F.struct("start", "length", "a", later.alias("later")))).alias("open")), "repeats")
+
+    # The first document with a phrase tells its windows only if a later one asks for them.
+    ranges = T.StructType([docs.schema["doc_id"]]).add("key", "integer").add("start", "integer").add("length", "integer")
+    asked = stored(clues.mapInArrow(_unknown(span), ranges.add("a", "long").add("later", "boolean")), "repeats")
+    open_ranges = (asked.join(asked.where("later").select("a").distinct(), "a", "left_semi")
+                   .groupBy(*keys).agg(F.collect_list(place).alias("open")))
+    windows = stored(rows.join(open_ranges, keys).mapInArrow(_windows(span), named), "repeats")
+    again = windows.join(_shared(windows), ["a", "b"]).where(later).select(*keys, "start", F.lit(span).alias("length"))
     repeats = (clues.select(*keys, F.inline("known")).unionByName(again)
                .groupBy(*keys).agg(F.collect_list(place).alias("repeats")))
     out = T.StructType([docs.schema["doc_id"]]).add("n_words", "long").add("n_removed", "long").add("kept", "string")
