@@ -272,9 +272,12 @@ def without_repeats(docs: DataFrame, span: int = SPAN) -> DataFrame:
 
 
 def _shared(names: DataFrame) -> DataFrame:
-    """Names that several documents have, with the smallest id among these."""
-    return (names.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-            .where("first < last").drop("last"))
+    """Names that several documents have, with the smallest id among these.
+
+    Stored, so that Spark can split the join of a name that very many documents have.
+    """
+    return stored(names.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                  .where("first < last").drop("last"), "repeats")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
