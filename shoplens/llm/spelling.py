@@ -135,6 +135,10 @@ def near_in_cell(words: list[str], asking: list[str]) -> tuple[np.ndarray, np.nd
     counts, wanted = letter_counts(long), letter_counts(short)
     found = [(np.empty(0, int), np.empty(0, int))]
     for leaf, rows in Tree(counts, LEAF_WORDS).reached(wanted, ANY, ANY if long.shape[1] == short.shape[1] else NONE):
+        # The box around a leaf's words keeps most of those away that its borders let in.
+        here = wanted[rows]
+        low, high = counts[leaf.rows].min(axis=0), counts[leaf.rows].max(axis=0)
+        rows = rows[(np.maximum(low - here, 0) + np.maximum(here - high, 0)).sum(axis=1) <= 2]
         for part in np.array_split(rows, 1 + len(rows) // 4096):
             close = np.abs(wanted[part][:, None] - counts[leaf.rows][None]).sum(axis=2) <= 2
             a, b = np.nonzero(close)
@@ -151,7 +155,8 @@ def near_words(words: DataFrame) -> DataFrame:
     held = dict(words.groupBy(F.length("word")).count().where(F.col("count") > CELL_WORDS).collect())
     # Only borders come from the sample; every word is dealt to a cell.
     sample: dict[int, list[str]] = {}
-    some = words.where(F.length("word").isin(list(held))).orderBy(F.xxhash64("word")).limit(SAMPLE_WORDS)
+    one_in = 1 + sum(held.values()) // SAMPLE_WORDS
+    some = words.where(F.length("word").isin(list(held)) & (F.pmod(F.xxhash64("word"), F.lit(one_in)) == 0))
     for (word,) in some.select("word").collect():
         sample.setdefault(len(word), []).append(word)
     trees = spark.sparkContext.broadcast({
