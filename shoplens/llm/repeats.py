@@ -31,6 +31,8 @@ SPAN = 50
 BLOCK_BYTES = 1 << 20
 #: Rounds whose symbols tell windows apart: the fourth, and words for windows that it leaves in one piece.
 TOLD_BY = (4, 0)
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit numbers over all bits."""
     for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
