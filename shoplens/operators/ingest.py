@@ -43,27 +43,50 @@ def _bad_json() -> Column:
 def _text_after_object() -> Column:
     """Whether more than white space follows the object, which the parser doesn't look at.
 
-    With one pair of braces, nothing can follow. Otherwise the value must be one element as an array.
+    Nothing follows if the first closing brace is the last character. Otherwise the value must be one element as an array.
     """
-    flat = F.col("value").rlike(r"^\s*\{[^{}]*\}\s*$")
+    flat = F.instr("value", "}") == F.length(F.rtrim("value"))
     alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), "value", F.lit("]"))), F.lit(0)) == 1
     return ~flat & ~(alone & F.col("value").rlike(r"\}\s*$"))
 
 
-def _blank(c: Column) -> Column:
-    return c.isNull() | (c == "")
+def _json_type(field: str) -> Column:
+    """The type that a field of the value has in JSON, such as ``STRING``, ``BIGINT``, ``BOOLEAN`` or ``ARRAY<STRING>``."""
+    return F.schema_of_variant(F.try_variant_get(F.try_parse_json("value"), f"$.{field}", "variant"))
 
 
-def _whole_ms(text: Column) -> Column:
-    """Epoch ms from a JSON number or digit string; null when not a whole number that has a date."""
+def _missing(field: str, numbers: bool = True) -> Column:
+    """Whether a field holds no text, and no number where ``numbers`` count as their text.
+
+    Only text that a value of another type could give is looked at in the JSON again.
+    """
+    text = F.col("_j")[field]
+    doubtful = text.rlike(r"^(true$|false$|[\[{]" + ("" if numbers else r"|-?[0-9][0-9.eE+-]*$") + ")")
+    other = F.coalesce(_json_type(field).rlike("^(BOOLEAN|ARRAY|OBJECT" + ("" if numbers else "|BIGINT|DECIMAL|DOUBLE") + ")"),
+                       F.lit(False))
+    return text.isNull() | (text == "") | F.when(doubtful, other).otherwise(False)
+
+
+def _whole_ms(signed_text: bool) -> Column:
+    """Epoch ms from a whole JSON number or a text of digits; null when it has no date.
+
+    ``signed_text`` allows a sign in a text too.
+    """
+    text = F.col("_j.ts")
     ms = text.try_cast("bigint")
-    return F.when(text.rlike(r"^-?[0-9]+$") & ms.between(FIRST_MS, LAST_MS), ms)
+    if signed_text:
+        whole = text.rlike(r"^[+-]?[0-9]+$")
+    else:
+        whole = text.rlike(r"^[0-9]+$") | F.when(text.rlike(r"^-[0-9]+$"), _json_type("ts") != "STRING").otherwise(False)
+    return F.when(whole & ms.between(FIRST_MS, LAST_MS), ms)
 
 
 def _event_rows(msgs: DataFrame, fields: list[str], tz: str) -> DataFrame:
-    parsed = _parse(msgs, fields + ["ts"]).withColumn("_ts", _whole_ms(F.col("_j.ts")))
+    """Launches or actions. A launch's device may be a number, an action's time a text with a sign."""
+    launch = fields == LAUNCH_FIELDS
+    parsed = _parse(msgs, fields + ["ts"]).withColumn("_ts", _whole_ms(signed_text=not launch))
     reason = (F.when(_bad_json(), "bad_json")
-              .when(_blank(F.col("_j.mid")), "missing_key")
+              .when(_missing("mid", numbers=launch), "missing_key")
               .when(F.col("_ts").isNull(), "bad_time"))
     log_date, log_hour = epoch_date_hour(F.col("_ts"), tz)
     return parsed.select(
@@ -78,8 +101,8 @@ def _order_rows(msgs: DataFrame, keys: list[str] | None = None) -> DataFrame:
     parsed = _parse(msgs, ORDER_FIELDS)
     ct = F.col("_j.create_time")
     reason = (F.when(_bad_json(), "bad_json")
-              .when(_blank(F.col("_j.id")), "missing_key")
-              .when(ct.isNull() | (F.instr(ct, " ") == 0), "bad_time"))
+              .when(_missing("id"), "missing_key")
+              .when(_missing("create_time") | (F.instr(ct, " ") == 0), "bad_time"))
     create_date, create_hour = order_date_hour(ct)
     cols = []
     for f in ORDER_FIELDS:

@@ -21,12 +21,18 @@ _PARSED = """
 _EVENT_CLASSIFIED = """
 {name}_c AS (
   SELECT *, CASE WHEN j IS NULL THEN 'bad_json'
-                 WHEN coalesce(j->>'mid', '') = '' THEN 'missing_key'
-                 WHEN NOT coalesce(regexp_full_match(j->>'ts', '-?[0-9]+'), false)
+                 WHEN coalesce(j->>'mid', '') = '' OR json_type(j, '$.mid') NOT IN ({key_types}) THEN 'missing_key'
+                 WHEN NOT coalesce(regexp_full_match(j->>'ts', CASE json_type(j, '$.ts') WHEN 'VARCHAR' THEN '{digits}'
+                                                                                       ELSE '-?[0-9]+' END), false)
                       OR try_cast(j->>'ts' AS BIGINT) IS NULL THEN 'bad_time' END AS reason
   FROM {name}_rows
 )"""
 
+# A launch's device may be a number and its time text of digits; an action's device is text and its time may have a sign.
+_NUMBERS = "'UBIGINT', 'BIGINT', 'HUGEINT', 'UHUGEINT', 'DOUBLE'"
+_LAUNCH_RULES = {"key_types": f"'VARCHAR', {_NUMBERS}", "digits": "[0-9]+"}
+_ACTION_RULES = {"key_types": "'VARCHAR'", "digits": "[+-]?[0-9]+"}
+
 _LAUNCH_FIELDS = ["mid", "uid", "appid", "area", "os", "ch", "type", "vs"]
 _ACTION_FIELDS = ["mid", "uid", "appid", "area", "os", "type", "evid", "pgid", "npgid", "itemid"]
 _ORDER_FIELDS = ["id", "province_id", "consignee", "order_comment", "consignee_tel", "order_status",
@@ -38,7 +44,7 @@ def _fields(fields: list[str]) -> str:
     return ", ".join(f"j->>'{f}' AS {f}" for f in fields)
 
 
-LAUNCHES = ("WITH" + _PARSED.format(name="launch", table="launch_msgs") + "," + _EVENT_CLASSIFIED.format(name="launch")
+LAUNCHES = ("WITH" + _PARSED.format(name="launch", table="launch_msgs") + "," + _EVENT_CLASSIFIED.format(name="launch", **_LAUNCH_RULES)
             + """,
 launches AS (
   SELECT msg_partition, msg_offset, arrived_at, """ + _fields(_LAUNCH_FIELDS) + """,
@@ -53,7 +59,7 @@ dau AS (
 )
 """)
 
-ACTIONS = ("WITH" + _PARSED.format(name="action", table="action_msgs") + "," + _EVENT_CLASSIFIED.format(name="action")
+ACTIONS = ("WITH" + _PARSED.format(name="action", table="action_msgs") + "," + _EVENT_CLASSIFIED.format(name="action", **_ACTION_RULES)
            + """,
 actions AS (
   SELECT msg_partition, msg_offset, """ + _fields(_ACTION_FIELDS) + """,
@@ -68,7 +74,7 @@ _ORDER_CLASSIFIED = """
 order_c AS (
   SELECT *, CASE WHEN j IS NULL THEN 'bad_json'
                  WHEN coalesce(j->>'id', '') = '' THEN 'missing_key'
-                 WHEN j->>'create_time' IS NULL OR strpos(j->>'create_time', ' ') = 0 THEN 'bad_time' END AS reason
+                 WHEN j->>'create_time' IS NULL OR json_type(j, '$.create_time') <> 'VARCHAR' OR strpos(j->>'create_time', ' ') = 0 THEN 'bad_time' END AS reason
   FROM order_rows
 )"""
 
@@ -103,9 +109,9 @@ INGEST_EVENT_LOG = ACTIONS + f"SELECT {_ACTION_OUT} FROM actions"
 INGEST_ORDERS = ORDERS + f"SELECT msg_partition, msg_offset, {_ORDER_OUT} FROM order_records"
 
 INGEST_REJECTS = ("WITH" + _PARSED.format(name="launch", table="launch_msgs") + ","
-                  + _EVENT_CLASSIFIED.format(name="launch") + ","
+                  + _EVENT_CLASSIFIED.format(name="launch", **_LAUNCH_RULES) + ","
                   + _PARSED.format(name="action", table="action_msgs") + ","
-                  + _EVENT_CLASSIFIED.format(name="action") + ","
+                  + _EVENT_CLASSIFIED.format(name="action", **_ACTION_RULES) + ","
                   + _PARSED.format(name="order", table="order_msgs") + "," + _ORDER_CLASSIFIED + """
 SELECT 'launch' AS topic, msg_partition, msg_offset, value, reason FROM launch_c WHERE reason IS NOT NULL
 UNION ALL SELECT 'action', msg_partition, msg_offset, value, reason FROM action_c WHERE reason IS NOT NULL
@@ -526,9 +532,9 @@ FROM (
 
 
 TOPIC_HEALTH = ("WITH" + _PARSED.format(name="launch", table="launch_msgs") + ","
-                + _EVENT_CLASSIFIED.format(name="launch") + ","
+                + _EVENT_CLASSIFIED.format(name="launch", **_LAUNCH_RULES) + ","
                 + _PARSED.format(name="action", table="action_msgs") + ","
-                + _EVENT_CLASSIFIED.format(name="action") + ","
+                + _EVENT_CLASSIFIED.format(name="action", **_ACTION_RULES) + ","
                 + _PARSED.format(name="order", table="order_msgs") + "," + _ORDER_CLASSIFIED
                 + _health("launch", "launch_msgs", "launch_c",
                           "strftime(epoch_ms(try_cast(c.j->>'ts' AS BIGINT)), '%Y-%m-%d')")

@@ -1,7 +1,7 @@
 from decimal import Decimal
 
 from shoplens.operators import ingest
-from tests.helpers import T0, launch, msg, rows, topic_df
+from tests.helpers import T0, action, launch, msg, rows, topic_df
 
 
 def test_launch_validity_and_reasons(spark):
@@ -32,6 +32,28 @@ def test_launch_validity_and_reasons(spark):
         (7, "bad_json"), (8, "bad_json")]
 
 
+def test_keys_and_times_of_other_json_types(spark):
+    # Made-up records whose fields aren't the text or number that they should be.
+    devices = [True, ["x"], {"a": 1}, 7, "7", "true", "[x]", "-5"]
+    launches = topic_df(spark, [msg(i, launch(mid, "1", T0)) for i, mid in enumerate(devices)])
+    assert rows(ingest.startup_logs(launches), "msg_offset", "mid") == [(3, "7"), (4, "7"), (5, "true"), (6, "[x]"), (7, "-5")]
+    assert rows(ingest.rejects(launches, "launch"), "msg_offset", "reason") == [(i, "missing_key") for i in range(3)]
+    actions = topic_df(spark, [msg(i, action(mid, "1", "share", T0)) for i, mid in enumerate(devices)])
+    assert rows(ingest.event_logs(actions), "msg_offset") == [(4,), (5,), (6,), (7,)]
+
+    times = ["-5", -5, "+5", "5", "5.0", True, [5], "", " 5"]
+    launches = topic_df(spark, [msg(i, launch("m", "1", ts)) for i, ts in enumerate(times)])
+    assert rows(ingest.startup_logs(launches), "msg_offset", "ts") == [(1, -5), (3, 5)]
+    actions = topic_df(spark, [msg(i, action("m", "1", "share", ts)) for i, ts in enumerate(times)])
+    assert rows(ingest.event_logs(actions), "msg_offset", "ts") == [(0, -5), (1, -5), (2, 5), (3, 5)]
+
+    orders = topic_df(spark, [msg(0, _order(True, "1")), msg(1, _order(["x"], "1")), msg(2, _order("1", "1", create_time=["a b"])),
+                              msg(3, _order("1", "1", create_time="[a b")), msg(4, _order("1", "1", create_time={"a": "b c"}))])
+    assert rows(ingest.orders(orders), "msg_offset", "create_date") == [(3, "[a")]
+    assert rows(ingest.rejects(orders, "order"), "msg_offset", "reason") == [
+        (0, "missing_key"), (1, "missing_key"), (2, "bad_time"), (4, "bad_time")]
+
+
 def test_zone_parameter(spark):
     df = topic_df(spark, [msg(0, launch("m", "u", 1704124800000))])
     assert rows(ingest.startup_logs(df, tz="Asia/Shanghai"), "log_date", "log_hour") == [("2024-01-02", "00")]
