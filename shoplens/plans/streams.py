@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shoplens.operators import reports
-from shoplens.schemas import ALERT_COLUMNS, DAU_COLUMNS, ORDER_COLUMNS
+from shoplens.schemas import DAU_COLUMNS, ORDER_COLUMNS
 from shoplens.session import run_folder
 from shoplens.sources import storage, tables
 from shoplens.sources.topics import change_stream, message_stream, topic_stream
-from shoplens.streaming import jobs, late_alerts, order_feed
+from shoplens.streaming import jobs, late_alerts, order_feed, pane_alerts
 
 _DAU_SCHEMA = ("log_date string, mid string, log_hour string, uid string, appid string, area string, os string, "
                "ch string, type string, vs string, ts bigint")
@@ -83,13 +83,16 @@ def gmv_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_stream(spark: SparkSession, data_dir: str, delay_ms: int = 60_000) -> DataFrame:
     """The alert collection after streaming the whole action topic and closing all windows."""
     base = run_folder(spark, "alert_stream")
-    paths = jobs.AlertPaths(alerts=f"{base}/alerts", events=f"{base}/events", progress=f"{base}/progress",
-                            checkpoint=f"{base}/checkpoint", rejects=f"{base}/rejects")
-    source = topic_stream(spark, tables.table_path(data_dir, "action_msgs"))
-    _run(jobs.start_alerts(source, paths, delay_ms, available_now=True))
-    jobs.close_alert_windows(spark, paths)
-    return _stored(spark, paths.alerts, "doc_id string, mid string, uids array<string>, item_ids array<string>, "
-                                        "events array<string>, ts bigint, alert_date string").select(*ALERT_COLUMNS)
+    paths = pane_alerts.PanePaths(alerts=f"{base}/alerts", checkpoint=f"{base}/checkpoint", rejects=f"{base}/rejects")
+    end = pane_alerts.closing_record(spark)
+    end.where("false").write.parquet(f"{base}/end")
+    source = topic_stream(spark, tables.table_path(data_dir, "action_msgs")).unionByName(topic_stream(spark, f"{base}/end"))
+    for job in pane_alerts.start_pane_alerts(source, paths, delay_ms, available_now=True):
+        _run(job)
+    end.write.mode("append").parquet(f"{base}/end")
+    for job in pane_alerts.start_pane_alerts(source, paths, delay_ms, available_now=True):
+        _run(job)
+    return pane_alerts.read_alerts(spark, paths)
 
 
 def alert_stream_late_events(spark: SparkSession, data_dir: str, delay_ms: int = 60_000) -> DataFrame:

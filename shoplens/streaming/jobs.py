@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.functions.timefmt import date_label
-from shoplens.operators import activity, alerts, cdc, ingest, revenue
-from shoplens.schemas import ALERT_COLUMNS, DAU_COLUMNS, ORDER_COLUMNS
+from shoplens.operators import activity, cdc, ingest, revenue
+from shoplens.schemas import DAU_COLUMNS, ORDER_COLUMNS
 from shoplens.sources import storage, versions
 
 BATCH_INTERVAL = "3 seconds"
@@ -170,7 +169,7 @@ def start_orders(source: DataFrame, paths: OrderPaths, available_now: bool = Fal
     return _trigger(writer, available_now).start()
 
 
-# --- coupon-abuse alerts -------------------------------------------------------------------------
+# --- stored actions for coupon-abuse alerts -------------------------------------------------------------------------
 
 @dataclass
 class AlertPaths:
@@ -186,85 +185,6 @@ ALERT_EVENT_SCHEMA = ("mid string, ts bigint, msg_offset bigint, msg_partition i
                       "itemid string, evid string, log_date string")
 
 
-def _progress(spark: SparkSession, path: str, before_batch: int):
-    """Greatest event time seen and the last closed window end, over batches before ``before_batch``."""
-    marks = [json.loads(text) for name, text in storage.read_markers(spark, path).items()
-             if name.isdigit() and int(name) < before_batch]
-    max_ts = max((m["max_ts"] for m in marks if m["max_ts"] is not None), default=None)
-    closed = max((m["closed"] for m in marks if m["closed"] is not None), default=None)
-    return max_ts, closed
-
-
-def _stored_events(spark: SparkSession, paths: AlertPaths, lo: int | None, hi: int | None) -> DataFrame:
-    ev = spark.read.schema(ALERT_EVENT_SCHEMA).parquet(paths.events)
-    if lo is not None:
-        ev = ev.where((F.col("ts") >= lo) & (F.col("log_date") >= date_label(F.lit(lo))))
-    if hi is not None:
-        ev = ev.where((F.col("ts") < hi) & (F.col("log_date") <= date_label(F.lit(hi))))
-    # Replayed batches may have stored a record twice; the window pass collapses copies.
-    return ev
-
-
-def _emit(spark: SparkSession, paths: AlertPaths, ends_after: int | None, ends_upto: int | None,
-          length_ms: int, slide_ms: int) -> None:
-    lo = None if ends_after is None else ends_after + slide_ms - length_ms
-    events = _stored_events(spark, paths, lo, ends_upto)
-    found = alerts.coupon_alerts(events, length_ms, slide_ms, ends_after=ends_after, ends_upto=ends_upto)
-    storage.upsert(spark, found.select(*ALERT_COLUMNS), paths.alerts, ["doc_id"], ["ts"], "alert_date",
-                   stable_partition=True)
-
-
-def alert_batch(batch: DataFrame, batch_id: int, paths: AlertPaths, delay_ms: int,
-                length_ms: int = alerts.WINDOW_MS, slide_ms: int = alerts.SLIDE_MS) -> None:
-    """One micro-batch of the alert job.
-
-    New actions are stored by date. The event-time watermark is the greatest ``ts``
-    seen (or arrival time, if that is earlier) minus ``delay_ms``; windows whose end has passed it since the previous batch
-    are closed now, evaluated from the stored actions, and upserted one alert per
-    device-minute (the later window of a minute wins). Actions later than the delay
-    miss windows that are already closed. Progress is one small file per batch, so a
-    replayed batch recomputes the same windows.
-    """
-    spark = batch.sparkSession
-    rows = ingest.classify(batch, "action").persist()
-    try:
-        stats = _batch_stats(rows, "log_date", "ts")
-        if stats["rejected"]:
-            _set_apart(ingest.rejected_rows(rows, "action"), paths.rejects)
-        if stats["dates"]:
-            (ingest.valid_rows(rows, "action").select(*ALERT_EVENT_COLUMNS)
-             .write.mode("append").partitionBy("log_date").parquet(paths.events))
-        prev_max, prev_closed = _progress(spark, paths.progress, batch_id)
-        max_ts = max([v for v in (prev_max, stats["max_ts"]) if v is not None], default=None)
-        closed = prev_closed
-        if max_ts is not None:
-            closed = ((max_ts - delay_ms) // slide_ms) * slide_ms
-            if prev_closed is not None:
-                closed = max(closed, prev_closed)
-            if prev_closed is None or closed > prev_closed:
-                _emit(spark, paths, prev_closed, closed, length_ms, slide_ms)
-        storage.write_marker(spark, f"{paths.progress}/{batch_id:020d}",
-                             json.dumps({"max_ts": max_ts, "closed": closed}))
-    finally:
-        rows.unpersist()
-
-
-def close_alert_windows(spark: SparkSession, paths: AlertPaths, length_ms: int = alerts.WINDOW_MS,
-                        slide_ms: int = alerts.SLIDE_MS) -> None:
-    """Close every window still open, as when the input ends (final watermark)."""
-    if not storage.exists(spark, paths.events):
-        return
-    _, prev_closed = _progress(spark, paths.progress, 1 << 62)
-    _emit(spark, paths, prev_closed, None, length_ms, slide_ms)
-
-
-def start_alerts(source: DataFrame, paths: AlertPaths, delay_ms: int = 60_000,
-                 available_now: bool = False) -> StreamingQuery:
-    writer = (source.writeStream.option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(lambda df, bid: alert_batch(df, bid, paths, delay_ms)))
-    return _trigger(writer, available_now).start()
-
-
 # --- change capture ---------------------------------------------------------------------------------
 
 def start_cdc(entries: DataFrame, out: str, checkpoint: str, database: str = "shop", table: str = "order_info",

@@ -8,11 +8,12 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from shoplens.operators import activity, alerts, ingest
 from shoplens.sources import storage
 from shoplens.sources.topics import change_stream, topic_stream
-from shoplens.streaming import jobs
+from shoplens.streaming import jobs, pane_alerts
 from tests.helpers import T0, launch, rows
 
 DAY = 86_400_000
@@ -89,23 +90,48 @@ def test_alert_stream_in_batches_equals_batch(spark, scratch, data_root):
     src = pq.read_table(f"{data_root}/sf0.001/action_msgs.parquet").sort_by("msg_offset")
     topic = f"{scratch}/actions"
     os.makedirs(topic)
-    step = src.num_rows // 4 + 1
-    paths = jobs.AlertPaths(alerts=f"{scratch}/alerts", events=f"{scratch}/ev", progress=f"{scratch}/pg",
-                            checkpoint=f"{scratch}/acp")
-    for i in range(4):
-        pq.write_table(src.slice(i * step, step).cast(ARROW_TOPIC), f"{topic}/{i:05d}.parquet")
+    step = src.num_rows // 3 + 1
+    paths = pane_alerts.PanePaths(alerts=f"{scratch}/alerts", checkpoint=f"{scratch}/acp", rejects=f"{scratch}/arej")
+
+    def run():
         # A delay longer than any lateness in the data: no action misses its windows.
-        jobs.start_alerts(topic_stream(spark, topic), paths, delay_ms=3 * DAY,
-                          available_now=True).awaitTermination()
-    jobs.close_alert_windows(spark, paths)
-    stored = spark.read.schema("doc_id string, mid string, uids array<string>, item_ids array<string>, "
-                               "events array<string>, ts bigint, alert_date string").parquet(paths.alerts)
+        for job in pane_alerts.start_pane_alerts(topic_stream(spark, topic), paths, delay_ms=3 * DAY, available_now=True):
+            job.awaitTermination()
+            assert job.exception() is None
+
+    for i in range(3):  # each run restarts from the checkpoint; some records come again
+        pq.write_table(src.slice(max(0, i * step - 20), step + 20).cast(ARROW_TOPIC), f"{topic}/{i:05d}.parquet")
+        run()
+    ahead = {"mid": "wrong clock", "ts": T0 + 3_000 * DAY}
+    _put(topic, 3, [(10**9, 0, T0, ahead)])
+    run()
     batch = alerts.coupon_alerts(ingest.event_logs(spark.read.parquet(f"{data_root}/sf0.001/action_msgs.parquet")))
     expected = _alert_rows(batch)
-    assert len(expected) > 0 and _alert_rows(stored) == expected
-    # Closing again (a replay of the final step) leaves the collection unchanged.
-    jobs.close_alert_windows(spark, paths)
-    assert _alert_rows(spark.read.schema(stored.schema).parquet(paths.alerts)) == expected
+    assert len(pane_alerts.read_alerts(spark, paths).collect()) < len(expected)
+    pane_alerts.closing_record(spark).write.mode("append").parquet(topic)
+    run()
+    run()
+    assert len(expected) > 0 and _alert_rows(pane_alerts.read_alerts(spark, paths)) == expected
+    rejected = {r.reason for r in spark.read.parquet(paths.rejects).collect()}
+    assert "clock_ahead" in rejected and len(rejected) > 1
+
+
+def test_one_busy_device_in_five_minutes(spark, scratch):
+    """A made-up device with very many actions: three accounts claim coupons, and a click comes later."""
+    topic = f"{scratch}/busy"
+    value = F.to_json(F.struct(F.lit("kiosk").alias("mid"), (F.lit(T0) + F.col("id") % 290_000).alias("ts"),
+                               F.when(F.col("id") % 1000 == 0, "coupon").otherwise("share").alias("evid"),
+                               (F.col("id") / 1000 % 5).cast("int").cast("string").alias("uid")))
+    spark.range(200_000).select(F.col("id").alias("msg_offset"), F.lit(0).alias("msg_partition"),
+                                F.timestamp_millis(F.lit(T0)).alias("arrived_at"), value.alias("value")).write.parquet(topic)
+    _put(topic, 1, [(10**9, 0, T0, {"mid": "kiosk", "uid": "1", "evid": "clickItem", "ts": T0 + 100_000})])
+    pane_alerts.closing_record(spark).write.mode("append").parquet(topic)
+    paths = pane_alerts.PanePaths(alerts=f"{scratch}/busy_alerts", checkpoint=f"{scratch}/bcp")
+    pane_alerts.start_pane_alerts(topic_stream(spark, topic), paths, 1, available_now=True)[0].awaitTermination()
+    found = {r.ts: len(r.events) for r in pane_alerts.read_alerts(spark, paths).collect()}
+    # Windows that hold the click give no alert: those that end in (T0 + 100 s, T0 + 400 s].
+    assert found and all(not T0 + 100_000 < ts <= T0 + 400_000 for ts in found)
+    assert found[T0 + 57_000] == 57_000
 
 
 def _alert_rows(df):
