@@ -66,3 +66,8 @@ def alert_doc_id(mid: Column, ts_ms: Column) -> Column:
     """Device id followed directly by the epoch minute of ``ts_ms``."""
     return F.concat(mid, F.floor(ts_ms / MINUTE_MS).cast("bigint").cast("string"))
 
+
+
+def order_time_ms(create_time: Column) -> Column:
+    """Epoch ms of a ``yyyy-MM-dd HH:mm:ss`` text in UTC; null when it can't be read."""
+    return F.unix_millis(F.try_to_timestamp(F.concat(create_time, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssXXX")))

@@ -502,6 +502,30 @@ LEFT JOIN shop_users u ON o.user_id = CAST(u.id AS VARCHAR)
 LEFT JOIN sku_catalog s ON l.sku_id = s.id
 WHERE o.id IS NULL OR u.id IS NULL OR s.id IS NULL"""
 
+SALE_DETAIL_AT_ORDER_TIME = SALES.rstrip() + _ENTRIES.replace("WITH", ",", 1).rstrip() + _ROWS + """,
+images AS (
+  SELECT seq, row_index, event_type, epoch_ms(executed_at) AS changed, r.before AS b, r.after AS a FROM row_changes
+  WHERE entry_type = 'ROWDATA' AND database = 'shop' AND table_name = 'user_info'
+),
+timed AS (SELECT id, user_id, epoch_ms(try_strptime(create_time, '%Y-%m-%d %H:%M:%S')) AS t FROM orders),
+buyers AS (
+  SELECT o.id, coalesce(
+    (SELECT max_by({'gender': """ + _image_value("a", "gender") + ", 'level': " + _image_value("a", "user_level") + """}, (seq, row_index))
+     FROM images WHERE """ + _image_value("a", "id") + """ = o.user_id AND event_type IN ('INSERT', 'UPDATE') AND changed <= o.t),
+    (SELECT min_by({'gender': """ + _image_value("b", "gender") + ", 'level': " + _image_value("b", "user_level") + """}, (seq, row_index))
+     FROM images WHERE """ + _image_value("b", "id") + """ = o.user_id AND event_type IN ('UPDATE', 'DELETE') AND changed > o.t)) AS held
+  FROM timed o
+)
+SELECT d.* REPLACE (
+  CASE WHEN held IS NULL THEN user_gender ELSE held.gender END AS user_gender,
+  CASE WHEN held IS NULL THEN user_level ELSE try_cast(held.level AS INTEGER) END AS user_level)
+FROM detail d JOIN buyers b ON b.id = d.order_id"""
+ORDER_ATTRIBUTION = LAUNCHES_AND_ORDERS + """
+SELECT o.id, o.user_id, o.create_date, o.total_amount, l.ts AS launch_ts, l.mid, l.os, l.ch, l.vs
+FROM orders o LEFT JOIN launches l
+  ON l.uid = o.user_id AND l.ts <= epoch_ms(try_strptime(o.create_time, '%Y-%m-%d %H:%M:%S'))
+QUALIFY row_number() OVER (PARTITION BY o.id ORDER BY l.ts DESC NULLS LAST, l.msg_offset DESC, l.msg_partition DESC) = 1"""
+
 PRODUCT_CONVERSION = SALES.rstrip() + ACTIONS.replace("WITH", ",", 1) + """,
 views AS (SELECT itemid, uid, ts FROM actions WHERE evid = 'clickItem' AND uid IS NOT NULL)
 SELECT CAST(s.id AS VARCHAR) AS sku_id,
@@ -603,6 +627,8 @@ REFERENCE_SQL: dict[str, str] = {
     "sale_gender_share": SALE_GENDER_SHARE,
     "province_sales": PROVINCE_SALES,
     "orphan_order_lines": ORPHAN_ORDER_LINES,
+    "sale_detail_at_order_time": SALE_DETAIL_AT_ORDER_TIME,
+    "order_attribution": ORDER_ATTRIBUTION,
     "topic_health": TOPIC_HEALTH,
     "dau_stream": FIRST_LAUNCH,
     "dau_hourly_stream": DAU_HOURLY,
