@@ -629,6 +629,7 @@ REFERENCE_SQL: dict[str, str] = {
     "orphan_order_lines": ORPHAN_ORDER_LINES,
     "sale_detail_at_order_time": SALE_DETAIL_AT_ORDER_TIME,
     "order_attribution": ORDER_ATTRIBUTION,
+    "sale_detail_stream": SALE_DETAIL,
     "topic_health": TOPIC_HEALTH,
     "dau_stream": FIRST_LAUNCH,
     "dau_hourly_stream": DAU_HOURLY,

@@ -15,8 +15,8 @@ from shoplens.operators import reports
 from shoplens.schemas import DAU_COLUMNS, ORDER_COLUMNS
 from shoplens.session import run_folder
 from shoplens.sources import storage, tables
-from shoplens.sources.topics import change_stream, message_stream, topic_stream
-from shoplens.streaming import jobs, late_alerts, order_feed, pane_alerts
+from shoplens.sources.topics import change_stream, message_stream, stream_path, topic_stream
+from shoplens.streaming import jobs, late_alerts, order_feed, pane_alerts, sale_detail
 
 _DAU_SCHEMA = ("log_date string, mid string, log_hour string, uid string, appid string, area string, os string, "
                "ch string, type string, vs string, ts bigint")
@@ -105,6 +105,23 @@ def alert_stream_late_events(spark: SparkSession, data_dir: str, delay_ms: int =
     return late_alerts.read_late_alerts(spark, paths, delay_ms)
 
 
+def run_sale_detail(spark: SparkSession, data_dir: str) -> sale_detail.SalePaths:
+    base = run_folder(spark, "sale_detail_stream")
+    paths = sale_detail.SalePaths(detail=f"{base}/detail", lines=f"{base}/lines", rejects=f"{base}/rejects",
+                                  checkpoint=f"{base}/checkpoint")
+    lines = spark.readStream.schema(sale_detail.LINE_SCHEMA).parquet(stream_path(spark, tables.table_path(data_dir, "order_lines")))
+    orders = topic_stream(spark, tables.table_path(data_dir, "order_msgs"))
+    for job in sale_detail.start_sale_detail(lines, orders, tables.load(spark, data_dir, "shop_users"),
+                                             tables.load(spark, data_dir, "sku_catalog"), paths, available_now=True):
+        _run(job)
+    return paths
+
+
+def sale_detail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored sale detail after streaming all order lines and order messages."""
+    return sale_detail.read_sale_detail(spark, run_sale_detail(spark, data_dir))
+
+
 def cdc_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order messages routed from the change log, as written to the order topic folder."""
     base = run_folder(spark, "cdc_stream")
