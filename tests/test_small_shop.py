@@ -119,7 +119,7 @@ def test_sales(spark, shop):
            ("2", "2", "2", "1", "f", None, None, price, "Red shoe", "7", 1, "9", ONE),
            ("6", "3", "1", "2", "F", 24, 2, price, "red hat", "8", 2, "1", TWO))
     expect(sales.sale_gender_share(spark, shop, ONE, "red"), ("F", 1, 50.0), ("f", 1, 50.0))
-    one_day = sales.search(sales.sale_detail(spark, shop), ONE, "red")
+    one_day = sales.search(sales.sale_detail(spark, shop), sales.name_table(spark, shop), ONE, "red")
     assert rows(one_day, "order_detail_id") == [("1",), ("2",)]
     plan = one_day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [(coalesce(dt#" in plan
