@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import activity, ingest
+from shoplens.operators import activity, bitmaps, ingest
 from shoplens.plans import common
 from shoplens.schemas import DAU_COLUMNS
+from shoplens.session import run_folder
 
 
 def ingest_startup_log(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
@@ -87,6 +88,14 @@ def hourly_active(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.hourly_active(common.launches(spark, data_dir, dedup=False))
 
 
+def active_devices_rolling(spark: SparkSession, data_dir: str, lengths: tuple[int, ...] = (7, 30)) -> DataFrame:
+    """Distinct devices active within the last 7 and 30 days up to each date, from one bitmap per day."""
+    days = common.launches(spark, data_dir, dedup=False).select("log_date", "mid").distinct()
+    path = run_folder(spark, "device_bitmaps")
+    bitmaps.device_bitmaps(days, bitmaps.numbered(days), ["log_date"]).write.parquet(path)
+    return bitmaps.rolling_devices(spark.read.parquet(path), list(lengths))
+
+
 def dau_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices per day by os, channel and version of the first launch."""
     return activity.dau_by_channel(common.dau(spark, data_dir))

@@ -430,8 +430,8 @@ SELECT """ + _ORDER_OUT + """ FROM (
 )"""
 
 ORDER_STATUS_DAILY = "WITH cur AS (" + CDC_CURRENT_ORDERS + """)
-SELECT split_part(create_time, ' ', 1) AS create_date, order_status, count(*) AS orders,
-       CAST(sum(total_amount) AS DOUBLE) AS gmv
+SELECT CASE WHEN strpos(create_time, ' ') > 0 THEN split_part(create_time, ' ', 1) END AS create_date, order_status,
+       count(*) AS orders, CAST(sum(total_amount) AS DOUBLE) AS gmv
 FROM cur GROUP BY ALL"""
 
 # Documents ------------------------------------------------------------------------------------------------
@@ -526,6 +526,70 @@ FROM orders o LEFT JOIN launches l
   ON l.uid = o.user_id AND l.ts <= epoch_ms(try_strptime(o.create_time, '%Y-%m-%d %H:%M:%S'))
 QUALIFY row_number() OVER (PARTITION BY o.id ORDER BY l.ts DESC NULLS LAST, l.msg_offset DESC, l.msg_partition DESC) = 1"""
 
+SALES_CUBE = SALES + """
+SELECT concat_ws(',', """ + ", ".join(f"CASE WHEN grouping({d}) = 0 THEN '{d}' END" for d in (
+    "dt", "province_id", "sku_tm_id", "user_gender", "age_group")) + """) AS grouped_by,
+  dt, province_id, sku_tm_id, user_gender, age_group, count(DISTINCT order_id) AS orders, count(DISTINCT user_id) AS buyers,
+  CAST(sum(sku_num) AS BIGINT) AS units, CAST(sum(CAST(sku_price * sku_num AS DECIMAL(38,2))) AS DOUBLE) AS revenue
+FROM (SELECT *, CASE WHEN user_age IS NULL THEN 'unknown' WHEN user_age < 20 THEN 'under_20'
+                     WHEN user_age < 30 THEN '20_29' ELSE '30_plus' END AS age_group FROM detail)
+GROUP BY CUBE (dt, province_id, sku_tm_id, user_gender, age_group)"""
+BOUGHT_TOGETHER = SALES.rstrip() + """, n AS (SELECT sku_id, count(DISTINCT order_id) AS orders FROM detail GROUP BY sku_id)
+SELECT a.sku_id AS sku_a, b.sku_id AS sku_b, count(DISTINCT a.order_id) AS orders, any_value(na.orders) AS orders_a,
+  any_value(nb.orders) AS orders_b, count(DISTINCT a.order_id) * any_value((SELECT count(DISTINCT order_id) FROM detail))
+    / CAST(any_value(na.orders) * any_value(nb.orders) AS DOUBLE) AS lift
+FROM detail a JOIN detail b ON a.order_id = b.order_id AND CAST(a.sku_id AS BIGINT) < CAST(b.sku_id AS BIGINT)
+JOIN n na ON na.sku_id = a.sku_id JOIN n nb ON nb.sku_id = b.sku_id
+GROUP BY a.sku_id, b.sku_id"""
+TRENDING_PRODUCTS = ACTIONS + """
+SELECT win_end, CAST(row_number() OVER (PARTITION BY win_end ORDER BY clicks DESC, itemid) AS INTEGER) AS rank, itemid, clicks, devices
+FROM (
+  SELECT e.win_end, itemid, count(*) AS clicks, count(DISTINCT mid) AS devices
+  FROM (SELECT *, unnest(generate_series(ts // 300000 * 300000 + 300000, ts // 300000 * 300000 + 3600000, 300000)) AS win_end
+        FROM actions WHERE evid = 'clickItem' AND itemid IS NOT NULL) e
+  GROUP BY ALL
+) QUALIFY rank <= 10"""
+ACTIVE_DEVICES_ROLLING = LAUNCHES + """
+SELECT d.log_date, n.days, count(DISTINCT a.mid) AS active, count(DISTINCT a.mid) FILTER (WHERE a.log_date = d.log_date) AS dau,
+       count(DISTINCT a.mid) FILTER (WHERE a.log_date = d.log_date) / CAST(count(DISTINCT a.mid) AS DOUBLE) AS stickiness
+FROM (SELECT DISTINCT log_date FROM dau) d CROSS JOIN (VALUES (7), (30)) n(days)
+JOIN dau a ON CAST(a.log_date AS DATE) BETWEEN CAST(d.log_date AS DATE) - n.days + 1 AND CAST(d.log_date AS DATE)
+GROUP BY d.log_date, n.days"""
+REVENUE_RESTATEMENTS = "WITH" + _PARSED.format(name="order", table="order_msgs") + "," + _ORDER_CLASSIFIED + """,
+valid AS (
+  SELECT j->>'id' AS id, msg_offset, msg_partition, CAST(arrived_at AT TIME ZONE 'UTC' AS DATE) AS arrived,
+         split_part(j->>'create_time', ' ', 1) AS create_date, coalesce(try_cast(j->>'total_amount' AS DECIMAL(18,2)), 0) AS total_amount
+  FROM order_c WHERE reason IS NULL
+),
+known AS (
+  SELECT d.day, v.* FROM (SELECT DISTINCT unnest([arrived, arrived + 1]) AS day FROM valid) d JOIN valid v ON v.arrived <= d.day
+  QUALIFY row_number() OVER (PARTITION BY d.day, v.id ORDER BY v.msg_offset DESC, v.msg_partition DESC) = 1
+),
+daily AS (SELECT day, create_date, count(*) AS n, sum(total_amount) AS amount FROM known GROUP BY ALL),
+grid AS (SELECT * FROM (SELECT DISTINCT arrived AS day FROM valid) CROSS JOIN (SELECT DISTINCT create_date FROM daily)),
+latest_before AS (
+  SELECT g.*, (SELECT max(day) FROM daily WHERE day < g.day) AS before FROM grid g
+),
+changes AS (
+  SELECT g.create_date, strftime(g.day, '%Y-%m-%d') AS arrival_date, coalesce(a.n, 0) - coalesce(b.n, 0) AS order_change,
+         CAST(coalesce(a.amount, 0) - coalesce(b.amount, 0) AS DECIMAL(28,2)) AS amount_change,
+         CAST(coalesce(a.amount, 0) AS DECIMAL(28,2)) AS amount
+  FROM latest_before g LEFT JOIN daily a ON a.day = g.day AND a.create_date = g.create_date
+  LEFT JOIN daily b ON b.day = g.before AND b.create_date = g.create_date
+)
+SELECT * FROM changes WHERE order_change <> 0 OR amount_change <> 0"""
+PAYMENT_RECONCILIATION = ORDERS.rstrip() + ", mirror AS (" + SHOP_MIRROR + """),
+payments AS (
+  SELECT row_json->>'order_id' AS order_id, try_cast(row_json->>'total_amount' AS DECIMAL(18,2)) AS amount
+  FROM mirror WHERE table_name = 'payment_info'
+),
+paid AS (SELECT order_id, count(*) AS payments, sum(amount) AS paid, bool_or(amount IS NULL) AS unread FROM payments GROUP BY ALL)
+SELECT coalesce(p.order_id, o.id) AS order_id, coalesce(payments, 0) AS payments, o.total_amount AS order_amount,
+  CAST(coalesce(paid, 0) AS DECIMAL(28,2)) AS paid,
+  CASE WHEN o.id IS NULL THEN 'no_order' WHEN payments IS NULL THEN 'unpaid' WHEN o.total_amount IS NULL OR unread THEN 'unclear'
+       WHEN coalesce(paid, 0) < o.total_amount THEN 'short' WHEN paid = o.total_amount THEN 'settled' ELSE 'excess' END AS state
+FROM paid p FULL JOIN orders o ON o.id = p.order_id"""
+
 PRODUCT_CONVERSION = SALES.rstrip() + ACTIONS.replace("WITH", ",", 1) + """,
 views AS (SELECT itemid, uid, ts FROM actions WHERE evid = 'clickItem' AND uid IS NOT NULL)
 SELECT CAST(s.id AS VARCHAR) AS sku_id,
@@ -629,6 +693,12 @@ REFERENCE_SQL: dict[str, str] = {
     "orphan_order_lines": ORPHAN_ORDER_LINES,
     "sale_detail_at_order_time": SALE_DETAIL_AT_ORDER_TIME,
     "order_attribution": ORDER_ATTRIBUTION,
+    "sales_cube": SALES_CUBE,
+    "trending_products_stream": TRENDING_PRODUCTS,
+    "bought_together": BOUGHT_TOGETHER,
+    "active_devices_rolling": ACTIVE_DEVICES_ROLLING,
+    "revenue_restatements": REVENUE_RESTATEMENTS,
+    "payment_reconciliation": PAYMENT_RECONCILIATION,
     "sale_detail_stream": SALE_DETAIL,
     "topic_health": TOPIC_HEALTH,
     "dau_stream": FIRST_LAUNCH,

@@ -8,7 +8,10 @@ or a growing folder with the default 3-second trigger runs it continuously.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shoplens.operators import reports
@@ -16,7 +19,7 @@ from shoplens.schemas import DAU_COLUMNS, ORDER_COLUMNS
 from shoplens.session import run_folder
 from shoplens.sources import storage, tables
 from shoplens.sources.topics import change_stream, message_stream, stream_path, topic_stream
-from shoplens.streaming import jobs, late_alerts, order_feed, pane_alerts, sale_detail
+from shoplens.streaming import jobs, late_alerts, order_feed, pane_alerts, sale_detail, trending
 
 _DAU_SCHEMA = ("log_date string, mid string, log_hour string, uid string, appid string, area string, os string, "
                "ch string, type string, vs string, ts bigint")
@@ -80,21 +83,34 @@ def gmv_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         "create_date", "create_hour", "sum_amount")
 
 
-def alert_stream(spark: SparkSession, data_dir: str, delay_ms: int = 60_000) -> DataFrame:
-    """The alert collection after streaming the whole action topic and closing all windows."""
-    base = run_folder(spark, "alert_stream")
-    paths = pane_alerts.PanePaths(alerts=f"{base}/alerts", checkpoint=f"{base}/checkpoint", rejects=f"{base}/rejects")
+def _run_to_end(spark: SparkSession, data_dir: str, base: str, start: Callable[[DataFrame], list[StreamingQuery]]) -> None:
+    """Stream the action topic through a job until it is consumed, then close the windows that are still open."""
     end = pane_alerts.closing_record(spark)
     end.where("false").write.parquet(f"{base}/end")
     source = topic_stream(spark, tables.table_path(data_dir, "action_msgs")).unionByName(topic_stream(spark, f"{base}/end"))
-    for job in pane_alerts.start_pane_alerts(source, paths, delay_ms, available_now=True):
+    for job in start(source):
         _run(job)
     end.write.mode("append").parquet(f"{base}/end")
-    for job in pane_alerts.start_pane_alerts(source, paths, delay_ms, available_now=True):
+    for job in start(source):
         _run(job)
+
+
+def alert_stream(spark: SparkSession, data_dir: str, delay_ms: int = 60_000) -> DataFrame:
+    """The alert collection after streaming the whole action topic and closing all windows."""
+    base = run_folder(spark, "alert_stream")
+    paths = pane_alerts.PanePaths(alerts=f"{base}/alerts", checkpoint=f"{base}/checkpoint", rejects=f"{base}/rejects")
+    _run_to_end(spark, data_dir, base, lambda source: pane_alerts.start_pane_alerts(source, paths, delay_ms, available_now=True))
     return pane_alerts.read_alerts(spark, paths)
 
 
+def trending_products_stream(spark: SparkSession, data_dir: str, delay_ms: int = 60_000) -> DataFrame:
+    """The products viewed most in each hour, every five minutes, after streaming the whole action topic."""
+    base = run_folder(spark, "trending")
+    paths = trending.TrendPaths(panes=f"{base}/panes", checkpoint=f"{base}/checkpoint", rejects=f"{base}/rejects")
+    _run_to_end(spark, data_dir, base, lambda source: trending.start_trending(source, paths, delay_ms, available_now=True))
+    return trending.trending(trending.read_panes(spark, paths))
+
+
 def alert_stream_late_events(spark: SparkSession, data_dir: str, delay_ms: int = 60_000) -> DataFrame:
     """The alerts after streaming the whole action topic, late actions included, and which may still change."""
     base = run_folder(spark, "late_alerts")

@@ -106,9 +106,10 @@ def read_alerts(spark: SparkSession, paths: PanePaths) -> DataFrame:
 def closing_record(spark: SparkSession, offset: int = 1 << 62) -> DataFrame:
     """A topic record that says that no more actions come, so that the windows still open are closed.
 
-    Its device does nothing, a thousand years from now.
+    It is a click on no real item, a thousand years from now; its own window never closes.
     """
     late = 32_503_680_000_000
-    value = F.to_json(F.struct(F.lit("end of input").alias("mid"), F.lit(late).alias("ts")))
+    value = F.to_json(F.struct(F.lit("end of input").alias("mid"), F.lit(alerts.CLICK).alias("evid"), F.lit("none").alias("itemid"),
+                               F.lit(late).alias("ts")))
     return spark.range(1).select(F.lit(offset).cast("bigint").alias("msg_offset"), F.lit(0).alias("msg_partition"),
                                  F.timestamp_millis(F.lit(late)).alias("arrived_at"), value.alias("value"))
