@@ -29,8 +29,6 @@ MIN_IMPORTANCE = 0.25
 MIN_PAGES = 4
 #: Articles with at least this share of their characters in common are near-copies.
 COPIED = 2 / 3
-#: A passage with a larger share of its characters in links is a menu, unless it is in an article.
-MAX_LINKED = 0.6
 
 #: Elements whose content is no text of the page.
 HIDDEN = {"script", "style", "noscript", "template", "head", "svg", "iframe", "object", "canvas", "audio", "video", "textarea", "title"}
@@ -48,6 +46,10 @@ ASIDE_CLASSES = {
     "newsletter", "newsletter-signup", "cookie-notice", "cookie-banner", "cookie-consent", "popup", "modal",
     "comments", "comments-area", "comment-list", "commentlist", "comment-respond", "disqus",
 }
+#: Families of class names for adverts and reader comments, whose text differs from page to page.
+ASIDE_FAMILIES = re.compile(r"(?:(?:user|reader|post)[-_]+)?comments?(?:[-_].*)?|ads?[-_].+|adsby.+|advert.*")
+#: Class names of articles that only point to other stories, or are comments; they count on pages without any other article.
+LESSER_ARTICLES = re.compile(r"(?:.*[-_])?(?:card|teaser|preview|related|comment)s?(?:[-_].*)?")
 #: Ids that say the same. Other ids are often made from the title of a section.
 ASIDE_IDS = {"comments", "respond", "disqus_thread"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -66,7 +68,8 @@ CONTAINERS = {"ul", "ol", "dl", "table", "div", "section", "article", "main", "a
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|textarea|title)\b(?:[^>]*/>|.*?(?:</\1\s*>|\Z))"
+    r"|<svg\b[^>]*/>"
+    r"|<(script|style|noscript|template|svg|iframe|textarea|title)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
     r"|<(/?)([a-z][^\s/>]*)([^>]*)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)", re.I | re.S)
@@ -76,14 +79,18 @@ PASSAGES = "array<struct<node: bigint, content: bigint, markup: bigint, main: bo
 
 
 def _attributes(tag: str, attributes: str) -> tuple[bool, str]:
-    """Whether an element's attributes set it aside, and its class as part of the node's name."""
+    """Whether an element's attributes set it aside, and its class as part of the node's name.
+
+    The class of an article doesn't set it aside by itself.
+    """
     found: dict[str, str] = {}
     for name, *values in ATTRIBUTE.findall(attributes):
         found.setdefault(name.lower(), "".join(values).lower())
     style = found.get("class")
     aside = found.get("role") in ASIDE_ROLES or "hidden" in found or found.get("aria-hidden") == "true"
     if tag not in ("html", "body", *MAIN, *HEADINGS):
-        aside = aside or found.get("id") in ASIDE_IDS or bool(style) and not ASIDE_CLASSES.isdisjoint(style.split())
+        aside = aside or found.get("id") in ASIDE_IDS or bool(style) and any(
+            name in ASIDE_CLASSES or ASIDE_FAMILIES.fullmatch(name) for name in style.split())
     return aside, "" if style is None else "." + style
 
 
@@ -92,31 +99,32 @@ def passages(html: str | None) -> list[tuple[int, int, int, bool, str, bool]]:
     whether a heading.
 
     Passages that their markup sets aside are left out. If the page has an article or main element, only
-    passages inside it are kept. White space becomes one space, and character references are decoded.
+    passages inside it are kept, without articles that by their class are teasers or comments. White space becomes one space, and character references are decoded.
     """
     out: list[tuple[int, int, int, bool, str, bool]] = []
-    # An open element: tag, checksum of the way to it, set aside by its tag, by its attributes, within an article.
-    stack = [("", 0, False, False, False)]
+    # An open element: tag, checksum of the way to it, set aside by its tag, by its attributes, within an article, its kind.
+    stack = [("", 0, False, False, False, 0)]
     parts: list[str] = []
-    linked = markup = in_link = 0
+    markup = 0
     seen_main = False
+    # For each passage: in an article of its own (2), in one that is a teaser or comment (1), or in none (0).
+    kinds: list[int] = []
 
     def end_passage() -> None:
-        nonlocal linked, markup
+        nonlocal markup
         if parts:
             text = " ".join(unescape("".join(parts)).split())
-            tag, node, _, _, main = stack[-1]
-            if text and (main or linked <= MAX_LINKED * len(text)):
+            tag, node, _, _, main, kind = stack[-1]
+            if text:
+                kinds.append(kind)
                 heading = tag in HEADINGS  # a heading and a paragraph with the same text are different contents
                 out.append((node, crc32(text.encode("utf-8", "surrogatepass"), heading), markup, main, text, heading))
             parts.clear()
-        linked = markup = 0
+        markup = 0
 
     def add(text: str) -> None:
-        nonlocal linked
         if text and not (stack[-1][2] or stack[-1][3]):
             parts.append(text)
-            linked += len(text) if in_link else 0
 
     def close(tags: set[str], within: set[str]) -> None:
         """Close the innermost of ``tags`` with all that is open inside it, unless one of ``within`` is."""
@@ -136,8 +144,6 @@ def passages(html: str | None) -> list[tuple[int, int, int, bool, str, bool]]:
             continue
         tag = tag.lower()
         if tag in INLINE and not (attributes and "=" in attributes and tag != "a" and _attributes(tag, attributes)[0]):
-            if tag == "a":
-                in_link = 0 if closing else 1
             if closing and stack[-1][0] == tag:
                 stack.pop()
             elif not closing and stack[-1][0] == tag:  # inside an inline element that is set aside
@@ -146,28 +152,30 @@ def passages(html: str | None) -> list[tuple[int, int, int, bool, str, bool]]:
         elif tag == "br":
             add(" ")
         elif tag in INLINE:
-            stack.append((tag, stack[-1][1], stack[-1][2], True, stack[-1][4]))
+            stack.append((tag, stack[-1][1], stack[-1][2], True, *stack[-1][4:]))
         else:
             end_passage()
-            in_link = 0
             if closing:
                 close({tag}, set())
             elif tag not in VOID:
                 if tag in OPEN_ENDED:
                     close(OPEN_ENDED[tag], CONTAINERS)
-                _, node, by_tag, by_attribute, main = stack[-1]
+                _, node, by_tag, by_attribute, main, kind = stack[-1]
                 aside, style = _attributes(tag, attributes) if attributes else (False, "")
                 if tag in MAIN and not aside and not by_tag:
                     # The first article counts even inside an element whose class sounds otherwise.
                     by_attribute = by_attribute and seen_main
                     main = main or not by_attribute
                     seen_main = seen_main or main
+                if tag == "article" and kind != 1:
+                    kind = 1 if any(LESSER_ARTICLES.fullmatch(name) for name in style[1:].split()) else 2
                 aside_tag = tag in ASIDE or tag in HIDDEN or tag == "header" and not main
                 stack.append((tag, crc32(f"{tag}{style}".encode("utf-8", "surrogatepass"), node), by_tag or aside_tag,
-                              by_attribute or aside, main))
+                              by_attribute or aside, main, kind))
     add(html[at:])
     end_passage()
-    return [p for p in out if p[3]] if any(p[3] for p in out) else out
+    others = any(p[3] and kind == 2 for p, kind in zip(out, kinds))
+    return [p for p, kind in zip(out, kinds) if p[3] and not (others and kind == 1)] or out
 
 
 def in_article() -> Column:

@@ -168,6 +168,23 @@ def test_words_in_attributes_set_no_content_aside(start):
     assert text_of(f"<body>{start}<h2 id=comments>Title</h2><p>Text") == "Title\n\nText"
 
 
+@pytest.mark.parametrize("aside", [
+    "<div class=comment>no</div>", "<section class='comments-section'>no</section>", "<ol class=comment__list><li>no</ol>",
+    "<div class='user-comments'>no</div>", "<article class=comment><p>no</article>", "<div class='ad-wrapper'>no</div>",
+    "<div class=adsbygoogle>no</div>", "<script src='x.js'/>var no = 1;</script>", "</article><article class='card'><p>no</article><article>"])
+def test_comments_adverts_and_teasers_are_no_part_of_an_article(aside):
+    assert text_of(f"<article class=post><h1>Title</h1><p>Text{aside}<p>More</article>") == "Title\n\nText\n\nMore"
+
+
+def test_teaser_articles_count_on_pages_without_any_other():
+    assert text_of("<main><article class=card>One</article><article class=card>Two</article><p>Note</main>") == "One\n\nTwo\n\nNote"
+    assert text_of("<article class=teaser>One</article><article><p>Text</article>") == "Text"
+
+
+def test_text_that_is_mostly_a_link_stays():
+    assert text_of("<p>See <a href=x>the full report by the committee</a>.") == "See the full report by the committee."
+
+
 def test_layout_that_repeats_on_a_site_is_removed(spark):
     """Made-up pages without any element or class that names its role."""
     def page(i):
