@@ -1,4 +1,4 @@
-"""Tables derived from others, built once and read again as long as their inputs stay the same."""
+"""Tables derived from others, built once in an application and read again as long as their inputs stay the same."""
 
 from __future__ import annotations
 
@@ -26,10 +26,10 @@ def _state_of(spark: SparkSession, paths: list[str]) -> str:
 def derived(spark: SparkSession, name: str, inputs: list[str], build: Callable[[str], None]) -> str:
     """The folder of a derived table; ``build`` writes it to the folder it is given, unless that was done before.
 
-    A changed input gives another table. A build that stopped half-way is not used, and two
-    builds at the same time don't disturb each other.
+    A changed input gives another table, and so does another Spark application, whose code may differ. A build that
+    stopped half-way is not used, and two builds at the same time don't disturb each other.
     """
-    job = f"{name}-{_state_of(spark, inputs)}"
+    job = f"{name}-{spark.sparkContext.applicationId}-{_state_of(spark, inputs)}"
     done = f"{state_root(spark)}/{job}/done"
     for path in sorted(storage.read_markers(spark, done).values()):
         if storage.exists(spark, path):
