@@ -84,15 +84,14 @@ def gmv_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_to_end(spark: SparkSession, data_dir: str, base: str, start: Callable[[DataFrame], list[StreamingQuery]]) -> None:
-    """Stream the action topic through a job until it is consumed, then close the windows that are still open."""
-    end = pane_alerts.closing_record(spark)
-    end.where("false").write.parquet(f"{base}/end")
+    """Stream the action topic through a job and close all windows.
+
+    Without a limit of files, the first micro-batch holds all actions and the closing record, so none is late.
+    """
+    pane_alerts.closing_record(spark).write.parquet(f"{base}/end")
     source = topic_stream(spark, tables.table_path(data_dir, "action_msgs")).unionByName(topic_stream(spark, f"{base}/end"))
     for job in start(source):
         _run(job)
-    end.write.mode("append").parquet(f"{base}/end")
-    for job in start(source):
-        _run(job)
 
 
 def alert_stream(spark: SparkSession, data_dir: str, delay_ms: int = 60_000) -> DataFrame:
