@@ -68,13 +68,31 @@ def topic_writer(messages: DataFrame, target: str, checkpoint: str, fmt: str = "
     """
     writer = messages.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
     if fmt == "kafka":
-        out = messages.select(F.to_json(F.struct("seq", "row_index")).alias("key"), "value")
-        return (out.writeStream.option("checkpointLocation", checkpoint).format("kafka")
-                .option("topic", target).option("kafka.acks", "all")
-                .option("kafka.enable.idempotence", "true").options(**(options or {})))
+        return (_keyed(messages).writeStream.option("checkpointLocation", checkpoint).format("kafka")
+                .options(**_kafka(target, options)))
     return writer.format(fmt).option("path", target).options(**(options or {}))
 
 
+def publish_batch(messages: DataFrame, batch_id: int, target: str, fmt: str = "parquet",
+                  options: dict[str, str] | None = None) -> None:
+    """Publish the messages of one micro-batch, from inside ``foreachBatch``.
+
+    In a file folder, a batch that is run again replaces what it wrote. In Kafka, its messages come again with the same keys.
+    """
+    if fmt == "kafka":
+        _keyed(messages).write.format("kafka").options(**_kafka(target, options)).save()
+    else:
+        messages.write.format(fmt).mode("overwrite").options(**(options or {})).save(f"{target}/batch={batch_id}")
+
+
+def _keyed(messages: DataFrame) -> DataFrame:
+    return messages.select(F.to_json(F.struct("seq", "row_index")).alias("key"), "value")
+
+
+def _kafka(topic: str, options: dict[str, str] | None) -> dict[str, str]:
+    return {"topic": topic, "kafka.acks": "all", "kafka.enable.idempotence": "true", **(options or {})}
+
+
 def message_stream(spark: SparkSession, path_or_topic: str, fmt: str = "parquet",
                    options: dict[str, str] | None = None) -> DataFrame:
     """Stream of the messages that :func:`topic_writer` published: ``seq, row_index, value``."""

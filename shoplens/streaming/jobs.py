@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.operators import activity, cdc, ingest, revenue
 from shoplens.schemas import DAU_COLUMNS, ORDER_COLUMNS
-from shoplens.sources import storage, versions
+from shoplens.sources import positions, storage, topics
 
 BATCH_INTERVAL = "3 seconds"
 REJECT_COLUMNS = ["topic", "msg_partition", "msg_offset", "value", "reason"]
@@ -192,41 +192,46 @@ def start_cdc(entries: DataFrame, out: str, checkpoint: str, database: str = "sh
               options: dict[str, str] | None = None, unique: bool = True) -> StreamingQuery:
     """Route inserted order rows of the change log to the order topic.
 
-    Replayed entries are dropped by ``seq`` in the query's state, which holds only entries of
-    that table; the sink commits each batch once, so a restart neither loses nor repeats a message.
-    With ``unique=False`` replayed entries give repeated messages and the query keeps no state, for
+    Replayed entries are told by their ``seq``: the job keeps the positions it has taken as intervals
+    (``sources.positions``), so it remembers little however long the log is. A restart neither loses nor repeats a message.
+    With ``unique=False`` replayed entries give repeated messages and the job remembers nothing, for
     readers that take repeated messages as one.
     ``options`` go to the sink, such as ``kafka.bootstrap.servers`` with ``fmt="kafka"``.
     """
-    from shoplens.sources.topics import topic_writer
+    def messages(rows: DataFrame) -> DataFrame:
+        return cdc.after_messages(cdc.select_changes(rows, database, table, event))
 
-    chosen = cdc.select_changes(entries, database, table, event)
-    msgs = cdc.after_messages(cdc.distinct_entries(chosen) if unique else chosen)
-    return _trigger(topic_writer(msgs, out, checkpoint, fmt, options), available_now).start()
+    def each(batch: DataFrame, batch_id: int) -> None:
+        positions.take_once(batch, batch_id, f"{checkpoint}_taken", F.lit(0), F.col("seq"), lambda fresh: topics.publish_batch(
+            messages(fresh).dropDuplicates(["seq", "row_index"]), batch_id, out, fmt, options))
+
+    writer = (entries.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each) if unique
+              else topics.topic_writer(messages(entries), out, checkpoint, fmt, options))
+    return _trigger(writer, available_now).start()
 
 
 # --- first-seen devices -------------------------------------------------------------------------------
 
 def start_first_seen(source: DataFrame, table: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Keep each device's first launch date and launch count (a stored table keyed by ``mid``).
+    """Keep each device's first launch date and launch count.
 
-    Redelivered records are dropped by key in the query's state; the running
-    ``min``/``count`` per device lives in the state store, and each batch appends the new totals
-    of the devices it changed. ``read_first_seen`` reads the newest of each device.
+    Each batch stores the devices it saw, with their earliest date and number of launches; ``read_first_seen`` adds the
+    batches up. Redelivered records are told by their position, so the job keeps no state per record or device.
     """
-    launches = ingest.startup_logs(source, dedup=False).dropDuplicates(ingest.MSG_KEY)
-    totals = launches.groupBy("mid").agg(F.min("log_date").alias("first_date"),
-                                         F.count(F.lit(1)).alias("launches"))
+    def each(batch: DataFrame, batch_id: int) -> None:
+        def store(fresh: DataFrame) -> None:
+            launches = ingest.startup_logs(fresh.dropDuplicates(ingest.MSG_KEY), dedup=False)
+            seen = launches.groupBy("mid").agg(F.min("log_date").alias("first_date"), F.count(F.lit(1)).alias("launches"))
+            seen.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-    def each(df: DataFrame, _id: int) -> None:
-        versions.append(df.withColumn("removed", F.lit(False)), table)
+        positions.take_once(batch, batch_id, f"{checkpoint}_taken", F.col("msg_partition"), F.col("msg_offset"), store)
 
-    writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(each))
+    writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each)
     return _trigger(writer, available_now).start()
 
 
 def read_first_seen(spark: SparkSession, table: str) -> DataFrame:
-    """``mid, first_date, launches`` of every device; launches only grow, so the most are the newest."""
-    schema = "mid string, first_date string, launches bigint, removed boolean"
-    return versions.current(spark, table, schema, ["mid"], ["launches"]).drop("removed")
+    """``mid, first_date, launches`` of every device."""
+    schema = "mid string, first_date string, launches bigint"
+    seen = storage.read_table(spark, table, schema) if storage.exists(spark, table) else spark.createDataFrame([], schema)
+    return seen.groupBy("mid").agg(F.min("first_date").alias("first_date"), F.sum("launches").alias("launches"))

@@ -1,5 +1,7 @@
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from shoplens.operators import documents, sales
 from tests.helpers import rows
 
@@ -53,6 +55,24 @@ def test_paging_keeps_total(spark):
     assert {r.total for r in sales.sale_page(m, 3, 5).collect()} == {12}
 
 
+def test_pages_over_key_ranges_equal_plain_slices(spark):
+    """Ranges of unequal size, one without matches."""
+    detail = _detail(spark, ["red" if i % 3 and not 30 <= i < 40 else "blue" for i in range(100)])
+    key = F.col("order_detail_id").cast("int")
+    ranged = detail.withColumn("key_range", F.when(key < 4, 0).when(key < 30, 1).when(key < 40, 2).otherwise(3))
+    m = sales.sale_search(ranged, "2024-01-02", "red")
+    ids = sorted(r.order_detail_id for r in m.collect())
+    for page in range(1, len(ids) // 7 + 3):
+        found = sales.sale_page(m, page, 7).collect()
+        assert [r.order_detail_id for r in found] == ids[7 * page - 7:7 * page] and {r.total for r in found} <= {len(ids)}
+
+
+def test_key_ranges_follow_the_order_of_keys(spark):
+    detail = _detail(spark, ["red"] * 200)
+    found = sorted((r.order_detail_id, r.key_range) for r in sales.in_key_ranges(detail).collect())
+    assert len(found) == 200 and [r for _, r in found] == sorted(r for _, r in found)
+
+
 def test_age_share(spark):
     m = _detail(spark, ["a", "b", "c", "d"], ages=[19, 20, 29, 30])
     got = {r.age_group: (r.rows, r.pct) for r in sales.age_share(m).collect()}
