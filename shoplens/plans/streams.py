@@ -169,7 +169,7 @@ def _stored(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     schema = StructType.fromDDL(ddl)
     if not storage.exists(spark, path):
         return spark.createDataFrame([], schema)
-    return storage.read_table(spark, path, schema)
+    return storage.read_table(spark, path, schema).select(*schema.names)
 
 
 def stored_figures(spark: SparkSession, devices: str, orders: str, date: str | None = None) -> DataFrame:

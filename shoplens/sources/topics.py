@@ -101,4 +101,5 @@ def message_stream(spark: SparkSession, path_or_topic: str, fmt: str = "parquet"
                .options(**{"startingOffsets": "earliest", **(options or {})}).load())
         at = F.from_json(F.col("key").cast("string"), "seq bigint, row_index int")
         return raw.select(at["seq"].alias("seq"), at["row_index"].alias("row_index"), F.col("value").cast("string").alias("value"))
-    return spark.readStream.schema(message_schema()).format(fmt).options(**(options or {})).load(path_or_topic)
+    schema = message_schema()
+    return spark.readStream.schema(schema).format(fmt).options(**(options or {})).load(path_or_topic).select(*schema.names)
