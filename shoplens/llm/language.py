@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -17,10 +17,12 @@ BUCKETS = 1 << BUCKET_BITS
 ORDERS = (1, 2, 3)
 #: About so many documents of each language are learned from.
 SAMPLE = 5_000
-#: More distinct labels than this are not a set of languages.
+#: So many languages are learned at most: those with the most documents.
 MAX_LANGUAGES = 500
-#: Characters scored at once.
-SCORED_AT_ONCE = 1 << 18
+#: Characters scored at once, times languages.
+SCORED_AT_ONCE = 1 << 20
+#: A text is in no learned language if chance explains it better than each of them by these log odds (a million to one).
+FOREIGN = float(np.log(1e6))
 UNKNOWN = "und"
 MULTIPLIER = np.uint32(2_654_435_761)
 #: What stands for each ASCII character: itself in lower case if it is a letter, else a space.
@@ -40,6 +42,12 @@ def grams(text: str) -> np.ndarray:
     return np.concatenate(out)
 
 
+def triples(text: str) -> np.ndarray:
+    """Hash buckets of the three-character pieces of a text, one for each of its characters in lower case."""
+    found = grams(text)
+    return found[-(len(found) // 3 - 1):]
+
+
 class Languages:
     """Log probabilities of the buckets in each language."""
 
@@ -49,23 +57,60 @@ class Languages:
         smoothed = counts + 0.5
         self.weights = np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).T.copy()
 
+    def likelihoods(self, texts: Sequence[str], pieces: Callable[[str], np.ndarray] = grams) -> np.ndarray:
+        """Log likelihood of each text (rows) in each language (columns).
+
+        Texts are scored in batches: their pieces pick rows of the weights, which are summed up text by text. A long
+        text is spread over several batches, so memory doesn't depend on its length or the number of languages.
+        """
+        total = np.zeros((len(texts), self.weights.shape[1]))
+        step = max(1_000, SCORED_AT_ONCE // self.weights.shape[1])
+        found, owners, waiting = [], [], 0
+        for i, text in enumerate(texts):
+            for at in range(0, len(text), step):
+                found.append(pieces(text[at:at + step]))
+                owners.append(i)
+                waiting += min(step, len(text) - at)
+                if waiting >= step:
+                    self._add(total, owners, found)
+                    found, owners, waiting = [], [], 0
+        if found:
+            self._add(total, owners, found)
+        return total
+
+    def _add(self, total: np.ndarray, owners: list[int], found: list[np.ndarray]) -> None:
+        starts = np.cumsum([0, *map(len, found[:-1])])
+        np.add.at(total, owners, np.add.reduceat(self.weights[np.concatenate(found)], starts))
+
     def scores(self, text: str) -> np.ndarray:
         """Log likelihood of a text in each language."""
-        total = np.zeros(self.weights.shape[1])
-        for i in range(0, len(text), SCORED_AT_ONCE):
-            total += self.weights[grams(text[i:i + SCORED_AT_ONCE])].sum(axis=0)
-        return total
+        return self.likelihoods([text])[0]
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         """``lang`` and ``score`` of each text; a text that is None is of no known language."""
         best, score = np.full(len(texts), len(self.names) - 1), np.zeros(len(texts))
-        for i, text in enumerate(texts if len(self.names) > 1 else ()):
-            if text is not None:
-                likely = self.scores(text)
-                best[i] = likely.argmax()
-                score[i] = 1 / np.exp(likely - likely.max()).sum()
+        given = np.flatnonzero(texts.notna())
+        if len(self.names) > 1 and len(given):
+            likely = self.likelihoods(texts.iloc[given].tolist())
+            best[given] = likely.argmax(axis=1)
+            score[given] = 1 / np.exp(likely - likely.max(axis=1, keepdims=True)).sum(axis=1)
         return pd.DataFrame({"lang": self.names[best], "score": score})
 
+    def know(self, texts: pd.Series) -> pd.Series:
+        """Whether each text is in a learned language; a text that is None is not.
+
+        By chance, all three-character pieces are equally likely. A text in another language has mostly pieces that are rarer than that
+        in every learned one. A few unusual words are no evidence, so short texts stay unless they are all foreign.
+        """
+        known = np.zeros(len(texts), bool)
+        given = np.flatnonzero(texts.notna())
+        if len(self.names) > 1 and len(given):
+            chosen = texts.iloc[given].tolist()
+            # The weights of all three orders add up to one, so those of one order are about a third of it.
+            by_chance = -np.log(3.0 * BUCKETS) * np.array([len(text.lower()) for text in chosen])
+            known[given] = self.likelihoods(chosen, triples).max(axis=1) > by_chance - FOREIGN
+        return pd.Series(known)
+
 
 def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Bucket counts of each language over one partition."""
@@ -83,12 +128,11 @@ def learn(labelled: DataFrame, sample: int = SAMPLE) -> Languages:
     """Learn from ``doc_id, text, lang``; rows without text or language are passed over.
 
     Of a language with more than ``sample`` documents, about that many are used, chosen by a hash of
-    their ids; all languages count as equally likely.
+    their ids; all languages count as equally likely. Of more than ``MAX_LANGUAGES`` labels, those with the
+    most documents are learned.
     """
     labelled = labelled.where("lang is not null and text is not null")
-    sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values")
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
     if not sizes:
         return Languages([], np.zeros((0, BUCKETS)))
     share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], float(min(1, sample / r["count"])))])
@@ -124,10 +168,17 @@ def held_out(doc_id: Column) -> Column:
 def in_known_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose text is in a language learned from ``labelled``, unchanged.
 
-    Rows go if their text has no letter. A text that several languages share stays, however low its score.
+    Rows go if their text is null, has no letter, or is in none of these languages. A text that several
+    languages share stays, and so does one in a foreign language with the same letters while there are few
+    labelled texts (about a thousand) to tell it from rare words.
     """
-    found = docs.select(F.struct("*").alias("row"), predicted(F.col("text"), learn(labelled), docs.sparkSession).alias("found"))
-    return found.where(F.col("found.lang") != UNKNOWN).select("row.*")
+    model = docs.sparkSession.sparkContext.broadcast(learn(labelled))
+
+    @F.pandas_udf("boolean")
+    def known(texts: pd.Series) -> pd.Series:
+        return model.value.know(texts)
+
+    return docs.where(known(F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

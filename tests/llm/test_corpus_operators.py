@@ -268,6 +268,34 @@ def test_texts_that_several_languages_share_are_kept(spark):
     assert language.in_known_language(docs, docs).count() == 3
 
 
+def test_texts_in_other_languages_go(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    foreign = ["Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
+               "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+               "Όλοι οι άνθρωποι γεννιούνται ελεύθεροι και ίσοι στην αξιοπρέπεια.", "人人生而自由,在尊严和权利上一律平等。"]
+    made_up = spark.createDataFrame([(-1 - i, text) for i, text in enumerate(foreign)], "doc_id bigint, text string")
+    # Enough labelled texts to tell a foreign language in the same letters from rare words.
+    labelled = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    kept = language.in_known_language(docs.select("doc_id", "text").unionByName(made_up), labelled)
+    assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in docs.where(r"text rlike '\\p{L}'").collect()}
+
+
+def test_batches_score_like_single_pieces(monkeypatch):
+    """Against a plain sum over the pieces of each text, with texts longer than a batch."""
+    texts = ["", "a", "ab cd " * 700, "xyz", "éa b" * 400]
+    rng = np.random.default_rng(1)
+    model = language.Languages(["x", "y", "z"], rng.integers(0, 50, (3, language.BUCKETS)))
+    monkeypatch.setattr(language, "SCORED_AT_ONCE", 3_000)
+    plain = [sum((model.weights[language.grams(t[i:i + 1000])].sum(axis=0) for i in range(0, len(t), 1000)), np.zeros(3)) for t in texts]
+    assert np.allclose(model.likelihoods(texts), plain)
+
+
+def test_only_the_most_frequent_of_many_labels_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_LANGUAGES", 2)
+    docs = spark.createDataFrame([(i, "some words", lang) for i, lang in enumerate("aabbbc")], "doc_id bigint, text string, lang string")
+    assert list(language.learn(docs).names) == ["a", "b", "und"]
+
+
 def test_long_texts_are_scored_in_full():
     counts = np.zeros((2, language.BUCKETS))
     counts[0] += np.bincount(language.grams("aaaa bbbb"), minlength=language.BUCKETS)
