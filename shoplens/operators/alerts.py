@@ -7,16 +7,15 @@ distinct accounts claimed coupons (``evid == 'coupon'``) and no item was clicked
 
 With a 5-minute window and a 3-second slide every action lies in 100 windows, so
 copying each action into each window would multiply the data a hundredfold. Instead,
-the content of a device's window only changes at *change points*: the first window
-end after an action (it enters) and that end plus the window length (it leaves).
-Between two consecutive change points every window holds the same actions, so the
-evidence is computed once per change point with a range frame, and windows are
-produced from the resulting segments only where they are needed.
+a device's actions are first summed up in *panes*, as long as windows slide: all actions
+of a pane enter the windows together and leave them together. A range frame then gives
+each pane those before it that share a window with it. What the windows hold changes
+only where a pane enters or leaves, so evidence is computed once per such segment, and
+windows are produced from the segments only where they are needed.
 
 The frame is partitioned by device and a time bucket (an hour by default). Each
-action is also copied into the next bucket when its windows reach into it, and each
-bucket starts with a change point, so results are exact while a device that sends a
-large share of all actions is spread over many tasks.
+action is also copied into the next bucket when its windows reach into it, so results
+are exact while a device that sends a large share of all actions is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -43,17 +42,34 @@ def _check(length_ms: int, slide_ms: int, bucket_ms: int) -> None:
                          "multiple of a minute and at least the window length")
 
 
+def pane_evidence() -> list[Column]:
+    """Aggregates over the actions of one device and pane: ``uids, item_ids, actions, clicked``.
+
+    Redelivered copies of a record count once.
+    """
+    coupon = F.col("evid") == COUPON
+    return [F.collect_set(F.when(coupon, F.col("uid"))).alias("uids"),
+            F.collect_set(F.when(coupon, F.col("itemid"))).alias("item_ids"),
+            F.collect_set(F.struct("ts", "msg_offset", "msg_partition", "evid")).alias("actions"),
+            F.coalesce(F.max(F.col("evid") == CLICK), F.lit(False)).alias("clicked")]
+
+
+def in_any(panes: Column, name: str) -> Column:
+    """The distinct values that the panes hold under a name."""
+    return F.array_distinct(F.flatten(F.transform(panes, lambda p: p[name])))
+
+
 def segments(actions: DataFrame, length_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
              bucket_ms: int = BUCKET_MS, min_accounts: int = 0) -> DataFrame:
-    """Per device, maximal runs of consecutive windows that hold the same actions.
+    """Per device, runs of consecutive windows that hold the same actions, at least one.
 
     Returns ``mid, bucket, seg_start, seg_end, uids, item_ids, events, n_actions,
     clicked``: the windows with ``win_end`` in ``[seg_start, seg_end)`` (step
     ``slide_ms``) all hold the same actions. ``events`` is the list of action ids in
     ``(ts, msg_offset)`` order; ``uids`` and ``item_ids`` are sorted and distinct.
     Redelivered copies of a record (same ``msg_partition, msg_offset``) count once.
-    With ``min_accounts``, device buckets with fewer coupon accounts in all are left out
-    early: none of their windows can hold that many.
+    ``min_accounts`` is for callers that look only for windows without a click that hold
+    so many coupon accounts: others may then be missing or lack a part of their evidence.
     """
     _check(length_ms, slide_ms, bucket_ms)
     L, S, B = length_ms, slide_ms, bucket_ms
@@ -65,50 +81,38 @@ def segments(actions: DataFrame, length_ms: int = WINDOW_MS, slide_ms: int = SLI
     first_b = F.floor(F.col("pos") / B)
     last_b = F.floor((F.col("pos") + (L - S)) / B)
     ev = a.withColumn("bucket", F.explode(F.sequence(first_b, last_b))).repartition("mid", "bucket")
+    events = F.transform(F.filter(F.sort_array("actions"), lambda e: e["evid"].isNotNull()), lambda e: e["evid"])
+    panes = (ev.groupBy("mid", "bucket", "pos").agg(*pane_evidence())
+             .select("mid", "bucket", "pos", "uids", "item_ids", events.alias("events"),
+                     F.size("actions").alias("n_actions"), "clicked"))
+
+    order = Window.partitionBy("mid", "bucket").orderBy("pos")
     if min_accounts:
-        accounts = F.collect_set(F.when(F.col("evid") == COUPON, F.col("uid")))
-        ev = (ev.withColumn("_accounts", F.size(accounts.over(Window.partitionBy("mid", "bucket"))))
-              .where(F.col("_accounts") >= min_accounts).drop("_accounts"))
-
-    # Change points besides the actions' own positions: where an action leaves, and
-    # the start of each bucket (the halo copies only feed the frame).
-    details = [c for c in _ACTION_COLS if c != "mid"]
-
-    def step(at: Column, kind: int) -> Column:
-        values = [F.col(c) if kind == 0 else F.lit(None).cast(ev.schema[c].dataType) for c in details]
-        return F.struct(at.cast("bigint").alias("pos"), F.lit(kind).alias("kind"),
-                        *[v.alias(c) for v, c in zip(values, details)])
-
-    steps = F.array(step(F.col("pos"), 0), step(F.col("pos") + L, 1), step(F.col("bucket") * B, 1))
-    # Redelivered copies are identical rows, so they meet in the same partition and
-    # collapse there, as do repeated change points.
-    rows = (ev.select("mid", "bucket", F.inline(steps))
-            .where(F.col("pos") < (F.col("bucket") + 1) * B)
-            .dropDuplicates(["mid", "bucket", "pos", "kind", "msg_partition", "msg_offset"]))
-
-    frame = Window.partitionBy("mid", "bucket").orderBy("pos").rangeBetween(-(L - 1), 0)
-    is_event = F.col("kind") == 0
-    coupon = is_event & (F.col("evid") == COUPON)
-    # Every row sees the frame of its position, so any row of a position inside the
-    # bucket stands for that change point.
-    evidence = rows.select(
-        "mid", "bucket", "pos",
-        F.sort_array(F.collect_set(F.when(coupon, F.col("uid"))).over(frame)).alias("uids"),
-        F.sort_array(F.collect_set(F.when(coupon, F.col("itemid"))).over(frame)).alias("item_ids"),
-        F.collect_list(F.when(is_event & F.col("evid").isNotNull(),
-                              F.struct("ts", "msg_offset", "msg_partition", "evid"))).over(frame).alias("_ev"),
-        F.count(F.when(is_event, 1)).over(frame).alias("n_actions"),
-        F.coalesce(F.max(F.when(is_event, F.col("evid") == CLICK)).over(frame), F.lit(False)).alias("clicked"),
-    ).where(F.col("pos") >= F.col("bucket") * B).dropDuplicates(["mid", "bucket", "pos"])
-
-    nxt = F.lead("pos").over(Window.partitionBy("mid", "bucket").orderBy("pos"))
+        # No window that is looked for holds a pane with a click, so only the click itself counts there.
+        panes = panes.withColumns({c: F.when(F.col("clicked"), F.array().cast("array<string>")).otherwise(F.col(c))
+                                   for c in ("uids", "item_ids", "events")})
+        whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        panes = panes.withColumn("_accounts", F.sum(F.size("uids")).over(whole)).where(F.col("_accounts") >= min_accounts)
+
+    # From a pane's position to the next one, windows only lose panes.
+    pane = F.struct("pos", "uids", "item_ids", "events", "n_actions", "clicked")
+    runs = panes.select("mid", "bucket", "pos", F.lead("pos").over(order).alias("next"),
+                        F.collect_list(pane).over(order.rangeBetween(-(L - 1), 0)).alias("panes"))
     bucket_end = (F.col("bucket") + 1) * B
-    return evidence.select(
-        "mid", "bucket", F.col("pos").alias("seg_start"),
-        F.least(F.coalesce(nxt, bucket_end), bucket_end).alias("seg_end"),
-        "uids", "item_ids",
-        F.transform(F.sort_array("_ev"), lambda e: e["evid"]).alias("events"),
-        "n_actions", "clicked",
+    runs = runs.select("mid", "bucket", "panes", F.greatest("pos", F.col("bucket") * B).alias("start"),
+                       F.least("next", bucket_end, F.col("pos") + L).alias("end")).where(F.col("start") < F.col("end"))
+    leaving = F.filter(F.transform("panes", lambda p: p["pos"] + L), lambda at: (at > F.col("start")) & (at < F.col("end")))
+    runs = runs.withColumn("leaving", leaving)
+    parts = F.arrays_zip(F.concat(F.array("start"), "leaving").alias("seg_start"), F.concat("leaving", F.array("end")).alias("seg_end"))
+    segs = runs.select("mid", "bucket", "panes", F.inline(parts).alias("seg_start", "seg_end"))
+    segs = segs.withColumn("panes", F.filter("panes", lambda p: p["pos"] + L > F.col("seg_start")))
+    held = F.col("panes")
+    return segs.select(
+        "mid", "bucket", "seg_start", "seg_end",
+        F.sort_array(in_any(held, "uids")).alias("uids"), F.sort_array(in_any(held, "item_ids")).alias("item_ids"),
+        F.flatten(F.transform(held, lambda p: p["events"])).alias("events"),
+        F.aggregate(held, F.lit(0).cast("bigint"), lambda n, p: n + p["n_actions"]).alias("n_actions"),
+        F.exists(held, lambda p: p["clicked"]).alias("clicked"),
     )
 
 
@@ -135,7 +139,7 @@ def is_alerting(min_accounts: int = MIN_ACCOUNTS) -> Column:
 def device_evidence(actions: DataFrame, length_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
                     bucket_ms: int = BUCKET_MS) -> DataFrame:
     """Evidence of every device window holding at least one action."""
-    segs = segments(actions, length_ms, slide_ms, bucket_ms).where(F.col("n_actions") > 0)
+    segs = segments(actions, length_ms, slide_ms, bucket_ms)
     return _windows(segs, slide_ms).select(
         "mid", "win_end", "uids", "item_ids", "events", F.size("uids").alias("n_uids"), "clicked")
 

@@ -121,6 +121,17 @@ def test_segments_match_brute_force(spark, raw, bucket):
     assert got == brute_windows(specs)
 
 
+def test_one_busy_device_costs_one_row_of_evidence_a_slide(spark):
+    """A made-up device with 60,000 actions within five minutes, none of them a click."""
+    n = 60_000
+    acts = spark.range(n).selectExpr("'kiosk' mid", f"{BASE} + id * 5 ts", "id msg_offset", "0 msg_partition", "string(id % 4) uid",
+                                     "'i1' itemid", "if(id % 100 < 4, 'coupon', 'share') evid")
+    windows = alerts.device_evidence(acts).selectExpr("win_end", "size(events) n", "n_uids").collect()
+    assert len(windows) == 199 and max(r.n for r in windows) == n
+    assert all(r.n == min(r.win_end - BASE, BASE + 600_000 - r.win_end) // 5 and r.n_uids == 4 for r in windows)
+    assert alerts.coupon_alerts(acts).count() == 10
+
+
 def test_minute_slide_windows_are_alerting_at_three_seconds(spark, data_root):
     from shoplens.plans import common
 
