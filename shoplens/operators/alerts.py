@@ -183,19 +183,26 @@ def coupon_alerts(actions: DataFrame, length_ms: int = WINDOW_MS, slide_ms: int
     return minute_alerts(_clip(segs, slide_ms, ends_after, ends_upto), slide_ms)
 
 
-def touched_minutes(actions: DataFrame, length_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
-    """The device-minutes (``mid, minute``) whose windows hold any of the actions."""
+def touched(minutes: DataFrame, actions: DataFrame, length_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
+    """Those of the device-minutes (rows with ``mid, minute``) whose windows hold any of the actions.
+
+    An action names the range of its minutes, not each of them, so it is hardly ever more than one row.
+    """
+    block = 30
     first_end = F.col("ts") - F.pmod(F.col("ts"), F.lit(slide_ms)) + slide_ms
-    last_end = first_end + (length_ms - slide_ms)
-    minutes = F.sequence(F.floor(first_end / MINUTE_MS), F.floor(last_end / MINUTE_MS))
-    return actions.select("mid", F.explode(minutes).alias("minute")).distinct()
+    spans = actions.select("mid", F.floor(first_end / MINUTE_MS).alias("_first"),
+                           F.floor((first_end + (length_ms - slide_ms)) / MINUTE_MS).alias("_last"))
+    spans = spans.withColumn("_block", F.explode(F.sequence(F.floor(F.col("_first") / block), F.floor(F.col("_last") / block))))
+    m, s = minutes.withColumn("_block", F.floor(F.col("minute") / block)).alias("m"), spans.alias("s")
+    return m.join(s, (F.col("m.mid") == F.col("s.mid")) & (F.col("m._block") == F.col("s._block"))
+                  & F.col("minute").between(F.col("_first"), F.col("_last")), "left_semi").drop("_block")
 
 
 def near_actions(stored: DataFrame, actions: DataFrame, length_ms: int = WINDOW_MS) -> DataFrame:
     """Stored actions that share a device with one of ``actions`` and lie close enough to judge its minutes."""
-    reach, block_ms = length_ms + MINUTE_MS, 2 * length_ms
+    reach, block_ms = length_ms + MINUTE_MS, 6 * length_ms
     blocks = F.sequence(F.floor((F.col("ts") - reach) / block_ms), F.floor((F.col("ts") + reach) / block_ms))
-    wanted = actions.select("mid", F.explode(blocks).alias("block")).distinct()
+    wanted = actions.select("mid", F.explode(blocks).alias("block"))
     return (stored.withColumn("block", F.floor(F.col("ts") / block_ms))
             .join(wanted, ["mid", "block"], "left_semi").drop("block"))
 

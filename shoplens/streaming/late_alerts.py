@@ -64,15 +64,13 @@ def late_alert_batch(batch: DataFrame, batch_id: int, paths: jobs.AlertPaths) ->
 
 def _judged(spark: SparkSession, fresh: DataFrame, stored: DataFrame, paths: jobs.AlertPaths, days: list) -> DataFrame:
     """Alerts of the touched device-minutes, and removals where an earlier alert no longer holds."""
-    found = (alerts.coupon_alerts(alerts.near_actions(stored, fresh))
-             .select("mid", F.floor(F.col("ts") / MINUTE_MS).alias("minute"), "uids", "item_ids", "events", "ts"))
-    judged = alerts.touched_minutes(fresh).join(found, _KEYS, "left")
+    judged = (alerts.coupon_alerts(alerts.near_actions(stored, fresh))
+              .select("mid", F.floor(F.col("ts") / MINUTE_MS).alias("minute"), "uids", "item_ids", "events", "ts"))
     if storage.exists(spark, paths.alerts):
         before = (storage.read_table(spark, paths.alerts, _VERSION_SCHEMA).where(F.col("alert_date").isin(days))
-                  .select(*_KEYS).distinct().withColumn("known", F.lit(True)))
-        judged = judged.join(before, _KEYS, "left").where(F.col("ts").isNotNull() | F.col("known"))
-    else:
-        judged = judged.where(F.col("ts").isNotNull())
+                  .select(*_KEYS).distinct())
+        judged = judged.join(before, _KEYS, "full")
+    judged = alerts.touched(judged, fresh)
     at = F.coalesce("ts", F.col("minute") * MINUTE_MS)
     return judged.select("mid", "minute", F.col("ts").isNull().alias("removed"), alert_doc_id(F.col("mid"), at).alias("doc_id"),
                          "uids", "item_ids", "events", at.alias("ts"), date_label(at).alias("alert_date"))

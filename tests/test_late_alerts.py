@@ -51,3 +51,12 @@ def test_any_order_of_arrival_gives_the_alerts_of_the_batch_form(spark, paths):
     expected = alerts.coupon_alerts(ingest.event_logs(topic_df(spark, sent)))
     got = rows(late_alerts.read_late_alerts(spark, paths), *COLUMNS)
     assert got == rows(expected, *COLUMNS) and len({r[-1] for r in got}) == 2
+
+
+def test_only_minutes_whose_windows_hold_an_action_are_touched(spark):
+    minute = T0 // 60_000
+    near = spark.createDataFrame([(mid, minute + i) for mid in ("d1", "d2") for i in range(-40, 40)], "mid string, minute bigint")
+    acts = spark.createDataFrame([("d1", T0 + 1000), ("d1", T0 + 2000), ("d1", T0 - 1_800_000 - 1)], "mid string, ts bigint")
+    found = alerts.touched(near, acts)
+    assert rows(found, "mid", "minute") == [("d1", minute + i) for i in (*range(-30, -25), *range(0, 6))]
+    assert found.columns == near.columns
