@@ -54,6 +54,16 @@ def pane_evidence() -> list[Column]:
             F.coalesce(F.max(F.col("evid") == CLICK), F.lit(False)).alias("clicked")]
 
 
+def action_list(actions: str) -> Column:
+    """The action ids of a pane in ``(ts, msg_offset)`` order."""
+    return F.transform(F.filter(F.sort_array(actions), lambda e: e["evid"].isNotNull()), lambda e: e["evid"])
+
+
+def unless_clicked(values: Column) -> Column:
+    """What a pane holds, or nothing if it holds a click: no window with it can meet the abuse rule."""
+    return F.when(F.col("clicked"), F.array().cast("array<string>")).otherwise(values)
+
+
 def in_any(panes: Column, name: str) -> Column:
     """The distinct values that the panes hold under a name."""
     return F.array_distinct(F.flatten(F.transform(panes, lambda p: p[name])))
@@ -81,16 +91,14 @@ def segments(actions: DataFrame, length_ms: int = WINDOW_MS, slide_ms: int = SLI
     first_b = F.floor(F.col("pos") / B)
     last_b = F.floor((F.col("pos") + (L - S)) / B)
     ev = a.withColumn("bucket", F.explode(F.sequence(first_b, last_b))).repartition("mid", "bucket")
-    events = F.transform(F.filter(F.sort_array("actions"), lambda e: e["evid"].isNotNull()), lambda e: e["evid"])
     panes = (ev.groupBy("mid", "bucket", "pos").agg(*pane_evidence())
-             .select("mid", "bucket", "pos", "uids", "item_ids", events.alias("events"),
+             .select("mid", "bucket", "pos", "uids", "item_ids", action_list("actions").alias("events"),
                      F.size("actions").alias("n_actions"), "clicked"))
 
     order = Window.partitionBy("mid", "bucket").orderBy("pos")
     if min_accounts:
         # No window that is looked for holds a pane with a click, so only the click itself counts there.
-        panes = panes.withColumns({c: F.when(F.col("clicked"), F.array().cast("array<string>")).otherwise(F.col(c))
-                                   for c in ("uids", "item_ids", "events")})
+        panes = panes.withColumns({c: unless_clicked(F.col(c)) for c in ("uids", "item_ids", "events")})
         whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         panes = panes.withColumn("_accounts", F.sum(F.size("uids")).over(whole)).where(F.col("_accounts") >= min_accounts)
 

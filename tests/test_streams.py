@@ -134,6 +134,22 @@ def test_one_busy_device_in_five_minutes(spark, scratch):
     assert found[T0 + 57_000] == 57_000
 
 
+def test_a_pane_is_kept_few_times_and_no_more_of_it_than_a_click(spark, scratch):
+    """Made-up devices with one action each; their panes lie in windows of six minutes."""
+    devices, topic = 120, f"{scratch}/quiet"
+    _put(topic, 0, [(i, 0, T0, {"mid": f"d{i}", "uid": "1", "evid": "coupon", "ts": T0 + i * 3000}) for i in range(devices)])
+    pane_alerts.closing_record(spark).write.mode("append").parquet(topic)
+    paths = pane_alerts.PanePaths(alerts=f"{scratch}/quiet_alerts", checkpoint=f"{scratch}/qcp")
+    job = pane_alerts.start_pane_alerts(topic_stream(spark, topic), paths, 1, available_now=True)[0]
+    job.awaitTermination()
+    kept = max(o["numRowsUpdated"] for p in job.recentProgress for o in p["stateOperators"])
+    assert devices <= kept <= 3 * (devices + 1)
+    acts = spark.createDataFrame([("d1", T0, 0, 0, "u1", "i1", "coupon"), ("d1", T0 + 1, 1, 0, "u2", "i1", "clickItem")],
+                                 "mid string, ts bigint, msg_offset bigint, msg_partition int, uid string, itemid string, evid string")
+    pane = pane_alerts.device_panes(acts, 1).first()["pane"]
+    assert pane.clicked and not pane.uids and not pane.item_ids and not pane.events
+
+
 def _alert_rows(df):
     return sorted((r.doc_id, r.mid, tuple(r.uids), tuple(r.item_ids), tuple(r.events), r.ts, r.alert_date)
                   for r in df.collect())
