@@ -1,3 +1,5 @@
+import itertools
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -79,6 +81,44 @@ def test_age_share(spark):
     assert got == {"under_20": (1, 25.0), "20_29": (2, 50.0), "30_plus": (1, 25.0)}
 
 
+def _cube_input(spark, lines):
+    return spark.createDataFrame(lines, "dt string, province_id string, sku_tm_id string, user_gender string, user_age int, "
+                                 "order_id string, user_id string, sku_num bigint, sku_price decimal(18,2)")
+
+
+def test_cube_equals_plain_counts_for_every_grouping(spark):
+    # Made-up lines: few values, so that keys meet again in many cells, and orders with several dates, buyers or no buyer.
+    rng = random.Random(5)
+    lines = [(rng.choice(["d1", "d2", None]), rng.choice(["1", "2"]), rng.choice(["7", "8", None]), rng.choice(["F", "f", None]),
+              rng.choice([19, 25, 40, None]), f"o{rng.randrange(40)}", rng.choice(["u1", "u1", "u2", "u3", None]),
+              rng.choice([1, 2, None]), Decimal(rng.randrange(500)) / 100) for _ in range(150)]
+    lines += lines[:10]
+    groups = {}
+    for dt, province, brand, gender, age, order, user, units, price in lines:
+        band = "unknown" if age is None else "under_20" if age < 20 else "20_29" if age < 30 else "30_plus"
+        values = dict(zip(sales.CUBE, (dt, province, brand, gender, band)))
+        for n in range(6):
+            for kept in itertools.combinations(sales.CUBE, n):
+                cell = groups.setdefault((",".join(kept), *[values[d] if d in kept else None for d in sales.CUBE]), [])
+                cell.append((order, user, units, None if units is None else price * units))
+
+    def total(values):
+        return sum(v for v in values if v is not None) if any(v is not None for v in values) else None
+
+    want = {cell: (len({o for o, *_ in of}), len({u for _, u, *_ in of} - {None}), total([n for _, _, n, _ in of]),
+                   None if total([r for *_, r in of]) is None else float(total([r for *_, r in of]))) for cell, of in groups.items()}
+    got = sales.sales_cube(_cube_input(spark, lines)).collect()
+    assert len(got) == len(want) and {tuple(r[:6]): tuple(r[6:]) for r in got} == want
+    assert sales.sales_cube(_cube_input(spark, [])).count() == 0
+
+
+def test_cube_spreads_sums_not_keys_over_the_groupings(spark):
+    lines = [("d1", "1", "7", "F", 20, f"o{i}", f"u{i}", 1, Decimal(1)) for i in range(5)]
+    plan = sales.sales_cube(_cube_input(spark, lines))._jdf.queryExecution().optimizedPlan().toString()
+    spread = [line for line in plan.splitlines() if "Expand" in line]
+    assert len(spread) == 1 and "spark_grouping_id" in spread[0]
+
+
 def test_writes_in_batches_equal_one_batch(spark, data_root, scratch):
     from pyspark.sql import functions as F
 
